@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.functions.columns import sanitize_date
 from ledgerline.operators import approx, cleaning, mapping, quality, snapshots
 from ledgerline.operators.quality import TXN_FIELDS
+from ledgerline.plans import spec_table
 
 # Feature list of the column-mapping job: two real columns and three that only
 # differ in case or do not exist, which must be skipped.
@@ -137,3 +138,32 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_merchants(table(spark, tables_dir, "txn_landing"))
+
+
+# --- uploaded specs --------------------------------------------------------
+
+def parse_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spec_table.parse_specs(table(spark, tables_dir, "job_specs"))
+
+
+def return_type_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spec_table.return_type_resolution(table(spark, tables_dir, "job_specs"))
+
+
+def resolve_udf_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spec_table.resolve_udf_bindings(table(spark, tables_dir, "job_specs"),
+                                           table(spark, tables_dir, "udf_modules"))
+
+
+def validate_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spec_table.validate_specs(table(spark, tables_dir, "job_specs"),
+                                     table(spark, tables_dir, "udf_modules"))
+
+
+def latest_valid_spec_per_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spec_table.latest_valid_spec_per_tenant(table(spark, tables_dir, "job_specs"),
+                                                   table(spark, tables_dir, "udf_modules"))
+
+
+def spec_feature_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spec_table.spec_feature_resolution(table(spark, tables_dir, "job_specs"))

@@ -51,3 +51,28 @@ def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run's files."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/work/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Ship this package to the executors once per application.
+
+    Needed by the few steps that run Python inside tasks (spec parsing, user
+    functions): executors may not have the package installed.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="ledgerline-lib-")
+    archive = shutil.make_archive(os.path.join(out_dir, "ledgerline"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
