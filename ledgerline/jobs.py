@@ -7,12 +7,23 @@ them in a new folder under the session's shared checkpoint root.
 
 from __future__ import annotations
 
+from datetime import datetime
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import sanitize_date
-from ledgerline.operators import approx, cleaning, mapping, quality, snapshots
+from ledgerline.functions.columns import sanitize_date, tenant_of
+from ledgerline.operators import approx, cleaning, graph, mapping, quality, snapshots
 from ledgerline.operators.quality import TXN_FIELDS
-from ledgerline.plans import spec_table
+from ledgerline.plans import batch, pipelines, spec_table
+from ledgerline.plans.spec import JobSpec
+from ledgerline.session import work_dir
+from ledgerline.sources import readers, sinks
+from ledgerline.sources.fs import rebase_uri
+
+# The sample spec: a tenant's CSV landing, dates sanitized, published as Parquet.
+SAMPLE_SPEC = Path(__file__).parent / "plans" / "templates" / "sample_date_spec.yaml"
 
 # Feature list of the column-mapping job: two real columns and three that only
 # differ in case or do not exist, which must be skipped.
@@ -167,3 +178,83 @@ def latest_valid_spec_per_tenant(spark: SparkSession, tables_dir: str) -> DataFr
 
 def spec_feature_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spec_table.spec_feature_resolution(table(spark, tables_dir, "job_specs"))
+
+
+# --- sinks, publishing and spec runs (write under the shared work folder) ----
+
+# Run time used by the publishing jobs; the stamp folder is 043025_120001.
+PUBLISH_RUN_TIME = datetime(2025, 4, 30, 12, 0, 1)
+
+
+def sink_parquet_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the version-1 card rows, then all card rows, to one destination."""
+    source = f"{tables_dir.rstrip('/')}/card_txn.parquet"
+    card = table(spark, tables_dir, "card_txn")
+    dest = work_dir(spark, "card-sink")
+    sinks.sink_parquet(card.where(F.col("schema_ver") == 1), dest, sources=[source])
+    sinks.sink_parquet(card, dest, sources=[source])
+    return readers.scan_stage(spark, dest)
+
+
+def publish_snapshot(spark: SparkSession, tables_dir: str,
+                     run_time: datetime = PUBLISH_RUN_TIME) -> DataFrame:
+    """Publish the landed lines under ``<root>/<MMDDYY_HHMMSS>`` and read the folder back."""
+    root = work_dir(spark, "publish")
+    path = sinks.publish_snapshot(txn_lines(spark, tables_dir), root, run_time)
+    return readers.scan_stage(spark, path)
+
+
+def publish_by_spec(spark: SparkSession, tables_dir: str, target_format: str = "CSV") -> DataFrame:
+    """Write the landed lines in a spec's target format and read them back unchanged."""
+    dest = work_dir(spark, "publish-by-spec")
+    sinks.write_by_format(txn_lines(spark, tables_dir), target_format, dest)
+    return sinks.read_back(spark, target_format, dest)
+
+
+def _first_tenant(lines: DataFrame) -> str | None:
+    row = lines.select(F.min(tenant_of("src_file")).alias("t")).first()
+    return row["t"] if row else None
+
+
+def spec_etl_date_sample(spark: SparkSession, tables_dir: str,
+                         tenant: str | None = None) -> DataFrame:
+    """Run the sample date-cleaning spec for one tenant (default: the first by name)."""
+    landing = table(spark, tables_dir, "txn_landing")
+    tenant = tenant or _first_tenant(landing)
+    text = (SAMPLE_SPEC.read_text().replace("{tenant}", tenant or ""))
+    spec = JobSpec.from_text(text)
+    source = landing.where(F.col("src_file").startswith(spec.source_location)).select(*TXN_FIELDS)
+    root = work_dir(spark, "spec-sample")
+    dest = pipelines.run_spec(spark, spec, path_map=rebase_uri(root), source=source)
+    return sinks.read_back(spark, spec.target_type, dest)
+
+
+def tenant_staged_date_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage, date-clean and publish every tenant under its own prefix; read all back."""
+    root = work_dir(spark, "tenants")
+    published = pipelines.run_tenants_staged(spark, table(spark, tables_dir, "txn_landing"),
+                                             f"{root}/stages", f"{root}/published")
+    return readers.scan_stage(spark, published).select(*TXN_FIELDS, "tenant")
+
+
+def ingest_by_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batch.ingest_by_spec(table(spark, tables_dir, "job_specs"),
+                                txn_lines_with_file(spark, tables_dir),
+                                table(spark, tables_dir, "card_txn"),
+                                work_dir(spark, "ingest"))
+
+
+def txn_lines_with_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve CSV fields plus the landing file path."""
+    return table(spark, tables_dir, "txn_landing").select(*TXN_FIELDS, "src_file")
+
+
+def batch_spec_runs_builtin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = work_dir(spark, "batch-specs")
+    return batch.batch_spec_runs_builtin(
+        spark, table(spark, tables_dir, "job_specs"), table(spark, tables_dir, "udf_modules"),
+        txn_lines_with_file(spark, tables_dir), f"{root}/stages", rebase_uri(f"{root}/out"))
+
+
+def holder_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.holder_components(table(spark, tables_dir, "txn_landing"))

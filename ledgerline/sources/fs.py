@@ -73,3 +73,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def rebase_uri(root: str):
+    """A path map that places ``scheme://bucket/key`` at ``<root>/bucket/key``.
+
+    Used to run specs that name object-store locations against another
+    filesystem (a mount, a test folder).
+    """
+    base = root.rstrip("/")
+
+    def rebase(uri: str) -> str:
+        return f"{base}/{uri.split('://', 1)[-1]}"
+
+    return rebase
