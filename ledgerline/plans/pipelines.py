@@ -86,14 +86,9 @@ class DefaultRun:
     skipped_steps: list[str]
 
 
-def _run_time(spark: SparkSession, stage_root: str, run_time: datetime | None,
-              resume: bool) -> datetime:
-    """The run's time: kept in the stage root, so a resumed run reuses its stamp."""
+def begin_run(spark: SparkSession, stage_root: str, run_time: datetime | None = None) -> datetime:
+    """Record the run's time in the stage root (now, unless given) and return it."""
     record_path = f"{stage_root.rstrip('/')}/{RUN_RECORD}"
-    if resume:
-        text = read_text(spark, record_path)
-        if text:
-            return datetime.fromisoformat(json.loads(text)["run_time"])
     if run_time is None:
         run_time = datetime.now(timezone.utc)
     if run_time.tzinfo is not None:
@@ -102,6 +97,16 @@ def _run_time(spark: SparkSession, stage_root: str, run_time: datetime | None,
     return run_time
 
 
+def _run_time(spark: SparkSession, stage_root: str, run_time: datetime | None,
+              resume: bool) -> datetime:
+    """The run's time: kept in the stage root, so a resumed run reuses its stamp."""
+    if resume:
+        text = read_text(spark, f"{stage_root.rstrip('/')}/{RUN_RECORD}")
+        if text:
+            return datetime.fromisoformat(json.loads(text)["run_time"])
+    return begin_run(spark, stage_root, run_time)
+
+
 def run_default(spark: SparkSession, landing_root: str, publish_root: str, *,
                 stage_root: str, run_time: datetime | None = None,
                 resume: bool = False) -> DefaultRun:
