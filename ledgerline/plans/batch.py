@@ -12,6 +12,7 @@ and lines are then joined to their specs by file path, an equi-join.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,9 @@ from ledgerline.sources.sinks import read_back, write_by_format
 
 PathMap = Callable[[str], str]
 
+# Concurrent publish jobs in a batch run.
+PUBLISH_THREADS = 8
+
 
 def lines_for_locations(lines: DataFrame, locations: DataFrame, location_col: str = "location",
                         file_col: str = "src_file") -> DataFrame:
@@ -89,8 +93,9 @@ def _apply_builtin(name: Column, value: Column) -> Column:
 
 def builtin_csv_specs(specs: DataFrame, modules: DataFrame) -> DataFrame:
     """Each tenant's newest valid spec, kept when it reads CSV and every step is built in."""
-    latest = spec_table.latest_valid_spec_per_tenant(specs, modules).select("spec_id")
-    validated = spec_table.validated_specs(specs, modules).join(latest, "spec_id")
+    validated = spec_table.validated_specs(specs, modules)
+    latest = spec_table.latest_valid(validated).select("spec_id")
+    validated = validated.join(latest, "spec_id")
     steps = spec_table.binding_status(spec_table.spec_steps(validated), modules)
     not_builtin = steps.groupBy("spec_id").agg(
         F.bool_or(F.col("status") != "builtin").alias("_other"))
@@ -120,7 +125,7 @@ def batch_spec_runs_builtin(spark: SparkSession, specs: DataFrame, modules: Data
     different tenants must not overlap.  The batch is staged once, partitioned
     by spec_id, and each spec publishes its own partition in its target format.
     """
-    chosen = builtin_csv_specs(specs, modules)
+    chosen = builtin_csv_specs(specs, modules).checkpoint(eager=True)
     plans = _field_plans(chosen, fields)
     targets = chosen.select("spec_id", "tenant", F.col("spec.source_location").alias("location"),
                             F.col("spec.target_type").alias("target"),
@@ -135,17 +140,24 @@ def batch_spec_runs_builtin(spark: SparkSession, specs: DataFrame, modules: Data
     stage = f"{stage_root.rstrip('/')}/batch"
     _dynamic_partitioned(result, stage, ["spec_id"])
 
-    published = []
+    # One row per chosen spec (at most one per tenant) comes to the driver to
+    # launch the publishes; the rows themselves stay in the staged batch.
     runs = targets.select("spec_id", "tenant", "target", "destination").collect()
     destinations = [path_map(r["destination"]) for r in runs]
     for i, dest in enumerate(destinations):
         check_no_overlap(destinations[:i] + destinations[i + 1:], dest)
-    for run, dest in zip(runs, destinations):
+
+    def publish(job):
+        run, dest = job
         part = scan_stage(spark, stage).where(F.col("spec_id") == run["spec_id"]).select(*fields)
         write_by_format(part, run["target"], dest, sources=[stage])
-        published.append(read_back(spark, run["target"], dest).select(
+        return read_back(spark, run["target"], dest).select(
             F.lit(run["spec_id"]).cast("bigint").alias("spec_id"),
-            F.lit(run["tenant"]).alias("tenant"), *fields))
+            F.lit(run["tenant"]).alias("tenant"), *fields)
+
+    # Tenants' publishes are independent jobs; run them concurrently.
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        published = list(pool.map(publish, zip(runs, destinations)))
     if not published:
         return result.limit(0)
     return reduce(DataFrame.unionByName, published)

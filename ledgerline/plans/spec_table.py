@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerline.session import ship_library
+from ledgerline.session import checkpoint_root, ship_library
 from ledgerline.plans.spec import SPEC_RECORD_DDL, parse_spec_text
 from ledgerline.plans.udfs import BUILTIN_FUNCTIONS, RUNNABLE_STATUSES
 from ledgerline.operators.quality import TXN_FIELDS
@@ -38,10 +38,18 @@ def _parse_yaml_batch(texts: pd.Series) -> pd.Series:
 
 
 def parsed_specs(specs: DataFrame, text_col: str = "yaml_text") -> DataFrame:
-    """Add ``spec``: the parsed document as a struct (``SPEC_RECORD_DDL``)."""
-    ship_library(specs.sparkSession)
-    return specs.withColumn("spec", F.from_json(_parse_yaml_batch(F.col(text_col)),
-                                                SPEC_RECORD_DDL))
+    """Add ``spec``: the parsed document as a struct (``SPEC_RECORD_DDL``).
+
+    The result is checkpointed to the shared checkpoint folder, so the Python
+    parse runs once per job however many branches (steps, bindings, checks)
+    read it, and the lineage is cut.
+    """
+    spark = specs.sparkSession
+    ship_library(spark)
+    checkpoint_root(spark)
+    parsed = specs.withColumn("spec", F.from_json(_parse_yaml_batch(F.col(text_col)),
+                                                  SPEC_RECORD_DDL))
+    return parsed.checkpoint(eager=True)
 
 
 def _lower_format(c: Column) -> Column:
@@ -120,13 +128,15 @@ def _as_dir(c: Column) -> Column:
     return F.when(c.endswith("/"), c).otherwise(F.concat(c, F.lit("/")))
 
 
-def validated_specs(specs: DataFrame, modules: DataFrame) -> DataFrame:
+def validated_specs(specs: DataFrame, modules: DataFrame, *, parsed: DataFrame | None = None
+                    ) -> DataFrame:
     """Every upload with ``valid``, ``first_error``, its version and parsed ``spec``.
 
     Checks, in order: invalid_yaml, source_format, target_format, path_overlap,
     step_binding, return_type.  Nothing is read or written for a spec here.
+    Pass ``parsed`` (from :func:`parsed_specs`) to reuse an earlier parse.
     """
-    parsed = parsed_specs(specs)
+    parsed = parsed if parsed is not None else parsed_specs(specs)
     steps = binding_status(spec_steps(parsed), modules)
     per_spec = steps.groupBy("spec_id").agg(
         F.bool_or(~F.col("status").isin(*RUNNABLE_STATUSES)).alias("_bad_binding"))
@@ -153,12 +163,16 @@ def validate_specs(specs: DataFrame, modules: DataFrame) -> DataFrame:
     return validated_specs(specs, modules).select("spec_id", "tenant", "valid", "first_error")
 
 
+def latest_valid(validated: DataFrame) -> DataFrame:
+    """From :func:`validated_specs`: each tenant's valid upload with the highest version."""
+    best = F.max_by(F.struct("spec_id", "version", "uploaded_at"), F.col("version"))
+    return (validated.where("valid").groupBy("tenant").agg(best.alias("_b"))
+                     .select("tenant", "_b.spec_id", "_b.version", "_b.uploaded_at"))
+
+
 def latest_valid_spec_per_tenant(specs: DataFrame, modules: DataFrame) -> DataFrame:
     """Each tenant's valid upload with the highest version."""
-    valid = validated_specs(specs, modules).where("valid")
-    best = F.max_by(F.struct("spec_id", "version", "uploaded_at"), F.col("version"))
-    return (valid.groupBy("tenant").agg(best.alias("_b"))
-                 .select("tenant", "_b.spec_id", "_b.version", "_b.uploaded_at"))
+    return latest_valid(validated_specs(specs, modules))
 
 
 def spec_feature_resolution(specs: DataFrame) -> DataFrame:
