@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,9 @@ _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:")
 
 
 def qualify(path: str) -> str:
-    """Absolute form of a local path; URIs are returned unchanged."""
+    """Absolute form of a local path (``file:`` URIs included); other URIs unchanged."""
+    if path.startswith("file:"):
+        return os.path.abspath(urlparse(path).path)
     if _SCHEME.match(path):
         return path
     return os.path.abspath(path)

@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from ledgerline.functions.columns import not_blank, tenant_of
 from ledgerline.operators.cleaning import (
     REQUIRED_KEYS,
-    dedup_rows,
     encode_flag,
     filter_required,
     quarantine_blank_keys,
@@ -50,17 +49,26 @@ def landing_csv_stream(spark: SparkSession, landing: str, schema: StructType,
     return reader.csv(landing)
 
 
+ROW_DIGEST = "_row_digest"
+
+
 def start_landing_ingest(spark: SparkSession, landing: str, schema: StructType, cleaned: str,
                          quarantine: str, checkpoint: str, *,
                          available_now: bool = True) -> list[StreamingQuery]:
     """Default-clean new landing files into ``cleaned``; blank-key lines go to ``quarantine``.
 
-    Dedup is exact across all files and batches: the streaming dedup keeps the
-    rows seen so far in the state store (checkpointed), so a line equal to an
-    earlier one is never appended again.  Both sinks are exactly-once Parquet.
+    Dedup spans all files and batches: the state store (checkpointed) keeps a
+    SHA-256 digest of every distinct line seen, so a line equal to an earlier
+    one is never appended again.  The digest is of the line's JSON encoding,
+    which tells null from empty and is unambiguous for string fields; keeping
+    32 bytes per line instead of the line bounds state size.  Both sinks are
+    exactly-once Parquet.
     """
     stream = landing_csv_stream(spark, landing, schema)
-    clean = encode_flag(dedup_rows(filter_required(stream, REQUIRED_KEYS)))
+    kept = filter_required(stream, REQUIRED_KEYS)
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in kept.columns])), 256)
+    clean = encode_flag(kept.withColumn(ROW_DIGEST, digest)
+                            .dropDuplicates([ROW_DIGEST]).drop(ROW_DIGEST))
     root = checkpoint.rstrip("/")
     q1 = _start(clean, f"{root}/cleaned", fmt="parquet", path=cleaned,
                 available_now=available_now)

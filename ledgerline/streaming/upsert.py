@@ -1,24 +1,44 @@
 """Keyed upserts into a Parquet table from ``foreachBatch``, replay-safe.
 
-The target is a folder of versions ``version=<batch id>``; a version is
-committed when its marker exists.  Batch ``n`` reads the newest committed
-version below ``n``, replaces rows whose key is in the batch, adds new keys
-and writes version ``n`` (replacing any partial attempt).  A replayed batch
-therefore starts from the same base and writes the same rows, so restarts
-never apply an insert twice.  Columns new in a batch are added to the target
-(older rows get nulls).
+Layout: ``<root>/version=<batch id>/upsert_bucket=<b>/`` with a ``_COMMITTED`` marker
+per version.  Rows live in ``buckets`` hash buckets of their key.  Batch ``n``
+rewrites only the buckets its keys fall in: for each such bucket it takes the
+newest committed copy below ``n``, replaces rows whose key is in the batch,
+adds new keys, writes the bucket under version ``n`` and then commits ``n``.
+The current table is, per bucket, its newest committed copy.
+
+A replayed batch starts from the same base and overwrites its own version, so
+restarts never apply an insert twice; a batch costs the size of the buckets it
+touches, not the size of the table.  Columns new in a batch are added (older
+rows get nulls, schemas are merged on read).  Old versions can be removed once
+no reader needs them (:func:`obsolete_versions` lists them).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources.fs import exists, write_text
 
 COMMITTED = "_COMMITTED"
+# Partition column of the target's files (not stored in the data files).
+BUCKET = "upsert_bucket"
+DEFAULT_BUCKETS = 64
+
+Resolver = Callable[[DataFrame], DataFrame]
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def _version_path(root: str, version: int) -> str:
@@ -29,9 +49,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers of a target, ascending."""
     if not exists(spark, root):
         return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jvm, fs, path = _fs(spark, root)
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
@@ -41,37 +59,66 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def read_target(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version (below ``before`` when given), or None."""
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
-    if not versions:
+def bucket_copies(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
+    """For each bucket, the newest committed version holding it (below ``before``)."""
+    newest: dict[int, int] = {}
+    for version in committed_versions(spark, root):
+        if before is not None and version >= before:
+            continue
+        jvm, fs, path = _fs(spark, _version_path(root, version))
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith(f"{BUCKET}="):
+                newest[int(name.split("=", 1)[1])] = version
+    return newest
+
+
+def _read_buckets(spark: SparkSession, root: str, copies: dict[int, int]) -> DataFrame | None:
+    if not copies:
         return None
-    return spark.read.parquet(_version_path(root, versions[-1]))
+    paths = [f"{_version_path(root, v)}/{BUCKET}={b}" for b, v in sorted(copies.items())]
+    return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
-Resolver = Callable[[DataFrame], DataFrame]
+def read_target(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The current table (or as of just before version ``before``), or None if empty."""
+    return _read_buckets(spark, root, bucket_copies(spark, root, before))
+
+
+def obsolete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed versions no bucket's current copy lives in."""
+    live = set(bucket_copies(spark, root).values())
+    return [v for v in committed_versions(spark, root) if v not in live]
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str],
-                 resolve: Resolver | None = None) -> str:
+                 resolve: Resolver | None = None, buckets: int = DEFAULT_BUCKETS) -> str:
     """Merge one micro-batch into the target and commit it as version ``batch_id``.
 
-    ``resolve`` reduces rows sharing a key (base and batch together) to the one
-    to keep; by default a batch row replaces the base row.
+    ``resolve`` reduces rows sharing a key (current and new together) to the one
+    to keep; by default the batch row replaces the current row.
     """
     spark = batch.sparkSession
-    base = read_target(spark, root, before=batch_id)
     keys = list(keys)
+    updates = batch.withColumn(BUCKET, bucket_of(keys, buckets))
+    if resolve is None:
+        updates = updates.dropDuplicates(keys)
+    # The touched bucket numbers (at most ``buckets``) decide which files to read.
+    touched = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
+    copies = bucket_copies(spark, root, before=batch_id)
+    base = _read_buckets(spark, root, {b: v for b, v in copies.items() if b in touched})
+    if base is not None:
+        base = base.withColumn(BUCKET, bucket_of(keys, buckets))
     if resolve is None:
-        updates = batch.dropDuplicates(keys)
         merged = updates if base is None else (
             base.join(updates.select(*keys), keys, "left_anti")
                 .unionByName(updates, allowMissingColumns=True))
     else:
-        both = batch if base is None else base.unionByName(batch, allowMissingColumns=True)
-        merged = resolve(both)
+        both = updates if base is None else base.unionByName(updates, allowMissingColumns=True)
+        merged = resolve(both.drop(BUCKET)).withColumn(BUCKET, bucket_of(keys, buckets))
     path = _version_path(root, batch_id)
-    merged.write.mode("overwrite").parquet(path)
+    (merged.repartition(BUCKET).write.mode("overwrite")
+           .partitionBy(BUCKET).parquet(path))
     write_text(spark, f"{path}/{COMMITTED}", str(batch_id))
     return path
 
