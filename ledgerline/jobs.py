@@ -115,6 +115,10 @@ def hot_account_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.hot_account_report(table(spark, tables_dir, "txn_landing"))
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quarantine_summary(table(spark, tables_dir, "txn_landing"))
+
+
 # --- snapshot housekeeping -------------------------------------------------
 
 def latest_snapshot_per_root(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,9 +21,10 @@ from ledgerline.functions.columns import (
     is_calendar_date,
     not_blank,
     sanitize_date,
+    tenant_of,
     trimmed_spaces,
 )
-from ledgerline.operators.cleaning import clean_default
+from ledgerline.operators.cleaning import blank_key_reason, clean_default
 
 # The twelve fields of a landed transaction CSV line, in header order.
 TXN_FIELDS = ("trans_id", "ssn", "acct_num", "gender", "trans_date", "dob", "amt",
@@ -148,3 +149,22 @@ def hot_account_report(df: DataFrame, top: int = 10, acct_col: str = "acct_num")
         F.col("lines").cast("bigint").alias("lines"),
         (F.col("lines") / total).cast("double").alias("share"),
     )
+
+
+def quarantine_summary(df: DataFrame, file_col: str = "src_file",
+                       landed_col: str = "landed_at") -> DataFrame:
+    """Quarantined lines per tenant, UTC landing day and reason, with their share of the day.
+
+    One scan: every line is counted for its (tenant, day) total and, when a
+    required key is blank, for its reason; both are partial aggregates.
+    """
+    lines = df.select(tenant_of(file_col).alias("tenant"),
+                      F.to_date(col_ref(landed_col)).alias("day"),
+                      blank_key_reason().alias("reason"))
+    per_day = lines.groupBy("tenant", "day").agg(F.count(F.lit(1)).alias("_day_lines"))
+    per_reason = (lines.where(F.col("reason").isNotNull())
+                       .groupBy("tenant", "day", "reason")
+                       .agg(F.count(F.lit(1)).alias("quarantined")))
+    return (per_reason.join(per_day, ["tenant", "day"])
+                      .select("tenant", "day", "reason", "quarantined",
+                              (F.col("quarantined") / F.col("_day_lines")).alias("share")))

@@ -153,3 +153,12 @@ def test_prefix_match_is_exact(spark):
             for i, loc in [(1, "s3a://raw-a/"), (2, "s3a://raw-a"), (3, "s3a://raw-a/landing/txn/2024/x"),
                            (4, ""), (5, "nowhere/")] if p.startswith(loc)}
     assert got == want
+
+
+def test_tenant_prefix_reaches_the_scan(spark, scratch):
+    rows = [("TX1", "s3a://raw-a/landing/txn/x.csv"), ("TX2", "s3a://raw-b/landing/txn/y.csv")]
+    spark.createDataFrame(rows, "trans_id string, src_file string").write.parquet(f"{scratch}/t")
+    df = spark.read.parquet(f"{scratch}/t").where(F.col("src_file").startswith("s3a://raw-a/landing/txn/"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(src_file,s3a://raw-a/landing/txn/)" in plan, plan
+    assert [r[0] for r in df.collect()] == ["TX1"]
