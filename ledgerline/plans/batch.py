@@ -24,7 +24,7 @@ from ledgerline.plans import spec_table
 from ledgerline.plans.udfs import BUILTIN_FUNCTIONS
 from ledgerline.sources.fs import check_no_overlap
 from ledgerline.sources.readers import scan_stage
-from ledgerline.sources.sinks import read_back, write_by_format
+from ledgerline.sources.sinks import cluster_for_partitioned_write, read_back, write_by_format
 
 PathMap = Callable[[str], str]
 
@@ -41,6 +41,7 @@ def lines_for_locations(lines: DataFrame, locations: DataFrame, location_col: st
 
 
 def _dynamic_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
+    df = cluster_for_partitioned_write(df, by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*by).parquet(path))
 

@@ -32,6 +32,7 @@ from ledgerline.plans.udfs import bind_step
 from ledgerline.sources.fs import check_no_overlap, read_text, write_text
 from ledgerline.sources.readers import normalize_format, read_by_format, scan_csv, scan_stage
 from ledgerline.sources.sinks import (
+    cluster_for_partitioned_write,
     run_stamp,
     sink_parquet,
     snapshot_path,
@@ -200,8 +201,10 @@ def run_spec(spark: SparkSession, spec: JobSpec, *, path_map: PathMap = _identit
 TENANT_COL = "tenant"
 
 
-def _write_tenant_partitions(df: DataFrame, path: str, sources) -> str:
+def _write_tenant_partitions(df: DataFrame, path: str, sources, cluster: bool = False) -> str:
     check_no_overlap(sources, path)
+    if cluster:
+        df = cluster_for_partitioned_write(df, [TENANT_COL])
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(TENANT_COL).parquet(path))
     return path
@@ -213,7 +216,8 @@ def extract_tenants(lines: DataFrame, stage_root: str, file_col: str = "src_file
     staged = lines.withColumn(TENANT_COL, tenant_of(file_col)).drop(file_col)
     if "landed_at" in staged.columns:
         staged = staged.drop("landed_at")
-    return _write_tenant_partitions(staged, f"{stage_root.rstrip('/')}/extracted", list(sources))
+    return _write_tenant_partitions(staged, f"{stage_root.rstrip('/')}/extracted", list(sources),
+                                    cluster=True)
 
 
 def _tenant_filter(df: DataFrame, tenants) -> DataFrame:

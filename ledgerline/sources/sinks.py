@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -66,6 +67,17 @@ def sink_parquet(df: DataFrame, path: str, *, sources=None,
     return path
 
 
+def cluster_for_partitioned_write(df: DataFrame, by: list[str]) -> DataFrame:
+    """Range-partition on the partition columns plus a row hash before ``partitionBy``.
+
+    Without it every task writes a file for every partition value it holds
+    (tasks x values files).  Range partitioning samples the data, so a value
+    holding a third of the rows is split over many tasks while small values
+    share one, and each task writes files for only one or two values.
+    """
+    return df.repartitionByRange(*[F.col(c) for c in by], F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def sink_csv(df: DataFrame, path: str, *, sources=None) -> str:
     """Replace ``path`` with headered CSV part files.
 
