@@ -3,9 +3,12 @@
 Accounts and tax ids form a bipartite graph (an edge for each pair seen on one
 line).  Connected components are found by min-label propagation over the
 distinct edges: each round gives every tax id the least label of its accounts
-and every account the least label of its tax ids.  Labels only decrease, so the
-loop ends when a round changes nothing; each round is checkpointed to cut the
-lineage.  Edges are deduplicated first, so a hot account with millions of
+and every account the least label of its tax ids, then lets every account
+jump to its label's label (pointer jumping, which shortens long chains from
+about their length to its logarithm in rounds).  A label is always an account
+of the same component and labels only decrease, so the loop ends when a round
+changes nothing, with every account labelled by its component's least
+account; each round is checkpointed to cut the lineage.  Edges are deduplicated first, so a hot account with millions of
 lines contributes one edge per tax id.
 """
 
@@ -64,11 +67,16 @@ def account_components(edges: DataFrame) -> DataFrame:
                            .groupBy("ssn_key").agg(F.min("label").alias("ssn_label")))
         offered = (edges.join(ssn_labels, "ssn_key")
                         .groupBy("acct_key").agg(F.min("ssn_label").alias("offered")))
+        propagated = (labels.join(offered, "acct_key", "left")
+                            .select("acct_key", "label",
+                                    F.least("label", F.coalesce("offered", "label")).alias("_new")))
+        jumps = propagated.select(F.col("acct_key").alias("_via"), F.col("_new").alias("_jump"))
         updated = _checkpointed(
-            labels.join(offered, "acct_key", "left")
-                  .select("acct_key", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                          (F.coalesce(F.col("offered"), F.col("label")) < F.col("label"))
-                          .alias("_changed")))
+            propagated.join(jumps, propagated["_new"] == jumps["_via"], "left")
+                      .select("acct_key",
+                              F.least("_new", F.coalesce("_jump", "_new")).alias("label"),
+                              (F.least("_new", F.coalesce("_jump", "_new")) < F.col("label"))
+                              .alias("_changed")))
         changed = updated.where("_changed").count()
         labels = updated.drop("_changed")
         log.info("holder propagation round %d: %d labels changed", round_no, changed)

@@ -43,3 +43,17 @@ def test_components_match_union_find(spark):
     want = {a: (min(accts), len(ssns)) for accts, ssns in comps.values() for a in accts}
     assert got == want
     assert got["000000000042"] == ("000000000007", 2)
+
+
+def test_long_chain_converges_to_least_account(spark):
+    # A made-up chain a0 - s0 - a1 - s1 - ... of 40 accounts.
+    n = 40
+    rows = []
+    for i in range(n - 1):
+        rows.append((f"{i + 1:03d}", f"900-00-{i:04d}"))
+        rows.append((f"{i + 2:03d}", f"900-00-{i:04d}"))
+    df = spark.createDataFrame([(f"TX{i}", a, s) for i, (a, s) in enumerate(rows)],
+                               "trans_id string, acct_num string, ssn string")
+    got = {r["acct_key"]: (r["holder_key"], r["n_ssn"]) for r in holder_components(df).collect()}
+    assert len(got) == n
+    assert set(got.values()) == {("000000000001", n - 1)}
