@@ -47,7 +47,13 @@ def filter_required_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_blank_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.quarantine_blank_keys(table(spark, tables_dir, "txn_landing"))
+    """Write accepted lines as the clean stage and the rest as quarantine; read quarantine back."""
+    root = work_dir(spark, "quarantine")
+    source = f"{tables_dir.rstrip('/')}/txn_landing.parquet"
+    _, quarantine = pipelines.split_blank_keys(table(spark, tables_dir, "txn_landing"),
+                                               f"{root}/clean", f"{root}/quarantine",
+                                               sources=[source])
+    return readers.scan_stage(spark, quarantine)
 
 
 def dedup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import sanitize_date, tenant_of
-from ledgerline.operators.cleaning import clean_default
+from ledgerline.operators.cleaning import clean_default, filter_required, quarantine_blank_keys
 from ledgerline.plans.spec import JobSpec, SpecError
 from ledgerline.plans.transform import transform_by_spec
 from ledgerline.plans.udfs import bind_step
@@ -136,6 +136,17 @@ def run_default(spark: SparkSession, landing_root: str, publish_root: str, *,
     return DefaultRun(published, run_stamp(when), skipped)
 
 
+def split_blank_keys(df: DataFrame, clean_path: str, quarantine_path: str, *,
+                     sources=()) -> tuple[str, str]:
+    """Write lines with non-blank keys as the clean stage and the others, with their
+    reason, as the quarantine table.  Every line lands in exactly one of the two."""
+    sources = list(sources)
+    write_stage(filter_required(df), clean_path, sources=sources, step="accept")
+    write_stage(quarantine_blank_keys(df), quarantine_path, sources=sources + [clean_path],
+                step="quarantine")
+    return clean_path, quarantine_path
+
+
 def clean_and_publish(spark: SparkSession, landing_root: str, publish_root: str,
                       run_time: datetime) -> str:
     """The default pipeline as one lazy plan and one write (no stages)."""

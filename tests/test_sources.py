@@ -124,3 +124,13 @@ def test_tenant_runs_touch_only_their_partitions(spark, scratch):
     assert sorted(os.listdir(f"{pub}/tenant=b")) == b_files
     got = {r["trans_id"]: (r["trans_date"], r["tenant"]) for r in readers.scan_stage(spark, pub).collect()}
     assert got == {"1": ("2024-01-01", "a"), "2": ("0000-00-00", "b")}
+
+
+def test_split_blank_keys_partitions_lines(spark, scratch):
+    rows = [("a", "1"), (None, "1"), ("a", " "), ("\t", "2")]
+    df = spark.createDataFrame(rows, "ssn string, acct_num string")
+    clean, quarantine = pipelines.split_blank_keys(df, f"{scratch}/clean", f"{scratch}/q")
+    assert stage_complete(spark, clean) and stage_complete(spark, quarantine)
+    assert sorted(tuple(r) for r in readers.scan_stage(spark, clean).collect()) == [("\t", "2"), ("a", "1")]
+    assert {tuple(r) for r in readers.scan_stage(spark, quarantine).collect()} == {
+        ("a", " ", "acct_num"), (None, "1", "ssn")}
