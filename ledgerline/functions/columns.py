@@ -28,7 +28,6 @@ PLAIN_AMOUNT_PATTERN = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
 
 # A run-stamp folder name: MMDDYY_HHMMSS in ASCII digits.
 STAMP_PATTERN = r"\A[0-9]{6}_[0-9]{6}\z"
-STAMP_FORMAT = "MMddyy_HHmmss"
 
 # Landing paths look like s3a://raw-<tenant>/landing/...
 TENANT_PATTERN = r"\As3a://raw-([^/]*)/"
@@ -118,8 +117,15 @@ def stamp_time(c: Column | str) -> Column:
     do not form a real date-time (month 13, Feb 30, hour 24), give null.
     """
     c = _as_col(c)
-    parsed = F.try_to_timestamp(c, F.lit(STAMP_FORMAT))
-    return F.when(strict_stamp_name(c), parsed.cast("timestamp_ntz"))
+
+    def part(start: int) -> Column:
+        return F.substring(c, start, 2).cast("int")
+
+    # Built from the digits, so no session time zone is involved.  Second 60
+    # would roll over into the next minute, so it is refused first.
+    parsed = F.try_make_timestamp_ntz(part(5) + F.lit(2000), part(1), part(3), part(8),
+                                      part(10), part(12).cast("decimal(8,6)"))
+    return F.when(strict_stamp_name(c) & (part(12) < 60), parsed)
 
 
 def tenant_of(src_file: Column | str) -> Column:

@@ -118,13 +118,20 @@ def test_clean_default_plan_has_one_exchange_and_pushed_filters(spark, scratch):
 
 def test_stamp_time_rules(spark):
     names = ["043025_120001", "123124_235959", "010225_000000", "023024_120000", "133124_000000",
-             "123124_240000", "043025_120001_$folder$", "_temporary", "stage", "43025_120001"]
+             "123124_240000", "123124_235960", "123124_236000", "043025_120001_$folder$", "_temporary",
+             "stage", "43025_120001"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = {r["n"]: r["t"] for r in df.select("n", stamp_time("n").cast("string").alias("t")).collect()}
     assert got["043025_120001"] == "2025-04-30 12:00:01"
     assert got["010225_000000"] == "2025-01-02 00:00:00"
     for bad in names[3:]:
         assert got[bad] is None, bad
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        gap = spark.createDataFrame([("031024_023000",)], "n string")
+        assert gap.select(stamp_time("n").cast("string")).first()[0] == "2024-03-10 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_snapshot_retention_keeps_newest_k(spark):
