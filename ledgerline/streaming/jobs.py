@@ -8,7 +8,7 @@ the checkpoint, so after a stop no file is read twice or skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -80,13 +80,31 @@ def start_landing_ingest(spark: SparkSession, landing: str, schema: StructType,
 EVENT_TIME = "_event_time"
 
 
+def utc_instant(c: Column) -> Column:
+    """A zone-less UTC wall-clock time as a TIMESTAMP instant, whatever the session zone.
+
+    Built from the date and clock fields (whole seconds), not by a cast, which
+    would read the wall clock in the session zone.
+    """
+    seconds = (F.unix_date(F.to_date(c)).cast("long") * 86400 + F.hour(c) * 3600
+               + F.minute(c) * 60 + F.second(c))
+    return F.timestamp_seconds(seconds)
+
+
+def utc_day(instant: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
 def with_event_time(stream: DataFrame, column: str) -> DataFrame:
-    """Add the watermark column: ``column`` as a TIMESTAMP.
+    """Add the watermark column: ``column`` as a TIMESTAMP instant.
 
-    Landing times are stored without a zone (UTC wall clock); watermarks need a
-    TIMESTAMP, so the value is read in the session zone, which must be UTC.
+    Landing times are stored without a zone (UTC wall clock); watermarks and
+    windows need a TIMESTAMP, which :func:`utc_instant` gives.
     """
-    return stream.withColumn(EVENT_TIME, F.col(column).cast("timestamp"))
+    dtype = dict(stream.dtypes)[column]
+    value = utc_instant(F.col(column)) if dtype == "timestamp_ntz" else F.col(column)
+    return stream.withColumn(EVENT_TIME, value)
 
 
 def start_dedup_by_id(stream: DataFrame, id_col: str, event_time: str, lateness: str,
@@ -102,7 +120,10 @@ def start_dedup_by_id(stream: DataFrame, id_col: str, event_time: str, lateness:
 
 def daily_counts(stream: DataFrame, event_time: str = "landed_at", lateness: str = "1 day",
                  file_col: str = "src_file") -> DataFrame:
-    """Lines and accepted lines per tenant and UTC day, windowed on event time."""
+    """Lines and accepted lines per tenant and UTC day, windowed on event time.
+
+    Day windows are aligned to UTC midnight (epoch days).
+    """
     accepted = not_blank("ssn") & not_blank("acct_num")
     return (with_event_time(stream, event_time).withWatermark(EVENT_TIME, lateness)
                   .groupBy(tenant_of(file_col).alias("tenant"),
@@ -116,8 +137,7 @@ def start_daily_counts(stream: DataFrame, closed_days: str, totals: str, checkpo
     """Two sinks over the same windows: days appended to ``closed_days`` when their window
     closes (watermark past the day), and running totals upserted into ``totals``."""
     counts = daily_counts(stream)
-    shaped = counts.select("tenant", F.to_date(F.col("w.start")).alias("day"), "lines", "accepted")
-    shaped = shaped.withColumn("day", F.col("day").cast("date"))
+    shaped = counts.select("tenant", utc_day(F.col("w.start")).alias("day"), "lines", "accepted")
     root = checkpoint.rstrip("/")
     closed = _start(shaped, f"{root}/closed", fmt="parquet", path=closed_days,
                     available_now=available_now)
