@@ -77,8 +77,8 @@ def date_reason(c: Column | str) -> Column:
     (outline holds, month fine, day 00 or > 31) or ``shape``.
     """
     c = _as_col(c).cast("string")
-    month = F.substring(c, 6, 2).cast("int")
-    day = F.substring(c, 9, 2).cast("int")
+    month = F.substring(c, 6, 2).try_cast("int")
+    day = F.substring(c, 9, 2).try_cast("int")
     return (F.when(c.isNull(), F.lit("null"))
             .when(c == F.lit(""), F.lit("empty"))
             .when(c.rlike(DATE_PATTERN), F.lit("ok"))
@@ -119,7 +119,7 @@ def stamp_time(c: Column | str) -> Column:
     c = _as_col(c)
 
     def part(start: int) -> Column:
-        return F.substring(c, start, 2).cast("int")
+        return F.substring(c, start, 2).try_cast("int")
 
     # Built from the digits, so no session time zone is involved.  Second 60
     # would roll over into the next minute, so it is refused first.
