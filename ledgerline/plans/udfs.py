@@ -31,6 +31,14 @@ BUILTIN_FUNCTIONS: dict[str, ColumnFn] = {
     "sanitize_date": sanitize_date,
 }
 
+def register_builtin(name: str, fn: ColumnFn) -> None:
+    """Make a native ``Column -> Column`` function available to specs by name,
+    without a package.  Checks over the upload table see the same names."""
+    if not callable(fn):
+        raise TypeError(f"{name} is not callable")
+    BUILTIN_FUNCTIONS[name] = fn
+
+
 # Binding outcomes; only the first two can run.
 RUNNABLE_STATUSES = ("ok", "builtin")
 
