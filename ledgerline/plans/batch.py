@@ -71,7 +71,7 @@ def ingest_by_spec(specs: DataFrame, csv_lines: DataFrame, card_rows: DataFrame,
         staged = (lines_for_locations(rows, wanted)
                   .drop("location").withColumnRenamed("_spec_tenant", "tenant"))
         _dynamic_partitioned(staged, f"{root}/{name}", ["tenant", "spec_id"])
-        written = spark_of(specs).read.schema(staged.schema).parquet(f"{root}/{name}")
+        written = specs.sparkSession.read.schema(staged.schema).parquet(f"{root}/{name}")
         counts.append(written.groupBy("spec_id").agg(F.count(F.lit(1)).alias("_n")))
     landed_counts = reduce(DataFrame.unionByName, counts)
     return (summary.join(landed_counts, "spec_id", "left")
@@ -80,10 +80,6 @@ def ingest_by_spec(specs: DataFrame, csv_lines: DataFrame, card_rows: DataFrame,
                             .cast("bigint").alias("rows_landed")))
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def _apply_builtin(name: Column, value: Column) -> Column:
     expr = None
     for fn_name, fn in BUILTIN_FUNCTIONS.items():

@@ -52,10 +52,6 @@ def parsed_specs(specs: DataFrame, text_col: str = "yaml_text") -> DataFrame:
     return parsed.checkpoint(eager=True)
 
 
-def _lower_format(c: Column) -> Column:
-    return F.lower(c)
-
-
 def parse_specs(specs: DataFrame) -> DataFrame:
     """One row per upload with its typed fields; ``yaml_ok`` false for invalid documents."""
     p = parsed_specs(specs)
@@ -146,9 +142,9 @@ def validated_specs(specs: DataFrame, modules: DataFrame, *, parsed: DataFrame |
     bad_type = F.coalesce(F.exists("spec.steps", lambda s: s["spark_type"].isNull()), F.lit(False))
     first_error = (
         F.when(~F.col("spec.yaml_ok"), F.lit("invalid_yaml"))
-         .when(~F.coalesce(_lower_format(F.col("spec.source_type")).isin(*SUPPORTED), F.lit(False)),
+         .when(~F.coalesce(F.lower(F.col("spec.source_type")).isin(*SUPPORTED), F.lit(False)),
                F.lit("source_format"))
-         .when(~F.coalesce(_lower_format(F.col("spec.target_type")).isin(*SUPPORTED), F.lit(False)),
+         .when(~F.coalesce(F.lower(F.col("spec.target_type")).isin(*SUPPORTED), F.lit(False)),
                F.lit("target_format"))
          .when(overlap, F.lit("path_overlap"))
          .when(F.coalesce(F.col("_bad_binding"), F.lit(False)), F.lit("step_binding"))
@@ -178,7 +174,7 @@ def latest_valid_spec_per_tenant(specs: DataFrame, modules: DataFrame) -> DataFr
 def spec_feature_resolution(specs: DataFrame) -> DataFrame:
     """Each listed feature of each step, and whether the spec's source has that column."""
     parsed = parsed_specs(specs)
-    fmt = _lower_format(F.col("spec.source_type"))
+    fmt = F.lower(F.col("spec.source_type"))
     steps = (parsed.where(F.col("spec.yaml_ok") & fmt.isin(*SUPPORTED))
                    .select("spec_id", fmt.alias("_fmt"),
                            F.posexplode("spec.steps").alias("_spos", "step"))
