@@ -1,17 +1,20 @@
 """Keyed upserts into a Parquet table from ``foreachBatch``, replay-safe.
 
-Layout: ``<root>/version=<batch id>/upsert_bucket=<b>/`` with a ``_COMMITTED`` marker
-per version.  Rows live in ``buckets`` hash buckets of their key.  Batch ``n``
-rewrites only the buckets its keys fall in: for each such bucket it takes the
-newest committed copy below ``n``, replaces rows whose key is in the batch,
-adds new keys, writes the bucket under version ``n`` and then commits ``n``.
-The current table is, per bucket, its newest committed copy.
-
-A replayed batch starts from the same base and overwrites its own version, so
-restarts never apply an insert twice; a batch costs the size of the buckets it
-touches, not the size of the table.  Columns new in a batch are added (older
-rows get nulls, schemas are merged on read).  Old versions can be removed once
-no reader needs them (:func:`obsolete_versions` lists them).
+Rows live in hash buckets of their key.  Each micro-batch ``n`` writes version
+``n`` and commits it with a ``_COMMITTED`` marker::
+
+    <root>/version=<n>/full/upsert_bucket=<b>/     new full copy of bucket b
+    <root>/version=<n>/inserts/upsert_bucket=<b>/  rows with keys new to bucket b
+    <root>/version=<n>/_COMMITTED
+
+A bucket's current rows are its newest committed full copy plus the inserts
+committed after it.  For the buckets a batch touches, only the key columns are
+read to tell updates from inserts: buckets that only gain new keys get an
+``inserts`` file (no rewrite); buckets where a key already exists are rewritten
+as a new full copy.  A replayed batch starts from the versions below ``n`` and
+overwrites its own version, so restarts never apply an insert twice.  Columns
+new in a batch are added (older rows read as null; schemas merge on read).
+:func:`obsolete_versions` lists versions no current bucket reads any more.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ COMMITTED = "_COMMITTED"
 # Partition column of the target's files (not stored in the data files).
 BUCKET = "upsert_bucket"
 DEFAULT_BUCKETS = 64
+FULL = "full"
+INSERTS = "inserts"
 
 Resolver = Callable[[DataFrame], DataFrame]
 
@@ -59,38 +64,60 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def bucket_copies(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
-    """For each bucket, the newest committed version holding it (below ``before``)."""
-    newest: dict[int, int] = {}
+def _buckets_in(spark: SparkSession, path: str) -> list[int]:
+    if not exists(spark, path):
+        return []
+    _, fs, hpath = _fs(spark, path)
+    return [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(hpath)
+            if s.getPath().getName().startswith(f"{BUCKET}=")]
+
+
+def bucket_paths(spark: SparkSession, root: str, before: int | None = None) -> dict[int, list[str]]:
+    """For each bucket, the folders holding its current rows (as of before ``before``)."""
+    full: dict[int, int] = {}
+    inserts: dict[int, list[int]] = {}
     for version in committed_versions(spark, root):
         if before is not None and version >= before:
             continue
-        jvm, fs, path = _fs(spark, _version_path(root, version))
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith(f"{BUCKET}="):
-                newest[int(name.split("=", 1)[1])] = version
-    return newest
-
-
-def _read_buckets(spark: SparkSession, root: str, copies: dict[int, int]) -> DataFrame | None:
-    if not copies:
+        base = _version_path(root, version)
+        for b in _buckets_in(spark, f"{base}/{FULL}"):
+            full[b] = version
+        for b in _buckets_in(spark, f"{base}/{INSERTS}"):
+            inserts.setdefault(b, []).append(version)
+    paths: dict[int, list[str]] = {}
+    for b in set(full) | set(inserts):
+        f = full.get(b)
+        if f is not None:
+            paths.setdefault(b, []).append(f"{_version_path(root, f)}/{FULL}/{BUCKET}={b}")
+        for v in inserts.get(b, []):
+            if f is None or v > f:
+                paths.setdefault(b, []).append(f"{_version_path(root, v)}/{INSERTS}/{BUCKET}={b}")
+    return paths
+
+
+def _read(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    if not paths:
         return None
-    paths = [f"{_version_path(root, v)}/{BUCKET}={b}" for b, v in sorted(copies.items())]
     return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
 def read_target(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The current table (or as of just before version ``before``), or None if empty."""
-    return _read_buckets(spark, root, bucket_copies(spark, root, before))
+    paths = bucket_paths(spark, root, before)
+    return _read(spark, [p for b in sorted(paths) for p in paths[b]])
 
 
 def obsolete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed versions no bucket's current copy lives in."""
-    live = set(bucket_copies(spark, root).values())
+    """Committed versions whose files no bucket reads any more."""
+    live = {int(p.split("version=")[1].split("/")[0])
+            for ps in bucket_paths(spark, root).values() for p in ps}
     return [v for v in committed_versions(spark, root) if v not in live]
 
 
+def _write_buckets(df: DataFrame, path: str) -> None:
+    df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str],
                  resolve: Resolver | None = None, buckets: int = DEFAULT_BUCKETS) -> str:
     """Merge one micro-batch into the target and commit it as version ``batch_id``.
@@ -101,24 +128,32 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str]
     spark = batch.sparkSession
     keys = list(keys)
     updates = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    if resolve is None:
-        updates = updates.dropDuplicates(keys)
-    # The touched bucket numbers (at most ``buckets``) decide which files to read.
+    updates = updates.dropDuplicates(keys) if resolve is None else (
+        resolve(updates.drop(BUCKET)).withColumn(BUCKET, bucket_of(keys, buckets)))
+    # Bucket numbers (at most ``buckets`` of them) decide which files to read.
     touched = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
-    copies = bucket_copies(spark, root, before=batch_id)
-    base = _read_buckets(spark, root, {b: v for b, v in copies.items() if b in touched})
-    if base is not None:
-        base = base.withColumn(BUCKET, bucket_of(keys, buckets))
-    if resolve is None:
-        merged = updates if base is None else (
-            base.join(updates.select(*keys), keys, "left_anti")
-                .unionByName(updates, allowMissingColumns=True))
-    else:
-        both = updates if base is None else base.unionByName(updates, allowMissingColumns=True)
-        merged = resolve(both.drop(BUCKET)).withColumn(BUCKET, bucket_of(keys, buckets))
+    paths = bucket_paths(spark, root, before=batch_id)
+    current = _read(spark, [p for b in touched for p in paths.get(b, [])])
+
     path = _version_path(root, batch_id)
-    (merged.repartition(BUCKET).write.mode("overwrite")
-           .partitionBy(BUCKET).parquet(path))
+    if current is None:
+        full, inserts = updates.limit(0), updates
+    else:
+        current = current.withColumn(BUCKET, bucket_of(keys, buckets))
+        present = current.select(*keys).distinct()
+        existing = updates.join(present, keys, "left_semi")
+        changed = sorted(r[0] for r in existing.select(BUCKET).distinct().collect())
+        in_changed = F.col(BUCKET).isin(*changed) if changed else F.lit(False)
+        inserts = updates.where(~in_changed)
+        rewrite, batch_part = current.where(in_changed), updates.where(in_changed)
+        if resolve is None:
+            full = (rewrite.join(batch_part.select(*keys), keys, "left_anti")
+                           .unionByName(batch_part, allowMissingColumns=True))
+        else:
+            both = rewrite.unionByName(batch_part, allowMissingColumns=True)
+            full = resolve(both.drop(BUCKET)).withColumn(BUCKET, bucket_of(keys, buckets))
+    _write_buckets(full, f"{path}/{FULL}")
+    _write_buckets(inserts, f"{path}/{INSERTS}")
     write_text(spark, f"{path}/{COMMITTED}", str(batch_id))
     return path
 

@@ -30,16 +30,27 @@ def test_upsert_replaces_inserts_and_replays(spark, scratch):
     assert _rows(read_target(spark, root, before=1)) == [(1, "a"), (2, "b")]
 
 
-def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+def _buckets(path):
+    return [d for d in os.listdir(path) if d.startswith(BUCKET)] if os.path.isdir(path) else []
+
+
+def test_updates_rewrite_one_bucket_and_inserts_append(spark, scratch):
     root = f"{scratch}/t"
     many = spark.range(0, 200).selectExpr("id AS k", "'v' AS v")
     upsert_batch(many, 0, root, ["k"], buckets=16)
     one = spark.createDataFrame([(5, "w")], "k long, v string")
     path = upsert_batch(one, 1, root, ["k"], buckets=16)
-    assert len([d for d in os.listdir(path) if d.startswith(BUCKET)]) == 1
+    assert len(_buckets(f"{path}/full")) == 1 and _buckets(f"{path}/inserts") == []
+    new = spark.createDataFrame([(500, "n"), (501, "n")], "k long, v string")
+    path = upsert_batch(new, 2, root, ["k"], buckets=16)
+    assert _buckets(f"{path}/full") == [] and 1 <= len(_buckets(f"{path}/inserts")) <= 2
     current = read_target(spark, root)
-    assert current.count() == 200
+    assert current.count() == 202
     assert current.where("k = 5").collect()[0]["v"] == "w"
+    again = spark.createDataFrame([(500, "m")], "k long, v string")
+    upsert_batch(again, 3, root, ["k"], buckets=16)
+    assert read_target(spark, root).where("k = 500").collect()[0]["v"] == "m"
+    assert read_target(spark, root).count() == 202
     assert obsolete_versions(spark, root) == []
 
 
