@@ -121,6 +121,14 @@ def hot_account_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.hot_account_report(table(spark, tables_dir, "txn_landing"))
 
 
+def card_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.card_schema_drift(table(spark, tables_dir, "card_txn"))
+
+
+def card_entry_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.card_entry_conflicts(table(spark, tables_dir, "card_txn"))
+
+
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quarantine_summary(table(spark, tables_dir, "txn_landing"))
 

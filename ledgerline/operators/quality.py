@@ -168,3 +168,25 @@ def quarantine_summary(df: DataFrame, file_col: str = "src_file",
     return (per_reason.join(per_day, ["tenant", "day"])
                       .select("tenant", "day", "reason", "quarantined",
                               (F.col("quarantined") / F.col("_day_lines")).alias("share")))
+
+
+def card_schema_drift(df: DataFrame, file_col: str = "src_file",
+                      version_col: str = "schema_ver",
+                      added_cols: Sequence[str] = ("channel", "wallet")) -> DataFrame:
+    """Per landing file: schema versions seen, rows, and rows where each later-added
+    column is filled, so files whose contents do not match their version stand out."""
+    aggs = [F.min(version_col).alias("min_version"), F.max(version_col).alias("max_version"),
+            F.count(F.lit(1)).alias("rows")]
+    aggs += [F.count(col_ref(c)).alias(f"{c}_filled") for c in added_cols]
+    return df.groupBy(file_col).agg(*aggs)
+
+
+def card_entry_conflicts(df: DataFrame, key: str = "entry_id") -> DataFrame:
+    """Entries delivered more than once whose copies are not all identical.
+
+    Distinct rows are found first (map-side combined), then counted per key, so
+    a key with many identical copies costs one row after the first aggregate.
+    """
+    distinct_rows = df.dropDuplicates()
+    return (distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("variants"))
+                         .where(F.col("variants") > 1))
