@@ -276,3 +276,10 @@ def batch_spec_runs_builtin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holder_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.holder_components(table(spark, tables_dir, "txn_landing"))
+
+
+def spec_preflight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batch.spec_preflight(table(spark, tables_dir, "job_specs"),
+                                table(spark, tables_dir, "udf_modules"),
+                                txn_lines_with_file(spark, tables_dir),
+                                table(spark, tables_dir, "card_txn"))

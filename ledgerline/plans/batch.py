@@ -158,3 +158,39 @@ def batch_spec_runs_builtin(spark: SparkSession, specs: DataFrame, modules: Data
     if not published:
         return result.limit(0)
     return reduce(DataFrame.unionByName, published)
+
+
+def spec_preflight(specs: DataFrame, modules: DataFrame, csv_lines: DataFrame,
+                   card_rows: DataFrame) -> DataFrame:
+    """Before running: each tenant's newest valid spec with what it would touch.
+
+    source_rows counts the lines (csv) or rows (parquet) under its source
+    location, from per-file counts matched to locations (no line is joined);
+    n_steps and the number of listed features present in or absent from the
+    source's columns come from the parsed spec.
+    """
+    validated = spec_table.validated_specs(specs, modules)
+    latest = spec_table.latest_valid(validated).select("spec_id")
+    chosen = (validated.join(latest, "spec_id")
+                       .select("spec_id", "tenant", "version",
+                               F.lower(F.col("spec.source_type")).alias("source_format"),
+                               F.lower(F.col("spec.target_type")).alias("target_format"),
+                               F.col("spec.source_location").alias("location"),
+                               F.size("spec.steps").cast("int").alias("n_steps"), "spec"))
+    counts = []
+    for fmt, rows in (("csv", csv_lines), ("parquet", card_rows)):
+        files = rows.groupBy("src_file").agg(F.count(F.lit(1)).alias("_n"))
+        wanted = chosen.where(F.col("source_format") == fmt).select("spec_id", "location")
+        counts.append(match_prefixes(files, "src_file", wanted, "location")
+                      .groupBy("spec_id").agg(F.sum("_n").alias("_rows")))
+    rows_per_spec = reduce(DataFrame.unionByName, counts)
+    columns = (F.when(F.col("source_format") == "csv",
+                      F.array(*[F.lit(c) for c in spec_table.SOURCE_COLUMNS["csv"]]))
+                .otherwise(F.array(*[F.lit(c) for c in spec_table.SOURCE_COLUMNS["parquet"]])))
+    features = F.flatten(F.transform("spec.steps", lambda s: s["features"]))
+    present = F.size(F.filter(features, lambda f: F.array_contains(columns, f)))
+    return (chosen.join(rows_per_spec, "spec_id", "left")
+                  .select("tenant", "spec_id", "version", "source_format", "target_format",
+                          F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("source_rows"),
+                          "n_steps", present.cast("int").alias("features_present"),
+                          (F.size(features) - present).cast("int").alias("features_absent")))

@@ -69,3 +69,29 @@ def test_batch_spec_runs_builtin(spark, scale):
             want[tuple(norm(v) for v in (r.spec_id, tenant, *[values[f] for f in FIELDS]))] += 1
     got = rows_of_spark(jobs.batch_spec_runs_builtin(spark, data_dir(scale)))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_spec_preflight(spark, scale):
+    specs, modules = _specs(scale), _modules(scale)
+    txn = pd.read_parquet(f"{data_dir(scale)}/txn_landing.parquet", columns=["src_file"])
+    card = pd.read_parquet(f"{data_dir(scale)}/card_txn.parquet")
+    latest = {}
+    for r in specs.itertuples():
+        doc = _load(r.yaml_text)
+        if _first_error(doc, modules) is None and (
+                r.tenant not in latest or r.version > latest[r.tenant][0].version):
+            latest[r.tenant] = (r, doc)
+    want = Counter()
+    for tenant, (r, doc) in latest.items():
+        ds = doc["dataSource"]
+        fmt, target = ds["sourceDataType"].lower(), ds["targetDataType"].lower()
+        files = txn if fmt == "csv" else card
+        loc = ds.get("sourceLocation")
+        n = int(files.src_file.str.startswith(loc).sum()) if isinstance(loc, str) else 0
+        cols = FIELDS if fmt == "csv" else list(card.columns)
+        feats = [f for st in _steps(doc) for f in (st.get("features") or [])]
+        present = sum(1 for f in feats if f in cols)
+        want[(tenant, r.spec_id, r.version, fmt, target, n, len(_steps(doc)), present,
+              len(feats) - present)] += 1
+    assert rows_of_spark(jobs.spec_preflight(spark, data_dir(scale))) == want
