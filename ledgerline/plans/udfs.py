@@ -43,15 +43,26 @@ def register_builtin(name: str, fn: ColumnFn) -> None:
 RUNNABLE_STATUSES = ("ok", "builtin")
 
 
+# Packages shipped per application: (application id, package name) -> archive.
+_SHIPPED: dict[tuple[str, str], str] = {}
+
+
 def ship_package(spark: SparkSession, package: str) -> str:
     """Make a package importable on the driver and on every executor.
 
     ``package`` is a ``.zip`` holding the package folder, or the package folder
     itself, which is zipped (with its folder name) before it is shipped.
-    Python caches modules by name, so package names must be unique in a session.
+    Python caches modules by name, so a package name is shipped once per
+    application; shipping the same name again returns the first archive.
     """
+    name = os.path.basename(package.rstrip("/"))
+    name = name[:-4] if name.endswith(".zip") else name
+    shipped_key = (spark.sparkContext.applicationId, name)
+    if shipped_key in _SHIPPED:
+        return _SHIPPED[shipped_key]
     if package.endswith(".zip"):
         spark.sparkContext.addPyFile(package)
+        _SHIPPED[shipped_key] = package
         return package
     folder = os.path.abspath(package.rstrip("/"))
     out_dir = tempfile.mkdtemp(prefix="ledgerline-pkg-")
@@ -60,6 +71,7 @@ def ship_package(spark: SparkSession, package: str) -> str:
                                   base_dir=os.path.basename(folder))
     spark.sparkContext.addPyFile(archive)
     importlib.invalidate_caches()
+    _SHIPPED[shipped_key] = archive
     return archive
 
 

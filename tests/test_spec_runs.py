@@ -140,3 +140,14 @@ def test_empty_steps_is_plain_conversion(spark, scratch):
     df = spark.createDataFrame([("a", None)], "x string, y string")
     spec = _spec("  []", target_type="CSV")
     assert transform_by_spec(spark, df, spec).frame.collect() == df.collect()
+
+
+def test_shipping_a_package_twice_reuses_the_first(spark, scratch):
+    name, folder = _package(scratch, {"f": "def f(v):\n    return 1\n"})
+    first = ship_package(spark, folder)
+    copy = os.path.join(scratch, "again", name)
+    os.makedirs(copy)
+    for f in os.listdir(folder):
+        with open(os.path.join(folder, f)) as src, open(os.path.join(copy, f), "w") as dst:
+            dst.write(src.read() + "\n# copied\n")
+    assert ship_package(spark, copy) == first
