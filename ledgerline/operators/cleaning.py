@@ -1,9 +1,8 @@
 """Default cleaning rules: required keys, duplicate rows and the 0/1 flag.
 
-``clean_default`` is the composition the default pipeline runs.  It keeps the
-rule order of the original jobs -- filter, then dedup, then encode -- because
-the order changes the result: rows that differ only in the raw flag column
-both survive dedup and may become equal after encoding.
+``clean_default`` is the composition the default pipeline runs: filter, then
+dedup, then encode.  The order changes the result: rows that differ only in
+the raw flag column both survive dedup and may become equal after encoding.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: reference-SQL loading and result comparison."""
+"""Helpers shared by the tests: expected-SQL loading and result comparison."""
 
 from __future__ import annotations
 
@@ -22,8 +22,8 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL stored beside the code of query ``name``."""
+def expected_sql(name: str) -> str:
+    """The expected-result SQL stored beside the code of query ``name``."""
     matches = list(LIBRARY.rglob(f"{name}.sql"))
     assert len(matches) == 1, f"expected one {name}.sql, found {matches}"
     return matches[0].read_text()
