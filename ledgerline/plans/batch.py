@@ -23,7 +23,6 @@ from ledgerline.operators.quality import TXN_FIELDS
 from ledgerline.plans import spec_table
 from ledgerline.plans.udfs import BUILTIN_FUNCTIONS
 from ledgerline.sources.fs import check_no_overlap
-from ledgerline.sources.readers import scan_stage
 from ledgerline.sources.sinks import cluster_for_partitioned_write, read_back, write_by_format
 
 PathMap = Callable[[str], str]
@@ -155,11 +154,15 @@ def batch_spec_runs_builtin(spark: SparkSession, specs: DataFrame, modules: Data
     for i, dest in enumerate(destinations):
         check_no_overlap(destinations[:i] + destinations[i + 1:], dest)
 
+    staged_schema = result.schema
+    fields_schema = result.select(*fields).schema
+
     def publish(job):
         run, dest = job
-        part = scan_stage(spark, stage).where(F.col("spec_id") == run["spec_id"]).select(*fields)
+        part = (spark.read.schema(staged_schema).parquet(stage)
+                     .where(F.col("spec_id") == run["spec_id"]).select(*fields))
         write_by_format(part, run["target"], dest, sources=[stage])
-        return read_back(spark, run["target"], dest).select(
+        return read_back(spark, run["target"], dest, fields_schema).select(
             F.lit(run["spec_id"]).cast("bigint").alias("spec_id"),
             F.lit(run["tenant"]).alias("tenant"), *fields)
 

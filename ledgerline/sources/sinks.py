@@ -91,9 +91,18 @@ def sink_csv(df: DataFrame, path: str, *, sources=None) -> str:
     return path
 
 
-def read_csv_exact(spark: SparkSession, path: str) -> DataFrame:
-    """Read back a :func:`sink_csv` folder with null and empty string kept apart."""
-    return scan_csv(spark, path, exact_nulls=True)
+def read_csv_exact(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read back a :func:`sink_csv` folder with null and empty string kept apart.
+
+    Pass ``schema`` (string columns) when the folder may hold no rows.
+    """
+    if schema is None:
+        return scan_csv(spark, path, exact_nulls=True)
+    from ledgerline.sources.readers import csv_read_options
+    opts = csv_read_options(exact_nulls=True)
+    opts.pop("inferSchema")
+    opts["enforceSchema"] = "true"
+    return spark.read.schema(schema).options(**opts).csv(path)
 
 
 def write_by_format(df: DataFrame, fmt: str, path: str, *, sources=None) -> str:
@@ -104,11 +113,16 @@ def write_by_format(df: DataFrame, fmt: str, path: str, *, sources=None) -> str:
     return sink_parquet(df, path, sources=sources)
 
 
-def read_back(spark: SparkSession, fmt: str, path: str) -> DataFrame:
-    """Read a folder written by :func:`write_by_format` in the same format."""
+def read_back(spark: SparkSession, fmt: str, path: str, schema=None) -> DataFrame:
+    """Read a folder written by :func:`write_by_format` in the same format.
+
+    Pass ``schema`` when the folder may hold no rows (nothing to infer from).
+    """
     name = normalize_format(fmt)
     if name == "csv":
-        return read_csv_exact(spark, path)
+        return read_csv_exact(spark, path, schema)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
     return scan_stage(spark, path)
 
 

@@ -42,7 +42,7 @@ def test_ingest_by_spec(spark, scale):
     assert rows_of_spark(jobs.ingest_by_spec(spark, data_dir(scale))) == want
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_batch_spec_runs_builtin(spark, scale):
     specs, modules = _specs(scale), _modules(scale)
     txn = pd.read_parquet(f"{data_dir(scale)}/txn_landing.parquet")
