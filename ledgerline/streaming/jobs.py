@@ -59,14 +59,14 @@ def start_landing_ingest(spark: SparkSession, landing: str, schema: StructType,
 
     Dedup spans all files and batches: the state store (checkpointed) keeps a
     SHA-256 digest of every distinct line seen, so a line equal to an earlier
-    one is never appended again.  The digest is of the line's JSON encoding,
-    which tells null from empty and is unambiguous for string fields; keeping
-    32 bytes per line instead of the line bounds state size.  Both sinks are
+    one is never appended again.  The digest (32 bytes) is of the line's JSON
+    encoding, which names every non-null field and so tells null from empty
+    and is unambiguous for string fields; state holds it instead of the line.  Both sinks are
     exactly-once Parquet.
     """
     stream = landing_csv_stream(spark, landing, schema)
     kept = filter_required(stream, REQUIRED_KEYS)
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in kept.columns])), 256)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in kept.columns])), 256))
     clean = encode_flag(kept.withColumn(ROW_DIGEST, digest)
                             .dropDuplicates([ROW_DIGEST]).drop(ROW_DIGEST))
     root = checkpoint.rstrip("/")
