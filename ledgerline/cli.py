@@ -5,6 +5,7 @@
     python -m ledgerline.cli load      --input_path STAGE2 --output_path OUT    [--config_path SPEC]
     python -m ledgerline.cli default   --input_path RAW --output_path PUBLISH_ROOT --stage_root STAGES
                                        [--run_time 2025-04-30T12:00:01] [--resume]
+    python -m ledgerline.cli spec      --config_path SPEC [--stage_root STAGES]
 
 Each step reads its input stage and writes its output stage, so steps can be
 scheduled separately.  With ``--config_path`` the spec's formats and steps
@@ -23,9 +24,9 @@ from ledgerline.session import build_session
 
 def main(argv: list[str] | None = None) -> str:
     parser = argparse.ArgumentParser(prog="ledgerline")
-    parser.add_argument("step", choices=["extract", "transform", "load", "default"])
-    parser.add_argument("--input_path", required=True)
-    parser.add_argument("--output_path", required=True)
+    parser.add_argument("step", choices=["extract", "transform", "load", "default", "spec"])
+    parser.add_argument("--input_path")
+    parser.add_argument("--output_path")
     parser.add_argument("--config_path")
     parser.add_argument("--stage_root")
     parser.add_argument("--run_time")
@@ -33,10 +34,18 @@ def main(argv: list[str] | None = None) -> str:
     parser.add_argument("--master")
     args = parser.parse_args(argv)
 
+    if args.step == "spec":
+        if not args.config_path:
+            parser.error("spec needs --config_path")
+    elif not (args.input_path and args.output_path):
+        parser.error(f"{args.step} needs --input_path and --output_path")
+
     spark = build_session(args.master)
     spec = JobSpec.from_path(spark, args.config_path) if args.config_path else None
     if spec is not None:
         pipelines.check_spec_runnable(spark, spec)
+    if args.step == "spec":
+        return pipelines.run_spec(spark, spec, stage_root=args.stage_root)
     if args.step == "default":
         if not args.stage_root:
             parser.error("default needs --stage_root")

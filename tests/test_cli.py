@@ -48,3 +48,24 @@ transformSpecs:
         cli.main(["extract", "--input_path", f"{scratch}/raw", "--output_path", f"{scratch}/s3",
                   "--config_path", f"{scratch}/bad.yaml"])
     assert not os.path.exists(f"{scratch}/s3")
+
+
+def test_spec_command_runs_end_to_end(spark, scratch):
+    _write(f"{scratch}/raw/a.csv", "ssn,dob\ns,2020-01-01\nt,\n")
+    _write(f"{scratch}/spec.yaml", f"""# made-up tenant spec for the test
+dataSource:
+  sourceLocation: "{scratch}/raw"
+  sourceDataType: csv
+  destinationLocation: "{scratch}/out"
+  targetDataType: CSV
+transformSpecs:
+  - udfName: sanitize_date
+    returnType: string
+    features: [dob]
+""")
+    dest = cli.main(["spec", "--config_path", f"{scratch}/spec.yaml", "--stage_root", f"{scratch}/st"])
+    from ledgerline.sources.sinks import read_csv_exact
+    assert sorted(tuple(r) for r in read_csv_exact(spark, dest).collect()) == [
+        ("s", "2020-01-01"), ("t", "0000-00-00")]
+    with pytest.raises(SystemExit):
+        cli.main(["load", "--input_path", f"{scratch}/st/transformed"])
