@@ -50,11 +50,12 @@ def landing_csv_stream(spark: SparkSession, landing: str, schema: StructType,
 
 
 ROW_DIGEST = "_row_digest"
+EVENT_TIME = "_event_time"
 
 
 def start_landing_ingest(spark: SparkSession, landing: str, schema: StructType, cleaned: str,
-                         quarantine: str, checkpoint: str, *,
-                         available_now: bool = True) -> list[StreamingQuery]:
+                         quarantine: str, checkpoint: str, *, available_now: bool = True,
+                         dedup_lateness: str | None = None) -> list[StreamingQuery]:
     """Default-clean new landing files into ``cleaned``; blank-key lines go to ``quarantine``.
 
     Dedup spans all files and batches: the state store (checkpointed) keeps a
@@ -63,12 +64,24 @@ def start_landing_ingest(spark: SparkSession, landing: str, schema: StructType,
     encoding, which names every non-null field and so tells null from empty
     and is unambiguous for string fields; state holds it instead of the line.  Both sinks are
     exactly-once Parquet.
+
+    ``dedup_lateness`` (for example ``"7 days"``) bounds that state instead: a
+    line is then dropped only when an equal line landed (by file modification
+    time) within that span, and digests older than the watermark are released.
+    Use it when copies are known to land close together.
     """
     stream = landing_csv_stream(spark, landing, schema)
     kept = filter_required(stream, REQUIRED_KEYS)
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in kept.columns])), 256))
-    clean = encode_flag(kept.withColumn(ROW_DIGEST, digest)
-                            .dropDuplicates([ROW_DIGEST]).drop(ROW_DIGEST))
+    fields = list(kept.columns)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in fields])), 256))
+    keyed = kept.withColumn(ROW_DIGEST, digest)
+    if dedup_lateness is None:
+        deduped = keyed.dropDuplicates([ROW_DIGEST])
+    else:
+        deduped = (keyed.withColumn(EVENT_TIME, F.col("_metadata.file_modification_time"))
+                        .withWatermark(EVENT_TIME, dedup_lateness)
+                        .dropDuplicatesWithinWatermark([ROW_DIGEST]))
+    clean = encode_flag(deduped.select(*fields))
     root = checkpoint.rstrip("/")
     q1 = _start(clean, f"{root}/cleaned", fmt="parquet", path=cleaned,
                 available_now=available_now)
@@ -77,8 +90,6 @@ def start_landing_ingest(spark: SparkSession, landing: str, schema: StructType,
     return [q1, q2]
 
 
-EVENT_TIME = "_event_time"
-
 
 def utc_instant(c: Column) -> Column:
     """A zone-less UTC wall-clock time as a TIMESTAMP instant, whatever the session zone.

@@ -23,3 +23,33 @@ def test_daily_counts_use_utc_days_in_any_session_zone(spark):
             assert [r[0] for r in secs] == [1710113400, 1710117000, 1710147600]
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def _write(path, text):
+    import os
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+
+
+def test_landing_ingest_dedups_across_files_and_restarts(spark, scratch):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from ledgerline.streaming.jobs import start_landing_ingest
+
+    schema = StructType([StructField(c, StringType()) for c in ("ssn", "acct_num", "gender")])
+    header = "ssn,acct_num,gender\n"
+    for mode in (None, "7 days"):
+        root = f"{scratch}/{'exact' if mode is None else 'bounded'}"
+        _write(f"{root}/landing/a/1.csv", header + "s,1,F\ns,1,F\n,2,M\n")
+        for q in start_landing_ingest(spark, f"{root}/landing", schema, f"{root}/clean",
+                                      f"{root}/quarantine", f"{root}/ck", dedup_lateness=mode):
+            q.awaitTermination()
+        _write(f"{root}/landing/b/2.csv", header + "s,1,F\nt,3,M\n")
+        for q in start_landing_ingest(spark, f"{root}/landing", schema, f"{root}/clean",
+                                      f"{root}/quarantine", f"{root}/ck", dedup_lateness=mode):
+            q.awaitTermination()
+        clean = sorted(tuple(r) for r in spark.read.parquet(f"{root}/clean").collect())
+        assert clean == [("s", "1", 1), ("t", "3", 0)], mode
+        quarantined = [tuple(r) for r in spark.read.parquet(f"{root}/quarantine").collect()]
+        assert quarantined == [(None, "2", "M", "ssn")], mode
