@@ -22,6 +22,7 @@ from pyspark.sql.types import DataType
 
 from ledgerline.functions.columns import sanitize_date
 from ledgerline.plans.spec import SpecError, Step
+from ledgerline.sources.fs import qualify
 
 ColumnFn = Callable[[Column], Column]
 
@@ -50,8 +51,9 @@ _SHIPPED: dict[tuple[str, str], str] = {}
 def ship_package(spark: SparkSession, package: str) -> str:
     """Make a package importable on the driver and on every executor.
 
-    ``package`` is a ``.zip`` holding the package folder, or the package folder
-    itself, which is zipped (with its folder name) before it is shipped.
+    ``package`` is a ``.zip`` holding the package folder (any filesystem Spark
+    can read), or a local package folder (a path or ``file:`` URI), which is
+    zipped with its folder name before it is shipped.
     Python caches modules by name, so a package name is shipped once per
     application; shipping the same name again returns the first archive.
     """
@@ -64,7 +66,7 @@ def ship_package(spark: SparkSession, package: str) -> str:
         spark.sparkContext.addPyFile(package)
         _SHIPPED[shipped_key] = package
         return package
-    folder = os.path.abspath(package.rstrip("/"))
+    folder = qualify(package.rstrip("/"))
     out_dir = tempfile.mkdtemp(prefix="ledgerline-pkg-")
     archive = shutil.make_archive(os.path.join(out_dir, os.path.basename(folder)), "zip",
                                   root_dir=os.path.dirname(folder),
