@@ -145,7 +145,11 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str]
         changed = sorted(r[0] for r in existing.select(BUCKET).distinct().collect())
         in_changed = F.col(BUCKET).isin(*changed) if changed else F.lit(False)
         inserts = updates.where(~in_changed)
-        rewrite, batch_part = current.where(in_changed), updates.where(in_changed)
+        batch_part = updates.where(in_changed)
+        # Full rows are read only from the buckets being rewritten.
+        rewrite = _read(spark, [p for b in changed for p in paths.get(b, [])])
+        rewrite = (rewrite.withColumn(BUCKET, bucket_of(keys, buckets)) if rewrite is not None
+                   else current.limit(0))
         if resolve is None:
             full = (rewrite.join(batch_part.select(*keys), keys, "left_anti")
                            .unionByName(batch_part, allowMissingColumns=True))
