@@ -162,6 +162,34 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str]
     return path
 
 
+def compact(spark: SparkSession, root: str, version: int | None = None) -> str | None:
+    """Fold each bucket's insert files into one new full copy, as a new version.
+
+    Buckets read from more than one folder are rewritten; the others are left.
+    ``version`` defaults to one past the newest committed version and must not
+    collide with a stream's future batch ids (use a separate range).  Nothing
+    is deleted; :func:`obsolete_versions` lists what no reader needs any more.
+    Returns the version folder written, or None when nothing needed folding.
+    """
+    versions = committed_versions(spark, root)
+    if version is None:
+        version = (versions[-1] + 1) if versions else 0
+    if versions and version <= versions[-1]:
+        raise ValueError(f"version {version} is not after the newest committed version")
+    paths = bucket_paths(spark, root)
+    spread = sorted(b for b, ps in paths.items() if len(ps) > 1)
+    if not spread:
+        return None
+    rows = _read(spark, [p for b in spread for p in paths[b]])
+    columns = rows.columns
+    path = _version_path(root, version)
+    # The bucket is the folder a row came from; recover it from the file path.
+    bucket = F.regexp_extract(F.col("_metadata.file_path"), rf"{BUCKET}=([0-9]+)", 1).cast("int")
+    _write_buckets(rows.select(*columns, bucket.alias(BUCKET)), f"{path}/{FULL}")
+    write_text(spark, f"{path}/{COMMITTED}", str(version))
+    return path
+
+
 def keep_highest(keys: Sequence[str], order_col: str) -> Resolver:
     """Resolver keeping, per key, the row with the greatest ``order_col``."""
     def resolve(df: DataFrame) -> DataFrame:

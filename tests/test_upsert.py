@@ -61,3 +61,20 @@ def test_keep_highest_resolver(spark, scratch):
     second = spark.createDataFrame([("t1", 2, 20), ("t2", 5, 50)], "tenant string, version int, id int")
     upsert_batch(second, 1, root, ["tenant"], keep_highest(["tenant"], "version"), buckets=4)
     assert _rows(read_target(spark, root).select("tenant", "version", "id")) == [("t1", 3, 30), ("t2", 5, 50)]
+
+
+def test_compact_folds_inserts_without_changing_rows(spark, scratch):
+    from ledgerline.streaming.upsert import bucket_paths, compact
+    root = f"{scratch}/t"
+    for i in range(3):
+        batch = spark.range(i * 10, i * 10 + 10).selectExpr("id AS k", f"'v{i}' AS v")
+        upsert_batch(batch, i, root, ["k"], buckets=4)
+    before = _rows(read_target(spark, root))
+    assert any(len(ps) > 1 for ps in bucket_paths(spark, root).values())
+    compact(spark, root)
+    assert all(len(ps) == 1 for ps in bucket_paths(spark, root).values())
+    assert _rows(read_target(spark, root)) == before
+    assert obsolete_versions(spark, root) == [0, 1, 2]
+    upsert_batch(spark.createDataFrame([(5, "w")], "k long, v string"), 10, root, ["k"], buckets=4)
+    assert read_target(spark, root).where("k = 5").first()["v"] == "w"
+    assert read_target(spark, root).count() == 30
