@@ -43,6 +43,9 @@ def txn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- cleaning --------------------------------------------------------------
 
 def filter_required_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines whose ssn and acct_num are both non-blank, unchanged: the accepted input of
+    every default run.
+    """
     return cleaning.filter_required(table(spark, tables_dir, "txn_landing"))
 
 
@@ -57,144 +60,192 @@ def quarantine_blank_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct landed line over its twelve CSV fields: removes files' repeated
+    lines.
+    """
     return cleaning.dedup_rows(txn_lines(spark, tables_dir))
 
 
 def encode_gender_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines with gender replaced by 1 for exactly F, else 0, as the default output
+    encodes it.
+    """
     return cleaning.encode_flag(table(spark, tables_dir, "txn_landing"))
 
 
 def sanitize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines with trans_date and dob passed through the date rule, so invalid dates read
+    as 0000-00-00.
+    """
     df = table(spark, tables_dir, "txn_landing")
     return df.withColumns({"trans_date": sanitize_date("trans_date"),
                            "dob": sanitize_date("dob")})
 
 
 def map_present_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date rule applied to the card feed's listed columns that exist (exact names); others
+    are skipped.
+    """
     df = table(spark, tables_dir, "card_txn")
     return mapping.map_present_columns(df, sanitize_date, MAPPED_CARD_FEATURES).frame
 
 
 def clean_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default cleaning of the landed lines: blank keys dropped, duplicates dropped, gender
+    encoded.
+    """
     return cleaning.clean_default(txn_lines(spark, tables_dir))
 
 
 def card_dedup_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The card feed with redelivered entries (exact copies) kept once."""
     return cleaning.dedup_rows(table(spark, tables_dir, "card_txn"))
 
 
 def card_clean_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default cleaning applied to the typed card feed."""
     return cleaning.clean_default(table(spark, tables_dir, "card_txn"))
 
 
 # --- data-quality reports --------------------------------------------------
 
 def reject_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: lines, blank-key lines, duplicate lines and bad dates, for data-
+    quality review.
+    """
     return quality.reject_counts_per_file(table(spark, tables_dir, "txn_landing"))
 
 
 def duplicate_line_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed line that occurs more than once, with its number of copies."""
     return quality.duplicate_line_groups(txn_lines(spark, tables_dir))
 
 
 def encode_order_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows that became equal only because gender is encoded after dedup."""
     return quality.encode_order_collisions(txn_lines(spark, tables_dir))
 
 
 def invalid_date_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of date values by why they pass or fail the date rule, per date column."""
     return quality.invalid_date_reasons(table(spark, tables_dir, "txn_landing"))
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per CSV field: nulls, blanks and distinct values, to spot dirty or drifting columns."""
     return quality.column_null_profile(table(spark, tables_dir, "txn_landing"))
 
 
 def amount_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount strings as exact two-place decimals, with a flag for values that are not plain
+    amounts.
+    """
     return quality.amount_normalize(table(spark, tables_dir, "txn_landing"))
 
 
 def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines dated more than a week before their file landed."""
     return quality.late_lines(table(spark, tables_dir, "txn_landing"))
 
 
 def hot_account_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten accounts holding the most lines and their share, to size skew before joins or
+    dedup.
+    """
     return quality.hot_account_report(table(spark, tables_dir, "txn_landing"))
 
 
 def card_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per card file: versions seen and how often later-added columns are filled."""
     return quality.card_schema_drift(table(spark, tables_dir, "card_txn"))
 
 
 def card_entry_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card entries delivered more than once whose copies differ."""
     return quality.card_entry_conflicts(table(spark, tables_dir, "card_txn"))
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined lines per tenant, landing day and reason, with their share of the day."""
     return quality.quarantine_summary(table(spark, tables_dir, "txn_landing"))
 
 
 # --- snapshot housekeeping -------------------------------------------------
 
 def latest_snapshot_per_root(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each publish root's newest snapshot folder by the time its stamp encodes."""
     return snapshots.latest_snapshot_per_root(table(spark, tables_dir, "snapshot_dirs"))
 
 
 def snapshot_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot folders beyond each root's newest three, i.e. the ones to delete."""
     return snapshots.snapshot_retention(table(spark, tables_dir, "snapshot_dirs"))
 
 
 def snapshot_stamp_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stamp folders written more than once, where a later run may have replaced an earlier one."""
     return snapshots.snapshot_stamp_collisions(table(spark, tables_dir, "snapshot_dirs"))
 
 
 def stamp_sort_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roots whose newest snapshot by name is not the newest by time."""
     return snapshots.stamp_sort_anomalies(table(spark, tables_dir, "snapshot_dirs"))
 
 
 def snapshot_junk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per root, folders that are not snapshots (temporary, marker) and their bytes."""
     return snapshots.snapshot_junk_report(table(spark, tables_dir, "snapshot_dirs"))
 
 
 # --- approximate statistics ------------------------------------------------
 
 def approx_distinct_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct accounts per tenant and landing month (HyperLogLog++)."""
     return approx.approx_distinct_accounts(table(spark, tables_dir, "txn_landing"))
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of plain amounts per category."""
     return approx.approx_amount_quantiles(table(spark, tables_dir, "txn_landing"))
 
 
 def approx_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants holding at least one percent of all lines, with their counts."""
     return approx.approx_top_merchants(table(spark, tables_dir, "txn_landing"))
 
 
 # --- uploaded specs --------------------------------------------------------
 
 def parse_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every uploaded spec parsed into typed fields, flagging invalid YAML."""
     return spec_table.parse_specs(table(spark, tables_dir, "job_specs"))
 
 
 def return_type_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each spec step's declared return type and the Spark type it resolves to."""
     return spec_table.return_type_resolution(table(spark, tables_dir, "job_specs"))
 
 
 def resolve_udf_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each spec step bound to a shipped package function, or why it cannot be."""
     return spec_table.resolve_udf_bindings(table(spark, tables_dir, "job_specs"),
                                            table(spark, tables_dir, "udf_modules"))
 
 
 def validate_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each uploaded spec can run, with the first failing check."""
     return spec_table.validate_specs(table(spark, tables_dir, "job_specs"),
                                      table(spark, tables_dir, "udf_modules"))
 
 
 def latest_valid_spec_per_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tenant's newest spec version that passes validation."""
     return spec_table.latest_valid_spec_per_tenant(table(spark, tables_dir, "job_specs"),
                                                    table(spark, tables_dir, "udf_modules"))
 
 
 def spec_feature_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each step feature of each spec and whether its source has that column."""
     return spec_table.spec_feature_resolution(table(spark, tables_dir, "job_specs"))
 
 
@@ -256,6 +307,7 @@ def tenant_staged_date_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_by_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each upload's source landed as a Parquet stage under its tenant, or why it was rejected."""
     return batch.ingest_by_spec(table(spark, tables_dir, "job_specs"),
                                 txn_lines_with_file(spark, tables_dir),
                                 table(spark, tables_dir, "card_txn"),
@@ -268,6 +320,7 @@ def txn_lines_with_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_spec_runs_builtin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tenant's newest valid CSV spec of built-in steps run in one batch and published."""
     root = work_dir(spark, "batch-specs")
     return batch.batch_spec_runs_builtin(
         spark, table(spark, tables_dir, "job_specs"), table(spark, tables_dir, "udf_modules"),
@@ -275,10 +328,12 @@ def batch_spec_runs_builtin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holder_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts linked into holders through shared tax ids, with the tax ids per holder."""
     return graph.holder_components(table(spark, tables_dir, "txn_landing"))
 
 
 def spec_preflight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tenant's newest valid spec with the rows, steps and features it would touch."""
     return batch.spec_preflight(table(spark, tables_dir, "job_specs"),
                                 table(spark, tables_dir, "udf_modules"),
                                 txn_lines_with_file(spark, tables_dir),
