@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import stamp_time, strict_stamp_name
 
 
-def stamp_folders(listing: DataFrame) -> DataFrame:
-    """Distinct (root, dir_name, stamp_time) of the real stamp folders in a listing."""
-    return (listing.select("root", "dir_name", stamp_time("dir_name").alias("stamp_time"))
-                   .where(F.col("stamp_time").isNotNull())
-                   .dropDuplicates(["root", "dir_name"]))
+def stamp_folders(listing: DataFrame, distinct: bool = True) -> DataFrame:
+    """(root, dir_name, stamp_time) of the real stamp folders in a listing.
+
+    ``distinct=False`` keeps repeated entries, for callers that only take maxima
+    (repeats cannot change a max), which saves a shuffle.
+    """
+    folders = (listing.select("root", "dir_name", stamp_time("dir_name").alias("stamp_time"))
+                      .where(F.col("stamp_time").isNotNull()))
+    return folders.dropDuplicates(["root", "dir_name"]) if distinct else folders
 
 
 def latest_snapshot_per_root(listing: DataFrame) -> DataFrame:
     """Each root's stamp folder with the greatest stamp time."""
-    return (stamp_folders(listing).groupBy("root").agg(
+    return (stamp_folders(listing, distinct=False).groupBy("root").agg(
         F.max_by("dir_name", "stamp_time").alias("dir_name"),
         F.max("stamp_time").alias("stamp_time")))
 
@@ -37,16 +41,17 @@ def snapshot_retention(listing: DataFrame, keep: int = 3) -> DataFrame:
     """
     if keep < 0:
         raise ValueError("keep must be >= 0")
-    folders = stamp_folders(listing)
+    folders = stamp_folders(listing, distinct=False)
     if keep == 0:
-        return folders.select("root", "dir_name", "stamp_time")
+        return stamp_folders(listing)
     threshold = folders.groupBy("root").agg(F.max("stamp_time").alias("_cut"))
     for _ in range(keep - 1):
         below = folders.join(threshold, "root").where(F.col("stamp_time") < F.col("_cut"))
         threshold = below.groupBy("root").agg(F.max("stamp_time").alias("_cut"))
     return (folders.join(threshold, "root")
                    .where(F.col("stamp_time") < F.col("_cut"))
-                   .select("root", "dir_name", "stamp_time"))
+                   .select("root", "dir_name", "stamp_time")
+                   .dropDuplicates(["root", "dir_name"]))
 
 
 def snapshot_stamp_collisions(listing: DataFrame) -> DataFrame:
@@ -61,7 +66,7 @@ def snapshot_stamp_collisions(listing: DataFrame) -> DataFrame:
 
 def stamp_sort_anomalies(listing: DataFrame) -> DataFrame:
     """Roots whose name-order latest stamp folder is not the time-order latest."""
-    return (stamp_folders(listing).groupBy("root")
+    return (stamp_folders(listing, distinct=False).groupBy("root")
             .agg(F.max("dir_name").alias("by_name"),
                  F.max_by("dir_name", "stamp_time").alias("by_time"))
             .where(F.col("by_name") != F.col("by_time")))
