@@ -74,3 +74,21 @@ def test_registered_builtin_is_usable(spark):
         assert transform_by_spec(spark, df, spec).frame.first()[0] == "AB"
     finally:
         BUILTIN_FUNCTIONS.pop("upper_text")
+
+
+cells = st.sampled_from([None, "", " ", "a", "a ", "A", "\t", "F"])
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(cells, cells, cells), max_size=25))
+def test_dedup_and_filter_match_python(spark, rows):
+    df = spark.createDataFrame(rows, "ssn string, acct_num string, gender string")
+    got = sorted(cleaning.dedup_rows(df).collect(), key=repr)
+    assert [tuple(r) for r in got] == sorted(set(rows), key=repr)
+
+    def blank(v):
+        return v is None or v.strip(" ") == ""
+
+    kept = [r for r in rows if not blank(r[0]) and not blank(r[1])]
+    got = sorted((tuple(r) for r in cleaning.filter_required(df).collect()), key=repr)
+    assert got == sorted(kept, key=repr)
