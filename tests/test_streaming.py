@@ -53,3 +53,33 @@ def test_landing_ingest_dedups_across_files_and_restarts(spark, scratch):
         assert clean == [("s", "1", 1), ("t", "3", 0)], mode
         quarantined = [tuple(r) for r in spark.read.parquet(f"{root}/quarantine").collect()]
         assert quarantined == [(None, "2", "M", "ssn")], mode
+
+
+def test_spec_uploads_keep_newest_valid_and_record_rejects(spark, scratch):
+    import datetime as dt
+
+    from ledgerline.streaming.jobs import start_spec_uploads
+    from ledgerline.streaming.upsert import read_target
+
+    # Made-up tenant specs for the test.
+    good = ("dataSource:\n  sourceLocation: s3a://raw-t/landing/txn/\n  sourceDataType: csv\n"
+            "  destinationLocation: s3a://out-t/published/txn/\n  targetDataType: parquet\n"
+            "transformSpecs:\n  - {udfName: sanitize_date, returnType: string, features: [dob]}\n")
+    bad = good.replace("sourceDataType: csv", "sourceDataType: json")
+    schema = "spec_id long, tenant string, version int, uploaded_at timestamp_ntz, yaml_text string"
+    modules = spark.createDataFrame([], "file_path string, package string, module string, "
+                                        "callables array<string>, other_names array<string>, n_bytes long")
+    uploads = [[(1, "t", 1, dt.datetime(2024, 1, 1), good), (2, "t", 2, dt.datetime(2024, 1, 2), bad)],
+               [(3, "t", 3, dt.datetime(2024, 1, 3), good), (4, "u", 1, dt.datetime(2024, 1, 4), bad)],
+               [(5, "t", 2, dt.datetime(2024, 1, 5), good)]]
+    for i, rows in enumerate(uploads):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in/arrival={i}")
+        stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                  .parquet(f"{scratch}/in"))
+        start_spec_uploads(stream, modules, f"{scratch}/target", f"{scratch}/rejects",
+                           f"{scratch}/ck").awaitTermination()
+    target = [tuple(r) for r in read_target(spark, f"{scratch}/target")
+              .select("tenant", "spec_id", "version").collect()]
+    assert target == [("t", 3, 3)]
+    rejects = {(r["spec_id"], r["first_error"]) for r in spark.read.parquet(f"{scratch}/rejects").collect()}
+    assert rejects == {(2, "source_format"), (4, "source_format")}
