@@ -83,3 +83,23 @@ def test_spec_uploads_keep_newest_valid_and_record_rejects(spark, scratch):
     assert target == [("t", 3, 3)]
     rejects = {(r["spec_id"], r["first_error"]) for r in spark.read.parquet(f"{scratch}/rejects").collect()}
     assert rejects == {(2, "source_format"), (4, "source_format")}
+
+
+def test_dedup_by_id_drops_copies_within_the_bound_only(spark, scratch):
+    import datetime as dt
+
+    from ledgerline.streaming.jobs import start_dedup_by_id
+
+    schema = "trans_id string, v string, landed_at timestamp_ntz"
+    t0 = dt.datetime(2024, 3, 1, 12, 0)
+    arrivals = [[("X", "a", t0), ("X", "b", t0), ("Y", "a", t0)],
+                [("Y", "c", t0 + dt.timedelta(hours=6)), ("Z", "a", t0 + dt.timedelta(days=3))],
+                [("X", "late", t0 + dt.timedelta(days=5))]]
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in/arrival={i}")
+        stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                  .parquet(f"{scratch}/in"))
+        start_dedup_by_id(stream, "trans_id", "landed_at", "1 day", f"{scratch}/out",
+                          f"{scratch}/ck").awaitTermination()
+    ids = sorted(r["trans_id"] for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert ids == ["X", "X", "Y", "Z"]
