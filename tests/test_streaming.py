@@ -103,3 +103,26 @@ def test_dedup_by_id_drops_copies_within_the_bound_only(spark, scratch):
                           f"{scratch}/ck").awaitTermination()
     ids = sorted(r["trans_id"] for r in spark.read.parquet(f"{scratch}/out").collect())
     assert ids == ["X", "X", "Y", "Z"]
+
+
+def test_daily_counts_close_days_and_keep_totals(spark, scratch):
+    import datetime as dt
+
+    from ledgerline.streaming.jobs import start_daily_counts
+    from ledgerline.streaming.upsert import read_target
+
+    schema = "src_file string, landed_at timestamp_ntz, ssn string, acct_num string"
+    f = "s3a://raw-a/landing/txn/x.csv"
+    arrivals = [[(f, dt.datetime(2024, 3, 1, 10), "s", "1"), (f, dt.datetime(2024, 3, 1, 11), None, "1")],
+                [(f, dt.datetime(2024, 3, 2, 9), "s", "2")],
+                [(f, dt.datetime(2024, 3, 5, 9), "s", "3")]]
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in/arrival={i}")
+        stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                  .parquet(f"{scratch}/in"))
+        for q in start_daily_counts(stream, f"{scratch}/closed", f"{scratch}/totals", f"{scratch}/ck"):
+            q.awaitTermination()
+    totals = {(str(r["day"]), r["lines"], r["accepted"]) for r in read_target(spark, f"{scratch}/totals").collect()}
+    assert totals == {("2024-03-01", 2, 1), ("2024-03-02", 1, 1), ("2024-03-05", 1, 1)}
+    closed = {(str(r["day"]), r["lines"], r["accepted"]) for r in spark.read.parquet(f"{scratch}/closed").collect()}
+    assert closed == {("2024-03-01", 2, 1), ("2024-03-02", 1, 1)}
