@@ -1,35 +1,22 @@
 """Link account numbers into holders through shared tax ids.
 
-Accounts and tax ids form a bipartite graph (an edge for each pair seen on one
-line).  Connected components are found by min-label propagation over the
-distinct edges: each round gives every tax id the least label of its accounts
-and every account the least label of its tax ids, then lets every account
-jump to its label's label (pointer jumping, which shortens long chains from
-about their length to its logarithm in rounds).  A label is always an account
-of the same component and labels only decrease, so the loop ends when a round
-changes nothing, with every account labelled by its component's least
-account; each round is checkpointed to cut the lineage.  Edges are deduplicated first, so a hot account with millions of
-lines contributes one edge per tax id.
+Accounts and tax ids form a bipartite graph with an edge for each pair seen on one line.  Edges are
+deduplicated first, so a hot account with millions of lines contributes one edge per tax id.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import col_ref, trimmed_spaces
-from ledgerline.session import checkpoint_root
-
-log = logging.getLogger(__name__)
+from ledgerline.operators.components import connected_components
 
 ACCOUNT_DIGITS = r"\A[0-9]{1,12}\z"
 SSN_PATTERN = r"\A[0-9]{3}-[0-9]{2}-[0-9]{4}\z"
 
-# Rounds after which propagation is taken to be stuck (labels strictly decrease,
-# so this only trips on a bug); the job fails rather than return partial labels.
-ROUND_LIMIT = 10_000
+# Put before tax ids, so that every component's least node is an account.
+TAX_ID_MARK = "~"
 
 
 def canonical_account(c: Column | str) -> Column:
@@ -52,46 +39,12 @@ def holder_edges(lines: DataFrame, acct_col: str = "acct_num", ssn_col: str = "s
                  .distinct())
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def account_components(edges: DataFrame) -> DataFrame:
-    """(acct_key, label): label is the least account key of the account's component."""
-    edges = _checkpointed(edges)
-    labels = _checkpointed(edges.select("acct_key").distinct()
-                                .withColumn("label", F.col("acct_key")))
-    for round_no in range(1, ROUND_LIMIT + 1):
-        ssn_labels = (edges.join(labels, "acct_key")
-                           .groupBy("ssn_key").agg(F.min("label").alias("ssn_label")))
-        offered = (edges.join(ssn_labels, "ssn_key")
-                        .groupBy("acct_key").agg(F.min("ssn_label").alias("offered")))
-        propagated = (labels.join(offered, "acct_key", "left")
-                            .select("acct_key", "label",
-                                    F.least("label", F.coalesce("offered", "label")).alias("_new")))
-        jumps = propagated.select(F.col("acct_key").alias("_via"), F.col("_new").alias("_jump"))
-        updated = _checkpointed(
-            propagated.join(jumps, propagated["_new"] == jumps["_via"], "left")
-                      .select("acct_key",
-                              F.least("_new", F.coalesce("_jump", "_new")).alias("label"),
-                              (F.least("_new", F.coalesce("_jump", "_new")) < F.col("label"))
-                              .alias("_changed")))
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
-        log.info("holder propagation round %d: %d labels changed", round_no, changed)
-        if changed == 0:
-            return labels
-    raise RuntimeError("holder propagation did not converge")
-
-
 def holder_components(lines: DataFrame) -> DataFrame:
-    """One row per linked account: acct_key, holder_key and n_ssn of its component."""
-    edges = holder_edges(lines)
-    labels = account_components(edges)
-    ssn_per_holder = (edges.join(labels, "acct_key")
-                           .select(F.col("label").alias("holder_key"), "ssn_key").distinct()
-                           .groupBy("holder_key").agg(F.count(F.lit(1)).alias("n_ssn")))
-    return (labels.withColumnRenamed("label", "holder_key")
-                  .join(ssn_per_holder, "holder_key")
-                  .select("acct_key", "holder_key", F.col("n_ssn").cast("bigint")))
+    """One row per linked account: acct_key, holder_key (its component's least account) and n_ssn."""
+    edges = holder_edges(lines).select("acct_key", F.concat(F.lit(TAX_ID_MARK), "ssn_key").alias("ssn_key"))
+    nodes = connected_components(edges, "acct_key", "ssn_key")
+    is_tax_id = F.col("node").startswith(TAX_ID_MARK)
+    ssn_per_holder = (nodes.where(is_tax_id).groupBy("component")
+                           .agg(F.count(F.lit(1)).alias("n_ssn")))
+    return (nodes.where(~is_tax_id).join(ssn_per_holder, "component")
+                 .select(F.col("node").alias("acct_key"), F.col("component").alias("holder_key"), "n_ssn"))

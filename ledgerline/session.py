@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job here assumes; applied only when building a new session.
 DEFAULT_CONF = {
@@ -32,8 +32,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set -- a local session, as in tests -- a fresh local
-    folder is created and registered, so ``DataFrame.checkpoint()`` works.
+    Only a local session may leave both unset, as in tests: a fresh local folder
+    is then created and registered, so ``DataFrame.checkpoint()`` works.  On a
+    cluster that folder would not be shared, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="ledgerline-ckpt-")
     sc.setCheckpointDir(configured)
     return str(sc.getCheckpointDir() or configured)
@@ -53,6 +56,13 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared root and read it back: cuts the lineage."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -1,5 +1,10 @@
-"""Holder linking on a small graph against a direct union-find."""
+"""Holder linking and connected components against a direct union-find."""
 
+import random
+
+import pytest
+
+from ledgerline.operators import components
 from ledgerline.operators.graph import holder_components
 
 
@@ -57,3 +62,26 @@ def test_long_chain_converges_to_least_account(spark):
     got = {r["acct_key"]: (r["holder_key"], r["n_ssn"]) for r in holder_components(df).collect()}
     assert len(got) == n
     assert set(got.values()) == {("000000000001", n - 1)}
+
+
+@pytest.mark.parametrize("order", ["descending", "shuffled"])
+def test_long_chain_takes_few_rounds(spark, monkeypatch, order):
+    n = 4000
+    nodes = list(range(n, 0, -1))
+    if order == "shuffled":
+        random.Random(3).shuffle(nodes)
+    rounds = []
+    once = components._star_round
+    monkeypatch.setattr(components, "_star_round", lambda pairs: rounds.append(1) or once(pairs))
+    edges = spark.createDataFrame(list(zip(nodes, nodes[1:])), "a int, b int")
+    got = {r["node"]: r["component"] for r in components.connected_components(edges).collect()}
+    assert got == dict.fromkeys(range(1, n + 1), 1)
+    assert len(rounds) <= 16
+
+
+def test_components_of_odd_edges(spark):
+    rows = [("b", "a"), ("a", "b"), ("c", "c"), (None, "a"), ("e", "d"), ("f", "e")]
+    edges = spark.createDataFrame(rows, "a string, b string")
+    got = {r["node"]: r["component"] for r in components.connected_components(edges).collect()}
+    assert got == {"a": "a", "b": "a", "d": "d", "e": "d", "f": "d"}
+    assert components.connected_components(edges.where("false")).count() == 0
