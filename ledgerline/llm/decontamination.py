@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import small
+from ledgerline.llm.frames import restricted_to, small
 from ledgerline.session import stored
 
 # What separates words: ASCII other than digits and letters.
@@ -47,6 +47,23 @@ def item_windows(items: DataFrame, id_col: str, text_col: str, width: int) -> Da
                  .select("item", "length", "w.window").distinct())
 
 
+def _suspects(texts: DataFrame, items: DataFrame, shortest: int) -> DataFrame:
+    """Ids of documents with an aligned block of words that occurs in an item, stored.
+
+    ``shortest`` is the least window length.  Both sides are lower-cased in full, which can only
+    add suspects.
+    """
+    block = (shortest + 1) // 2
+    words = lambda text: F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
+    blocks = lambda w, step: F.transform(F.sequence(F.lit(1), F.greatest(F.size(w), F.lit(1)), F.lit(step)),
+                                         lambda i: F.array_join(F.slice(w, i, block), " "))
+    known = stored(items.select(words(F.col("text")).alias("w")).select(F.explode(blocks(F.col("w"), 1)).alias("block"))
+                        .distinct(), "blocks")
+    seen = texts.select("id", words(F.col("text")).alias("w")).select("id", F.explode(blocks(F.col("w"), block)).alias("block"))
+    return stored(seen.join(small(known, known.count(), BROADCAST_WINDOWS), "block", "left_semi")
+                      .select("id").distinct(), "suspects")
+
+
 def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                    item_id: str = "item_id", item_text: str = "text", width: int = 10) -> DataFrame:
     """Documents with a window of a test item: their id, ``items`` (sorted) and ``spans``.
@@ -60,7 +77,10 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
     by_window = windows.groupBy("window").agg(F.first("length").alias("length"), F.collect_set("item").alias("items"))
     known = stored(by_window, "window-items")
     longest = max(sizes, default=1)
-    words = docs.select(F.col(id_col).alias("id"), normalised_words(F.col(text_col)).alias("words"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    if sizes:
+        texts = restricted_to(texts, _suspects(texts, items.select(F.col(item_text).alias("text")), sizes[0]), "id")
+    words = texts.select("id", normalised_words(F.col("text")).alias("words"))
     # Runs overlap by one word less than a window, so every window lies whole in the run it starts in.
     runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(RUN_WORDS)),
                        lambda at: F.struct(at.alias("at"), F.slice("words", at + 1, RUN_WORDS + longest - 1).alias("run")))

@@ -54,24 +54,24 @@ def repeated_window_words(words: Column) -> Column:
     """
     def of(w: Column) -> Column:
         size = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(F.size(w))))
-        return bound(size, lambda m: positions(w, m))
+        return bound(size - 1, lambda low: covered(w, low))
 
-    def positions(w: Column, m: Column) -> Column:
-        low = m - 1
+    def covered(w: Column, low: Column) -> Column:
         keys = F.transform(F.slice(w, 1, F.size(w) - 2), lambda x, i: F.xxhash64(
-            x, F.get(w, i + 1), F.get(w, i + 2)).bitwiseAND(-m).bitwiseOR(i.cast("bigint")))
-
-        def same(x: Column, y: Column) -> Column:
-            at = lambda k: F.slice(w, k.bitwiseAND(low).cast("int") + 1, 3)
-            return x.bitwiseXOR(y).between(F.lit(0), low) & (at(x) == at(y))
-
-        repeated = bound(F.sort_array(keys), lambda s: F.filter(
-            s, lambda x, j: F.coalesce(same(x, F.get(s, j + 1)), F.lit(False))
-            | F.coalesce(same(x, F.get(s, j - 1)), F.lit(False))))
-        places = F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(low)))
-        covered = bound(places, lambda p: F.transform(
+            x, F.get(w, i + 1), F.get(w, i + 2)).bitwiseAND(F.lit(2**63 - 1) - low).bitwiseOR(i.cast("bigint")))
+        place = lambda key: key.bitwiseAND(low).cast("int")
+        window = lambda at: F.slice(w, at + 1, 3)
+
+        def repeated(s: Column) -> Column:
+            alike = F.array_remove(F.transform(
+                s, lambda x, j: F.when(x.bitwiseXOR(F.get(s, j + 1)) <= low, j).otherwise(-1)), -1)
+            pairs = F.transform(alike, lambda j: F.array(place(F.get(s, j)), place(F.get(s, j + 1))))
+            return F.flatten(F.filter(pairs, lambda p: window(F.get(p, F.lit(0))) == window(F.get(p, F.lit(1)))))
+
+        places = F.sort_array(F.array_distinct(bound(F.sort_array(keys), repeated)))
+        steps = bound(places, lambda p: F.transform(
             p, lambda x, j: F.least(F.lit(3), F.coalesce(F.get(p, j + 1) - x, F.lit(3)))))
-        return F.aggregate(covered, F.lit(0).cast("bigint"), lambda total, x: total + x)
+        return F.aggregate(steps, F.lit(0), lambda total, x: total + x)
 
     return F.when(F.size(words) > 3, bound(words, of)).otherwise(F.lit(0)).cast("bigint")
 
@@ -88,8 +88,7 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.array_remove(F.split(text, SPACES), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(has_word)).alias("lines"),
         F.regexp_count(text, F.lit(SYMBOLS)).alias("n_symbols"),
-        F.regexp_count(text, F.lit("[A-Z]")).alias("capitals"),
-        F.regexp_count(text, F.lit("[a-z]")).alias("small")).alias("measures"))
+        F.length(F.regexp_replace(text, "[^A-Z]+", "")).alias("capitals")).alias("measures"))
     m = F.col("measures")
     counted = parts.withColumn("measures", F.struct(
         F.size(m["words"]).cast("bigint").alias("n_words"),
@@ -99,12 +98,12 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         (F.size(m["lines"]) - F.size(F.array_distinct(m["lines"]))).cast("bigint").alias("n_dup_lines"),
         repeated_window_words(m["words"]).alias("n_repeat_words"),
         F.size(F.array_intersect(m["words"], F.array(*map(F.lit, STOP_WORDS)))).alias("distinct_stop_words"),
-        m["capitals"].alias("capitals"), m["small"].alias("small")))
+        m["capitals"].alias("capitals")))
     words = F.greatest(m["n_words"], F.lit(1))
     return counted.withColumn("measures", m.withField("mean_word_chars", m["word_chars"] / words)
                               .withField("symbols_per_word", m["n_symbols"] / words)
                               .withField("dup_line_ratio", m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1)))
-                              .withField("capital_ratio", m["capitals"] / F.greatest(m["capitals"] + m["small"], F.lit(1))))
+                              .withField("capital_ratio", m["capitals"] / F.greatest(m["word_chars"], F.lit(1))))
 
 
 def failed_rules(measures: Column, rules: tuple[Rule, ...] = RULES) -> Column:
