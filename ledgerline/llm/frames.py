@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Ids that a semi-join may broadcast; a table with more is shuffled instead.
@@ -58,3 +58,22 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
     if held:
         done = pa.concat_tables(held)
         yield done, np.append(starts_of(done), done.num_rows)
+
+
+def text_runs(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, list[str | None]]]:
+    """Texts in runs of about ``most`` characters, each with the index of its first text."""
+    first, held, size = 0, [], 0
+    for i, text in enumerate(column):
+        text = text.as_py()
+        if held and size + len(text or "") > most:
+            yield first, held
+            first, held, size = i, [], 0
+        held.append(text)
+        size += len(text or "")
+    if held:
+        yield first, held
+
+
+def held_out(id_col: Column, folds: int, fold: int) -> Column:
+    """True for the rows of one fold, dealt by the CRC-32 of the id as text."""
+    return F.crc32(id_col.cast("string").cast("binary")) % folds == fold

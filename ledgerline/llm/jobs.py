@@ -5,8 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, near_duplicates, quality_rules
-from ledgerline.llm.frames import table
+from ledgerline.llm import decontamination, language_id, near_duplicates, quality_rules, toxicity, url_filter, warc
+from ledgerline.llm.frames import held_out, table
+from ledgerline.llm.url_filter import Rule
+from ledgerline.session import work_dir
+
+# Which sections of known sites are wanted.
+URL_RULES = (Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+             Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read the archives back and list what they hold."""
+    archives = warc.write_archives(table(spark, tables_dir, "pages"), work_dir(spark, "warc"))
+    page = lambda c: F.expr(f"cast(substring({c}, {len(warc.RECORD_ID) + 1}) as bigint)")
+    return warc.read_archives(spark, archives).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "intact")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every page, its URL's host and path, the rule that fits and whether it is wanted."""
+    return url_filter.judge_urls(table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from labelled ones outside the held-out fifth."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    is_out = held_out(F.col("doc_id"), 5, 0)
+    labels = table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score_toxicity(docs, docs.where(~is_out).join(labels, "doc_id").select("text", "label"))
+    return scored.select("doc_id", is_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,3 +69,11 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                            F.coalesce("n_items", F.lit(0)).alias("n_items"),
                            F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"),
                            F.col("n_hit").isNotNull().alias("contaminated")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from documents outside the held-out third."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    is_out = held_out(F.col("doc_id"), 3, 1)
+    judged = language_id.predict_language(docs.select("doc_id", "text"), language_id.fit_prototypes(docs.where(~is_out)))
+    return judged.select("doc_id", is_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
