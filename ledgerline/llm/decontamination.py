@@ -112,3 +112,21 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
 def count_words(text: Column) -> Column:
     """How many normalised words a text has; 0 for null."""
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")).cast("bigint")
+
+
+def remove_passages(docs: DataFrame, hits: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the hit words of :func:`benchmark_hits`, and what follows each up to the next, cut out.
+
+    Documents of which no word is left go; others keep every other column.
+    """
+    spans = stored(hits.select(F.col(id_col).alias("_id"), F.col("spans").alias("_spans")), "spans")
+    word, gap = SEPARATORS.replace("[", "[^", 1), SEPARATORS.replace("]+", "]*")
+    words = F.regexp_extract_all(F.col(text_col), F.lit(f"{word}{gap}"), F.lit(0))
+    hit = F.flatten(F.transform("_spans", lambda s: F.sequence(s["first"], s["last"])))
+    left = F.array_except(F.sequence(F.lit(1), F.size(words)), hit)
+    start = F.regexp_extract(F.col(text_col), f"^{gap}", 0)
+    rest = F.concat(start, F.array_join(F.transform(left, lambda i: F.get(words, i - 1)), ""))
+    joined = docs.join(small(spans, spans.count()), docs[id_col] == spans["_id"], "left")
+    return (joined.where(F.col("_spans").isNull() | (F.size(left) > 0))
+                  .select(*[F.when(F.col("_spans").isNull(), docs[c]).otherwise(rest).alias(c) if c == text_col else docs[c]
+                            for c in docs.columns]))

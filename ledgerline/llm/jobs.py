@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language_id, near_duplicates, quality_rules, toxicity, url_filter, warc
+from ledgerline.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    pseudonyms,
+    quality_rules,
+    toxicity,
+    url_filter,
+    warc,
+)
 from ledgerline.llm.frames import held_out, table
 from ledgerline.llm.url_filter import Rule
 from ledgerline.session import work_dir
@@ -15,6 +28,25 @@ URL_RULES = (Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("b
              Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
 
 
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in training order, small sources repeated up to four times."""
+    return mixing.mix_sources(table(spark, tables_dir, "documents"), most_passes=4.0)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that resemble an earlier line of the corpus."""
+    return line_dedup.remove_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with personal numbers, dates and addresses replaced by pseudonyms.
+
+    Without a ``key`` a new random one is used and forgotten, so the values can't be restored.
+    """
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, key or secrets.token_bytes(32))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to WARC archives, read the archives back and list what they hold."""
     archives = warc.write_archives(table(spark, tables_dir, "pages"), work_dir(spark, "warc"))
