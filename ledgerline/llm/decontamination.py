@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import restricted_to, small
+from ledgerline.llm.frames import bound, restricted_to, small
 from ledgerline.session import stored
 
 # What separates words: ASCII other than digits and letters.
@@ -123,10 +123,11 @@ def remove_passages(docs: DataFrame, hits: DataFrame, id_col: str = "doc_id", te
     word, gap = SEPARATORS.replace("[", "[^", 1), SEPARATORS.replace("]+", "]*")
     words = F.regexp_extract_all(F.col(text_col), F.lit(f"{word}{gap}"), F.lit(0))
     hit = F.flatten(F.transform("_spans", lambda s: F.sequence(s["first"], s["last"])))
-    left = F.array_except(F.sequence(F.lit(1), F.size(words)), hit)
+    left = lambda found: F.array_except(F.sequence(F.lit(1), F.size(found)), hit)
     start = F.regexp_extract(F.col(text_col), f"^{gap}", 0)
-    rest = F.concat(start, F.array_join(F.transform(left, lambda i: F.get(words, i - 1)), ""))
+    rest = bound(words, lambda w: F.when(F.size(left(w)) > 0, F.concat(
+        start, F.array_join(F.transform(left(w), lambda i: F.get(w, i - 1)), ""))))
     joined = docs.join(small(spans, spans.count()), docs[id_col] == spans["_id"], "left")
-    return (joined.where(F.col("_spans").isNull() | (F.size(left) > 0))
-                  .select(*[F.when(F.col("_spans").isNull(), docs[c]).otherwise(rest).alias(c) if c == text_col else docs[c]
-                            for c in docs.columns]))
+    cut = joined.select(*[F.when(F.col("_spans").isNull(), docs[c]).otherwise(rest).alias(c) if c == text_col else docs[c]
+                          for c in docs.columns], F.col("_spans").isNotNull().alias("_cut"))
+    return cut.where(~F.col("_cut") | F.col(text_col).isNotNull()).drop("_cut")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from ledgerline.llm import text as words
-from ledgerline.llm.frames import restricted_to, small
+from ledgerline.llm.frames import bound, restricted_to, small
 from ledgerline.session import ship_library, stored
 
 # Cells of the table of word counts.
@@ -286,8 +286,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     removed = stored(later_matches(docs, id_col, text_col, **options).groupBy("id").agg(F.collect_list("line").alias("_removed"))
                      .withColumnRenamed("id", "_id"), "removed")
     lines = F.split(F.col(text_col), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
-    text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    kept = lambda found: F.array_except(F.sequence(F.lit(0), F.size(found) - 1), F.col("_removed"))
+    text = bound(lines, lambda found: F.array_join(F.transform(kept(found), lambda i: F.get(found, i)), "\n"))
     return (docs.join(small(removed, removed.count(), BROADCAST_LINES), docs[id_col] == removed["_id"], "left")
                 .select(*[F.when(F.col("_removed").isNull(), docs[text_col]).otherwise(text).alias(c) if c == text_col
                           else docs[c] for c in docs.columns if c != "n_removed"],

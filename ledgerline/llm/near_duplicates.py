@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from ledgerline.llm import text as words
 from ledgerline.llm.frames import restricted_to, small, whole_groups
@@ -170,6 +170,18 @@ def _plausible(percent: int):
     return run
 
 
+def _possible(percent: int):
+    """Task: pairs (a, b) whose sketches do not rule the link out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, size_a, size_b, of_a, of_b = batch.columns
+            most = most_differences(size_a.to_numpy() + size_b.to_numpy(), percent)
+            keep = [int(np.bitwise_count(np.bitwise_xor(*_folded([x.as_py(), y.as_py()]))).sum()) <= n
+                    for x, y, n in zip(of_a, of_b, most)]
+            yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full sets have a Jaccard similarity of ``percent`` or more."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
@@ -215,8 +227,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = stored(restricted_to(texts, stored(members.select("id").distinct(), "ids"), "id")
                   .mapInArrow(_sets(width), schema(shingles=longs)), "shingles")
     pivots = members.groupBy("signature").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    links = stored(_verified(members.join(pivots, "signature").where("id <> a")
-                             .select("a", F.col("id").alias("b")).distinct(), sets, percent), "links")
+    sketches = stored(sets.mapInArrow(_sketches, schema(size=LongType(), sketch=BinaryType())), "sketches")
+    stars = members.join(pivots, "signature").where("id <> a").select("a", F.col("id").alias("b")).distinct()
+    of = lambda end: sketches.select(*[F.col(c).alias(f"{c}_{end}") for c in sketches.columns])
+    pair = StructType([StructField("a", id_field.dataType), StructField("b", id_field.dataType)])
+    sketched = (stars.join(of("a"), F.col("a") == F.col("id_a")).join(of("b"), F.col("b") == F.col("id_b"))
+                     .select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b"))
+    possible = stored(sketched.mapInArrow(_possible(percent), pair), "possible")
+    links = stored(_verified(possible, sets, percent), "links")
 
     # What the least members left apart: groups of several components with pairs not yet compared.
     labels = connected_components(links)
@@ -230,12 +248,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Block pair (i, j) is numbered i * blocks + j with i <= j; a row of block k joins all of its pairs.
     pairs_of = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                            lambda j: (F.least(j, own) * F.col("blocks") + F.greatest(j, own)).cast("bigint"))
-    sketches = sets.mapInArrow(_sketches, "id {}, size long, sketch binary".format(id_field.dataType.simpleString()))
     groups = (placed.join(split, "signature").join(sketches, "id")
                     .select("signature", F.explode(pairs_of).alias("block"), "id", "component", "size", "sketch")
                     .repartition("signature", "block").sortWithinPartitions("signature", "block"))
-    rest = stored(groups.mapInArrow(_plausible(percent), StructType(
-        [StructField("a", id_field.dataType), StructField("b", id_field.dataType)])).distinct(), "rest")
+    rest = stored(groups.mapInArrow(_plausible(percent), pair).distinct(), "rest")
     more = stored(_verified(rest, sets, percent), "links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))

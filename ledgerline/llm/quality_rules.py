@@ -6,13 +6,14 @@ functions and without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.frames import bound
+
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
@@ -41,11 +42,6 @@ RULES = (
 )
 
 
-def bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def repeated_window_words(words: Column) -> Column:
     """How many words lie in three-word windows that occur twice or more, first ones included.
 

@@ -13,7 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import small
+from ledgerline.llm.frames import bound, small
 from ledgerline.session import stored
 
 # Labelled URLs used for fitting at most; of more, a share of about this size is taken by hash.
@@ -59,15 +59,15 @@ def _share(url: Column, pattern: str) -> Column:
 
 def _entropy(url: Column) -> Column:
     """Shannon entropy of the URL's characters in bits."""
-    chars = F.array_sort(F.split(url, ""))
-    # In sorted order each run of one character ends where the next differs.
-    def of(sorted_chars: Column) -> Column:
-        n = F.size(sorted_chars)
-        ends = F.filter(F.transform(sorted_chars, lambda c, i: F.when(
-            F.coalesce(F.get(sorted_chars, i + 1) != c, F.lit(True)), i + 1).otherwise(0)), lambda i: i > 0)
-        runs = F.transform(ends, lambda e, i: (e - F.coalesce(F.get(ends, i - 1), F.lit(0))) / n)
+    def of(chars: Column) -> Column:
+        # In sorted order each run of one character ends where the next one differs.
+        ends = F.filter(F.transform(chars, lambda c, i: F.when(
+            F.coalesce(F.get(chars, i + 1) != c, F.lit(True)), i + 1).otherwise(0)), lambda i: i > 0)
+        runs = bound(ends, lambda e: F.transform(
+            e, lambda end, i: (end - F.coalesce(F.get(e, i - 1), F.lit(0))) / F.size(chars)))
         return F.aggregate(runs, F.lit(0.0), lambda total, p: total - p * F.log2(p))
-    return F.coalesce(F.get(F.transform(F.array(chars), of), F.lit(0)), F.lit(0.0))
+
+    return F.coalesce(bound(F.array_sort(F.split(url, "")), of), F.lit(0.0))
 
 
 def lexical_features(urls: DataFrame) -> DataFrame:
