@@ -2,7 +2,7 @@
 
 A line is the set of its words.  Words are ordered by rarity, and two sets that reach the Jaccard
 threshold must share one of their few rarest words (the prefix).  Lines that share a prefix word
-are compared inside tasks by length, by the word's position in both and by a parity sketch; what
+are compared inside tasks by length, by the word's position in both and by a parity sketch (a differing word flips one bit); what
 these filters leave is verified on the full sets.
 
 The order only has to be the same everywhere, so rarity comes from a table of fixed size that counts
@@ -88,7 +88,8 @@ def _describe(rarity: np.ndarray, percent: int, least_words: int):
                 spread = words.mix(tokens + np.uint64(0x9E3779B97F4A7C15))
                 reduced = lambda f, x: f.reduceat(x, starts)[np.cumsum(sizes > 0)[kept] - 1]
                 key_a, key_b = reduced(np.add, tokens), reduced(np.add, spread)
-                sketch = reduced(np.bitwise_xor, np.uint64(1) << (spread >> np.uint64(58)))
+                bit, upper = np.uint64(1) << (spread >> np.uint64(58)), spread & np.uint64(1) == 1
+                odd_a, odd_b = (reduced(np.bitwise_xor, np.where(half, bit, np.uint64(0))) for half in (~upper, upper))
                 _, first = np.unique(np.stack([owner[kept].astype(np.uint64), key_a, key_b]), axis=1, return_index=True)
                 fresh = np.zeros(len(kept), bool)
                 fresh[first] = True
@@ -98,9 +99,10 @@ def _describe(rarity: np.ndarray, percent: int, least_words: int):
                 at = np.repeat(offsets[:-1][kept] - ends[:-1], prefix) + np.arange(ends[-1])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(owner[kept])), pa.array(number[kept], pa.int32()),
-                     pa.array(size, pa.int32()), words.signed(key_a), words.signed(key_b), words.signed(sketch), pa.array(fresh),
+                     pa.array(size, pa.int32()), words.signed(key_a), words.signed(key_b), words.signed(odd_a),
+                     words.signed(odd_b), pa.array(fresh),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.signed(tokens[at]))],
-                    ["id", "line", "size", "key_a", "key_b", "sketch", "fresh", "prefix"])
+                    ["id", "line", "size", "key_a", "key_b", "odd_a", "odd_b", "fresh", "prefix"])
     return run
 
 
@@ -161,20 +163,22 @@ def _candidates(percent: int, most: int | None, every: bool):
                     table = table.append_column(name, column)
                 yield from table.to_batches()
                 continue
-            token, block, size, place, sketch, is_open = (
-                table.column(c).to_numpy() for c in ("token", "block", "size", "place", "sketch", "open"))
-            size, place, sketch = size.astype(np.int64), place.astype(np.int64), sketch.view(np.uint64)
+            token, block, size, place, odd_a, odd_b, is_open = (
+                table.column(c).to_numpy() for c in ("token", "block", "size", "place", "odd_a", "odd_b", "open"))
+            size, place = size.astype(np.int64), place.astype(np.int64)
+            odd_a, odd_b = odd_a.view(np.uint64), odd_b.view(np.uint64)
             rank = np.empty(table.num_rows, np.int64)
             rank[pc.sort_indices(table, [("id", "ascending"), ("line", "ascending")]).to_numpy()] = np.arange(table.num_rows)
-            nearest, partner = np.full(table.num_rows, 65, np.int64), np.full(table.num_rows, -1)
+            nearest, partner = np.full(table.num_rows, 129, np.int64), np.full(table.num_rows, -1)
             found, a, step = [], np.arange(table.num_rows), 0
             while len(a):
                 step += 1
                 a = a[a + step < table.num_rows]
-                a = a[(token[a] == token[a + step]) & (block[a] == block[a + step])]
+                # Sizes rise within a group: once a later line is too long, all that follow are.
+                a = a[(token[a] == token[a + step]) & (block[a] == block[a + step]) & (percent * size[a + step] <= 100 * size[a])]
                 b = a + step
                 total = size[a] + size[b]
-                apart = np.bitwise_count(sketch[a] ^ sketch[b]).astype(np.int64)
+                apart = (np.bitwise_count(odd_a[a] ^ odd_a[b]).astype(np.int64) + np.bitwise_count(odd_b[a] ^ odd_b[b]))
                 shared = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
                 fits = ((100 + percent) * shared >= percent * total) & ((100 + percent) * apart <= (100 - percent) * total)
                 for x, y in ((a[fits], b[fits]), (b[fits], a[fits])):
@@ -203,7 +207,7 @@ def _matches(rows: DataFrame, percent: int, every: bool) -> DataFrame:
 
     def compared(df: DataFrame, most: int | None) -> DataFrame:
         dealt = df.repartition("token", "block") if most is None else df.repartition("token")
-        return dealt.sortWithinPartitions("token", "block").mapInArrow(_candidates(percent, most, every), schema)
+        return dealt.sortWithinPartitions("token", "block", "size").mapInArrow(_candidates(percent, most, every), schema)
 
     first = stored(compared(rows.withColumn("block", F.lit(0).cast("bigint")), COMPARE_ROWS), "pairs")
     pair = ["id", "line", "other", "other_line"]
@@ -258,14 +262,14 @@ def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     rarity = word_rarity(texts.select("text"))
     schema = StructType([texts.schema["id"], *StructType.fromDDL(
-        "line int, size int, key_a long, key_b long, sketch long, fresh boolean, prefix array<long>").fields])
+        "line int, size int, key_a long, key_b long, odd_a long, odd_b long, fresh boolean, prefix array<long>").fields])
     lines = stored(texts.mapInArrow(_describe(rarity, percent, least_words), schema), "lines")
     repeated = stored(lines.where("fresh").groupBy("key_a", "key_b").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
                            .where("n > 1").drop("n"), "repeated")
     marked = lines.join(small(repeated, repeated.count(), BROADCAST_LINES), ["key_a", "key_b"], "left")
     is_first = F.col("fresh") & F.coalesce(F.col("id") == F.col("first"), F.lit(True))
     copies = marked.where(~is_first).select("id", "line")
-    prefixes = marked.where(is_first).select(F.posexplode("prefix").alias("place", "token"), "id", "line", "size", "sketch")
+    prefixes = marked.where(is_first).select(F.posexplode("prefix").alias("place", "token"), "id", "line", "size", "odd_a", "odd_b")
 
     pairs = _matches(prefixes.withColumn("open", F.lit(True)), percent, every=False)
     near = stored(_verified(pairs, texts, percent), "near")
