@@ -28,6 +28,13 @@ def restricted_to(df: DataFrame, ids: DataFrame, key: str, most: int = BROADCAST
     return df.join(small(ids, ids.count(), most), key, "left_semi")
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Batches cut to ``rows`` rows, so what a task makes of them stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of complete groups from rows sorted by ``keys`` (bigints), with each group's start.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from ledgerline.llm import text as words
-from ledgerline.llm.frames import bound, restricted_to, small
+from ledgerline.llm.frames import bound, restricted_to, sliced, small
 from ledgerline.session import ship_library, stored
 
 # Cells of the table of word counts.
@@ -34,7 +34,7 @@ BROADCAST_LINES = 1_000_000
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(RARITY_CELLS, np.int64)
-    for batch in batches:
+    for batch in sliced(batches):
         for _, held in words.blocks(batch.column(0).to_pylist()):
             hashes, _ = words.word_hashes(held)
             counts += np.bincount((hashes % np.uint64(RARITY_CELLS)).astype(np.int64), minlength=RARITY_CELLS)
@@ -77,7 +77,7 @@ def _describe(rarity: np.ndarray, percent: int, least_words: int):
     A line that repeats a set within its own text comes without a prefix.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             for owner, number, lines in _blocks_of_lines(batch.column(1).to_pylist()):
                 tokens, offsets = line_sets(lines, rarity)
                 sizes = np.diff(offsets)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from ledgerline.llm import text as words
-from ledgerline.llm.frames import restricted_to, small, whole_groups
+from ledgerline.llm.frames import restricted_to, sliced, small, whole_groups
 from ledgerline.operators.components import connected_components
 from ledgerline.session import ship_library, stored
 
@@ -69,7 +69,7 @@ def _describe(width: int, percent: int, cells: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         bands = size_bands(percent, 1 << 24)
-        for batch in batches:
+        for batch in sliced(batches):
             sizes, keys_a, keys_b, found = [], [], [], []
             for shingles in words.shingle_sets(batch.column(1).to_pylist(), width):
                 if len(shingles) > bands[-2]:
@@ -111,7 +111,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(width: int):
     """Task: each document's distinct shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             sets = [x.view(np.int64) for x in words.shingle_sets(batch.column(1).to_pylist(), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))],
                                              ["id", "shingles"])
@@ -130,7 +130,7 @@ def sketch(shingles: np.ndarray) -> bytes:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         lists = batch.column(1)
         values, ends = lists.flatten().to_numpy(), np.cumsum([0, *(len(x) for x in lists)])
         sets = [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
@@ -173,7 +173,7 @@ def _plausible(percent: int):
 def _possible(percent: int):
     """Task: pairs (a, b) whose sketches do not rule the link out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             a, b, size_a, size_b, of_a, of_b = batch.columns
             most = most_differences(size_a.to_numpy() + size_b.to_numpy(), percent)
             keep = [int(np.bitwise_count(np.bitwise_xor(*_folded([x.as_py(), y.as_py()]))).sum()) <= n
