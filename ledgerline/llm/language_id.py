@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 from ledgerline.llm.frames import text_runs
 from ledgerline.session import ship_library
 
-DIMENSIONS = 1024
+DIMENSIONS = 512
 UNKNOWN = "und"
 
 # Largest table of possible trigrams that is kept dense; larger alphabets are sorted instead.
@@ -30,7 +30,7 @@ _DENSE = 1 << 22
 @cache
 def _letters() -> np.ndarray:
     """For every code point, itself if it is a letter and a space if not."""
-    return np.array([i if chr(i).isalpha() else 32 for i in range(0x110000)], np.uint32)
+    return np.fromiter((i if chr(i).isalpha() else 32 for i in range(0x110000)), np.uint32, 0x110000)
 
 
 @cache

@@ -63,7 +63,7 @@ def line_sets(lines: list[bytes], rarity: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _blocks_of_lines(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
-    """Lines of about a megabyte of texts, each with its text's index and its number there."""
+    """Lines of a block of texts, each with its text's index and its number there."""
     for first, held in words.blocks(texts):
         split = [t.split(b"\n") for t in held]
         sizes = [len(x) for x in split]
