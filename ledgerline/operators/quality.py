@@ -155,18 +155,17 @@ def quarantine_summary(df: DataFrame, file_col: str = "src_file",
                        landed_col: str = "landed_at") -> DataFrame:
     """Quarantined lines per tenant, UTC landing day and reason, with their share of the day.
 
-    One scan: every line is counted for its (tenant, day) total and, when a
-    required key is blank, for its reason; both are partial aggregates.
+    Lines are counted once per tenant, day and reason, accepted ones under no
+    reason; the day's total is a window over those few counts.  Lines without a
+    tenant are a group of their own.
     """
     lines = df.select(tenant_of(file_col).alias("tenant"),
                       F.to_date(col_ref(landed_col)).alias("day"),
                       blank_key_reason().alias("reason"))
-    per_day = lines.groupBy("tenant", "day").agg(F.count(F.lit(1)).alias("_day_lines"))
-    per_reason = (lines.where(F.col("reason").isNotNull())
-                       .groupBy("tenant", "day", "reason")
-                       .agg(F.count(F.lit(1)).alias("quarantined")))
-    return (per_reason.join(per_day, ["tenant", "day"])
-                      .select("tenant", "day", "reason", "quarantined",
+    counts = lines.groupBy("tenant", "day", "reason").agg(F.count(F.lit(1)).alias("quarantined"))
+    day_lines = F.sum("quarantined").over(Window.partitionBy("tenant", "day"))
+    return (counts.withColumn("_day_lines", day_lines).where(F.col("reason").isNotNull())
+                  .select("tenant", "day", "reason", "quarantined",
                               (F.col("quarantined") / F.col("_day_lines")).alias("share")))
 
 

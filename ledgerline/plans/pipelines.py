@@ -23,6 +23,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.functions.columns import sanitize_date, tenant_of
 from ledgerline.operators.cleaning import clean_default, filter_required, quarantine_blank_keys
@@ -94,7 +95,8 @@ def begin_run(spark: SparkSession, stage_root: str, run_time: datetime | None =
         run_time = datetime.now(timezone.utc)
     if run_time.tzinfo is not None:
         run_time = run_time.astimezone(timezone.utc).replace(tzinfo=None)
-    write_text(spark, record_path, json.dumps({"run_time": run_time.isoformat()}))
+    write_text(spark, record_path, json.dumps({
+        "run_time": run_time.isoformat(), "started_at": datetime.now(timezone.utc).isoformat()}))
     return run_time
 
 
@@ -123,11 +125,13 @@ def run_default(spark: SparkSession, landing_root: str, publish_root: str, *,
     extracted = f"{stage_root.rstrip('/')}/extracted"
     transformed = f"{stage_root.rstrip('/')}/transformed"
     skipped = []
-    if resume and stage_complete(spark, extracted):
+    # Stages of an earlier run on the same root are not this run's.
+    since = json.loads(read_text(spark, f"{stage_root.rstrip('/')}/{RUN_RECORD}")).get("started_at", "")
+    if resume and stage_complete(spark, extracted, since):
         skipped.append("extract")
     else:
         extract_step(spark, landing_root, extracted)
-    if resume and stage_complete(spark, transformed):
+    if resume and stage_complete(spark, transformed, since):
         skipped.append("transform")
     else:
         transform_step(spark, extracted, transformed)
@@ -231,6 +235,13 @@ def extract_tenants(lines: DataFrame, stage_root: str, file_col: str = "src_file
                                     cluster=True)
 
 
+def _tenant_stage(spark: SparkSession, path: str) -> DataFrame:
+    """A stage partitioned by tenant, with tenant names as text (``007`` stays ``007``)."""
+    found = scan_stage(spark, path).schema
+    schema = StructType([StructField(f.name, StringType()) if f.name == TENANT_COL else f for f in found])
+    return spark.read.schema(schema).parquet(path)
+
+
 def _tenant_filter(df: DataFrame, tenants) -> DataFrame:
     return df if tenants is None else df.where(F.col(TENANT_COL).isin(*tenants))
 
@@ -242,7 +253,7 @@ def transform_tenants_dates(spark: SparkSession, stage_root: str, tenants=None,
     Only the listed tenants' partitions are read (partition pruning) and replaced.
     """
     root = stage_root.rstrip("/")
-    df = _tenant_filter(scan_stage(spark, f"{root}/extracted"), tenants)
+    df = _tenant_filter(_tenant_stage(spark, f"{root}/extracted"), tenants)
     df = df.withColumns({c: sanitize_date(c) for c in columns})
     return _write_tenant_partitions(df, f"{root}/transformed", [f"{root}/extracted"])
 
@@ -250,7 +261,7 @@ def transform_tenants_dates(spark: SparkSession, stage_root: str, tenants=None,
 def publish_tenants(spark: SparkSession, stage_root: str, publish_root: str, tenants=None) -> str:
     """Publish each tenant's transformed partition under ``<publish_root>/tenant=<slug>``."""
     root = stage_root.rstrip("/")
-    df = _tenant_filter(scan_stage(spark, f"{root}/transformed"), tenants)
+    df = _tenant_filter(_tenant_stage(spark, f"{root}/transformed"), tenants)
     return _write_tenant_partitions(df, publish_root, [f"{root}/transformed"])
 
 

@@ -70,11 +70,20 @@ def _declared_type(step: dict) -> str | None:
     return value if isinstance(value, str) else str(value)
 
 
+class _TextDates(yaml.SafeLoader):
+    """Loads dates as the text they are, so an impossible one is no error."""
+
+
+_TextDates.yaml_implicit_resolvers = {
+    first: [(tag, pattern) for tag, pattern in found if tag != "tag:yaml.org,2002:timestamp"]
+    for first, found in yaml.SafeLoader.yaml_implicit_resolvers.items()}
+
+
 def load_yaml_mapping(text: str) -> dict | None:
     """The document as a mapping, or None when it is not valid YAML or not a mapping."""
     try:
-        doc = yaml.safe_load(text)
-    except yaml.YAMLError:
+        doc = yaml.load(text, _TextDates)
+    except (yaml.YAMLError, ValueError, TypeError, RecursionError):
         return None
     return doc if isinstance(doc, dict) else None
 

@@ -22,8 +22,12 @@ def marker_path(path: str) -> str:
     return f"{path.rstrip('/')}/{MARKER}"
 
 
-def stage_complete(spark: SparkSession, path: str) -> bool:
-    return exists(spark, marker_path(path))
+def stage_complete(spark: SparkSession, path: str, since: str | None = None) -> bool:
+    """Whether the stage was written in full and, if ``since`` is given, not before that time."""
+    if since is None:
+        return exists(spark, marker_path(path))
+    info = stage_info(spark, path)
+    return info is not None and info["completed_at"] >= since
 
 
 def stage_info(spark: SparkSession, path: str) -> dict | None:

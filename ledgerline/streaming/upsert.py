@@ -20,6 +20,7 @@ new in a batch are added (older rows read as null; schemas merge on read).
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,6 +119,13 @@ def _write_buckets(df: DataFrame, path: str) -> None:
     df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
+def _matching(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join in which null keys equal null keys."""
+    other = right.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)])
+    same = reduce(lambda a, b: a & b, [left[k].eqNullSafe(other[f"_key_{i}"]) for i, k in enumerate(keys)])
+    return left.join(other, same, how)
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str],
                  resolve: Resolver | None = None, buckets: int = DEFAULT_BUCKETS) -> str:
     """Merge one micro-batch into the target and commit it as version ``batch_id``.
@@ -141,7 +149,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str]
     else:
         current = current.withColumn(BUCKET, bucket_of(keys, buckets))
         present = current.select(*keys).distinct()
-        existing = updates.join(present, keys, "left_semi")
+        existing = _matching(updates, present, keys, "left_semi")
         changed = sorted(r[0] for r in existing.select(BUCKET).distinct().collect())
         in_changed = F.col(BUCKET).isin(*changed) if changed else F.lit(False)
         inserts = updates.where(~in_changed)
@@ -151,7 +159,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str]
         rewrite = (rewrite.withColumn(BUCKET, bucket_of(keys, buckets)) if rewrite is not None
                    else current.limit(0))
         if resolve is None:
-            full = (rewrite.join(batch_part.select(*keys), keys, "left_anti")
+            full = (_matching(rewrite, batch_part.select(*keys), keys, "left_anti")
                            .unionByName(batch_part, allowMissingColumns=True))
         else:
             both = rewrite.unionByName(batch_part, allowMissingColumns=True)
