@@ -9,9 +9,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import ship_library
+
 # Ids that a semi-join may broadcast; a table with more is shuffled instead.
 BROADCAST_IDS = 2_000_000
 
+# Bytes of a batch handed to a task's Python at most (a longer single row comes alone).
+BATCH_BYTES = 4 << 20
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the library to the executors and bound the batches of texts that tasks receive by size.
+
+    By default only their rows are bounded, and ten thousand long texts take hundreds of megabytes.
+    """
+    ship_library(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table ``<tables_dir>/<name>.parquet``."""

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
-from ledgerline.llm.frames import text_runs
-from ledgerline.session import ship_library
+from ledgerline.llm.frames import prepare_tasks, text_runs
 
 DIMENSIONS = 512
 UNKNOWN = "und"
@@ -90,7 +89,7 @@ def fit_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
     What all languages have in common is taken out.  The result has one vector a language.
     """
-    ship_library(labelled.sparkSession)
+    prepare_tasks(labelled.sparkSession)
     schema = StructType([StructField("lang", StringType()), StructField("vector", ArrayType(DoubleType()))])
     rows = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     summed = (rows.mapInArrow(_bundle, schema).select("lang", F.posexplode("vector").alias("i", "x"))
@@ -108,7 +107,7 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text_co
     A text that is null or has no letter is ``und`` with score 0, as is every text when there are
     no prototypes.  Of equal cosines the first language by name wins.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     names = np.array(sorted(prototypes), object)
     matrix = np.stack([prototypes[n] for n in names]).astype(np.float32).T if len(names) else None
 

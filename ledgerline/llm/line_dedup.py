@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from ledgerline.llm import text as words
-from ledgerline.llm.frames import bound, restricted_to, sliced, small
-from ledgerline.session import ship_library, stored
+from ledgerline.llm.frames import bound, prepare_tasks, restricted_to, sliced, small
+from ledgerline.session import stored
 
 # Cells of the table of word counts.
 RARITY_CELLS = 1 << 16
@@ -258,7 +258,7 @@ def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``least_words`` distinct words say too little to be compared; rows with a null id or text have
     no lines.  Ids should be unique.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     rarity = word_rarity(texts.select("text"))
     schema = StructType([texts.schema["id"], *StructType.fromDDL(

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from ledgerline.llm import text as words
-from ledgerline.llm.frames import restricted_to, sliced, small, whole_groups
+from ledgerline.llm.frames import prepare_tasks, restricted_to, sliced, small, whole_groups
 from ledgerline.operators.components import connected_components
-from ledgerline.session import ship_library, stored
+from ledgerline.session import stored
 
 # Members of one signature that a task compares at a time in the second pass.
 COMPARE_ROWS = 2000
@@ -204,7 +204,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     fewer unlike documents share, but more of them.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_field = StructField("id", texts.schema["id"].dataType)
     longs = ArrayType(LongType())

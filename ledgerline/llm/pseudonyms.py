@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import ship_library
+from ledgerline.llm.frames import prepare_tasks
+
 
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
@@ -154,7 +155,7 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFra
     ``key`` has 1 to 64 bytes; whoever holds it can restore the values with :func:`pseudonym`.  A
     null text stays null with nothing replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from ledgerline.session import ship_library, stored
+from ledgerline.llm.frames import prepare_tasks
+from ledgerline.session import stored
 
 # Labelled rows used for fitting at most; of more, a share of about this size is taken by hash.
 TRAINING_ROWS = 20_000
@@ -103,7 +104,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text",
     fifth of it calibrates what the rest has fitted.  With labels of one kind only, every text gets
     their mean; without labels, 0.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     labelled = labelled.where("label is not null").select("text", F.col("label").cast("int").alias("label"))
     total = labelled.count()
     if total > rows:

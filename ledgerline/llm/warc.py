@@ -20,8 +20,8 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import small
-from ledgerline.session import ship_library, stored
+from ledgerline.llm.frames import prepare_tasks, small
+from ledgerline.session import stored
 from ledgerline.sources.fs import qualify
 
 # Shorter payloads are always stored: a revisit record would not be smaller.
@@ -122,7 +122,7 @@ def write_archives(pages: DataFrame, folder: str, *, when: datetime | None = Non
     least page_id is the response and the others are revisits of it.  A task that runs again writes
     another file; only files in the returned table are complete.
     """
-    ship_library(pages.sparkSession)
+    prepare_tasks(pages.sparkSession)
     moment = (when or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
@@ -157,7 +157,7 @@ def read_archives(spark: SparkSession, archives: DataFrame) -> DataFrame:
     ``payload_bytes`` is the length of the full payload, for revisits as the stored response header
     states it; ``payload`` is null for revisits.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
