@@ -81,7 +81,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         yield done, np.append(starts_of(done), done.num_rows)
 
 
-def text_runs(column: pa.Array, most: int = 1 << 19) -> Iterator[tuple[int, list[str | None]]]:
+def text_runs(column: pa.Array, most: int = 1 << 18) -> Iterator[tuple[int, list[str | None]]]:
     """Texts in runs of about ``most`` characters, each with the index of its first text."""
     first, held, size = 0, [], 0
     for i, text in enumerate(column):

@@ -129,14 +129,17 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
-        lists = batch.column(1)
-        values, ends = lists.flatten().to_numpy(), np.cumsum([0, *(len(x) for x in lists)])
-        sets = [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
-             pa.array([sketch(x) for x in sets], pa.binary())], ["id", "size", "sketch"])
+def _sketches(width: int):
+    """Task: each document's set size and sketch, a few bits for every shingle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            sizes, sketches = [], []
+            for shingles in words.shingle_sets(batch.column(1).to_pylist(), width):
+                sizes.append(len(shingles))
+                sketches.append(sketch(shingles))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
+                                             ["id", "size", "sketch"])
+    return run
 
 
 def _folded(sketches: list[bytes]) -> np.ndarray:
@@ -182,8 +185,14 @@ def _possible(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full sets have a Jaccard similarity of ``percent`` or more."""
+def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs whose full sets have a Jaccard similarity of ``percent`` or more.
+
+    Only the texts of these pairs are turned into sets, which take as much room as the texts.
+    """
+    ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "ids")
+    schema = StructType([texts.schema["id"], StructField("shingles", ArrayType(LongType()))])
+    sets = stored(restricted_to(texts, ids, "id").mapInArrow(_sets(width), schema), "shingles")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -207,13 +216,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     prepare_tasks(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_field = StructField("id", texts.schema["id"].dataType)
-    longs = ArrayType(LongType())
 
     def schema(**more) -> StructType:
         return StructType([id_field, *(StructField(k, v) for k, v in more.items())])
 
     described = stored(texts.mapInArrow(_describe(width, percent, cells), schema(
-        n_shingles=LongType(), key_a=LongType(), key_b=LongType(), signatures=longs)), "sets")
+        n_shingles=LongType(), key_a=LongType(), key_b=LongType(), signatures=ArrayType(LongType()))), "sets")
     least = F.min("id").alias("least")
     copies = described.where("key_a is not null").groupBy("key_a", "key_b").agg(least, F.count(F.lit(1)).alias("n"))
     # Equal sets are one node, known by its least id.
@@ -224,17 +232,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = stored(stored(shared, "shared").join(nodes.select("id", "node"), "id")
                      .select("signature", F.col("node").alias("id")).distinct(), "members")
 
-    sets = stored(restricted_to(texts, stored(members.select("id").distinct(), "ids"), "id")
-                  .mapInArrow(_sets(width), schema(shingles=longs)), "shingles")
+    sketches = stored(restricted_to(texts, stored(members.select("id").distinct(), "ids"), "id")
+                      .mapInArrow(_sketches(width), schema(size=LongType(), sketch=BinaryType())), "sketches")
     pivots = members.groupBy("signature").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    sketches = stored(sets.mapInArrow(_sketches, schema(size=LongType(), sketch=BinaryType())), "sketches")
     stars = members.join(pivots, "signature").where("id <> a").select("a", F.col("id").alias("b")).distinct()
     of = lambda end: sketches.select(*[F.col(c).alias(f"{c}_{end}") for c in sketches.columns])
     pair = StructType([StructField("a", id_field.dataType), StructField("b", id_field.dataType)])
     sketched = (stars.join(of("a"), F.col("a") == F.col("id_a")).join(of("b"), F.col("b") == F.col("id_b"))
                      .select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b"))
     possible = stored(sketched.mapInArrow(_possible(percent), pair), "possible")
-    links = stored(_verified(possible, sets, percent), "links")
+    links = stored(_verified(possible, texts, width, percent), "links")
 
     # What the least members left apart: groups of several components with pairs not yet compared.
     labels = connected_components(links)
@@ -252,7 +259,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     .select("signature", F.explode(pairs_of).alias("block"), "id", "component", "size", "sketch")
                     .repartition("signature", "block").sortWithinPartitions("signature", "block"))
     rest = stored(groups.mapInArrow(_plausible(percent), pair).distinct(), "rest")
-    more = stored(_verified(rest, sets, percent), "links")
+    more = stored(_verified(rest, texts, width, percent), "links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
     return (nodes.join(labels, nodes["node"] == labels["node"], "left")
