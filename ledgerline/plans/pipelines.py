@@ -31,7 +31,7 @@ from ledgerline.plans.spec import JobSpec, SpecError
 from ledgerline.plans.transform import transform_by_spec
 from ledgerline.plans.udfs import bind_step
 from ledgerline.sources.fs import check_no_overlap, read_text, write_text
-from ledgerline.sources.readers import normalize_format, read_by_format, scan_csv, scan_stage
+from ledgerline.sources.readers import STRICT, normalize_format, read_by_format, scan_csv, scan_stage
 from ledgerline.sources.sinks import (
     cluster_for_partitioned_write,
     run_stamp,
@@ -53,12 +53,12 @@ def _identity(path: str) -> str:
 # --- single steps -------------------------------------------------------------
 
 def extract_step(spark: SparkSession, input_path: str, output_path: str,
-                 spec: JobSpec | None = None) -> str:
+                 spec: JobSpec | None = None, csv_mode: str = STRICT) -> str:
     """Land ``input_path`` as a Parquet stage: a CSV tree, or the spec's source format."""
     if spec is not None:
-        df = read_by_format(spark, spec.source_type, input_path)
+        df = read_by_format(spark, spec.source_type, input_path, csv_mode)
     else:
-        df = scan_csv(spark, input_path)
+        df = scan_csv(spark, input_path, mode=csv_mode)
     return write_stage(df, output_path, sources=[input_path], step="extract")
 
 
@@ -112,7 +112,7 @@ def _run_time(spark: SparkSession, stage_root: str, run_time: datetime | None,
 
 def run_default(spark: SparkSession, landing_root: str, publish_root: str, *,
                 stage_root: str, run_time: datetime | None = None,
-                resume: bool = False) -> DefaultRun:
+                resume: bool = False, csv_mode: str = STRICT) -> DefaultRun:
     """Raw CSV tree -> extracted stage -> cleaned stage -> ``<publish_root>/<stamp>``.
 
     Stages are replaced on every fresh run.  With ``resume``, steps whose stage
@@ -130,7 +130,7 @@ def run_default(spark: SparkSession, landing_root: str, publish_root: str, *,
     if resume and stage_complete(spark, extracted, since):
         skipped.append("extract")
     else:
-        extract_step(spark, landing_root, extracted)
+        extract_step(spark, landing_root, extracted, csv_mode=csv_mode)
     if resume and stage_complete(spark, transformed, since):
         skipped.append("transform")
     else:
@@ -152,11 +152,11 @@ def split_blank_keys(df: DataFrame, clean_path: str, quarantine_path: str, *,
 
 
 def clean_and_publish(spark: SparkSession, landing_root: str, publish_root: str,
-                      run_time: datetime) -> str:
+                      run_time: datetime, csv_mode: str = STRICT) -> str:
     """The default pipeline as one lazy plan and one write (no stages)."""
     check_no_overlap([landing_root], publish_root)
     path = snapshot_path(publish_root, run_time)
-    return sink_parquet(clean_default(scan_csv(spark, landing_root)), path,
+    return sink_parquet(clean_default(scan_csv(spark, landing_root, mode=csv_mode)), path,
                         sources=[landing_root])
 
 

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows with more or fewer fields than the header stop the read; Spark's other modes pad, cut or drop them.
+STRICT = "FAILFAST"
+
 # A NUL never appears in text fields; using it as the null marker on read lets an
 # unquoted empty field mean null while a quoted empty field ("") stays "".
 EXACT_NULL_MARKER = "\u0000"
@@ -28,13 +31,15 @@ def normalize_format(fmt) -> str:
     return name
 
 
-def csv_read_options(multi_line: bool = True, mode: str = "PERMISSIVE",
+def csv_read_options(multi_line: bool = True, mode: str = STRICT,
                      exact_nulls: bool = False) -> dict[str, str]:
     """Options for reading headered CSV as landed.
 
     ``multi_line`` parses quoted newlines; it makes each file one split, so turn
     it off for a few very large single-line files.  ``enforceSchema=False`` makes
     files whose headers are ordered differently fail instead of misaligning.
+    ``mode`` is Spark's parse mode.  Whole rows are parsed whatever columns are
+    asked for, or a row's missing and surplus fields would go unnoticed.
     ``exact_nulls`` reads back files written by :func:`ledgerline.sources.sinks.sink_csv`,
     keeping null and empty string apart.
     """
@@ -45,6 +50,7 @@ def csv_read_options(multi_line: bool = True, mode: str = "PERMISSIVE",
         "multiLine": str(multi_line).lower(),
         "enforceSchema": "false",
         "mode": mode,
+        "columnPruning": "false",
         "recursiveFileLookup": "true",
     }
     if exact_nulls:
@@ -53,11 +59,12 @@ def csv_read_options(multi_line: bool = True, mode: str = "PERMISSIVE",
 
 
 def scan_csv(spark: SparkSession, path: str, *, multi_line: bool = True,
-             mode: str = "PERMISSIVE", exact_nulls: bool = False) -> DataFrame:
+             mode: str = STRICT, exact_nulls: bool = False) -> DataFrame:
     """All headered CSV files under ``path`` at any depth, as one string table.
 
     Header lines are not rows; empty fields read as null (or, with
-    ``exact_nulls``, only unquoted empty fields do).
+    ``exact_nulls``, only unquoted empty fields do).  A row whose fields do not
+    match the header fails the read, unless ``mode`` says otherwise.
     """
     return spark.read.options(**csv_read_options(multi_line, mode, exact_nulls)).csv(path)
 
@@ -82,9 +89,9 @@ def scan_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_by_format(spark: SparkSession, fmt: str, path: str) -> DataFrame:
+def read_by_format(spark: SparkSession, fmt: str, path: str, mode: str = STRICT) -> DataFrame:
     """Pick the reader from a format name in any case; other names raise ``ValueError``."""
     name = normalize_format(fmt)
     if name == "csv":
-        return scan_csv(spark, path)
+        return scan_csv(spark, path, mode=mode)
     return scan_parquet(spark, path)

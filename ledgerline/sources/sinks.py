@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from ledgerline.sources.fs import check_no_overlap
-from ledgerline.sources.readers import normalize_format, scan_csv, scan_stage
+from ledgerline.sources.readers import EXACT_NULL_MARKER, normalize_format, scan_csv, scan_stage
 
 # Snapshot folder names: run time in UTC as MMDDYY_HHMMSS.
 STAMP_FORMAT = "%m%d%y_%H%M%S"
@@ -83,11 +83,13 @@ def sink_csv(df: DataFrame, path: str, *, sources=None) -> str:
 
     Quotes are doubled, surrounding spaces kept, a null is an unquoted empty
     field and an empty string is ``""``, so :func:`read_csv_exact` reads back
-    the same strings.
+    the same strings.  In a table of one column a null is a NUL character, as
+    readers skip blank lines.
     """
     check_csv_writable(df)
     check_no_overlap(_sources_of(df, sources), path)
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    nulls = {"nullValue": EXACT_NULL_MARKER} if len(df.columns) == 1 else {}
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS, **nulls).csv(path)
     return path
 
 

@@ -21,7 +21,7 @@ from ledgerline.operators.cleaning import (
     quarantine_blank_keys,
 )
 from ledgerline.plans import spec_table
-from ledgerline.sources.readers import csv_read_options
+from ledgerline.sources.readers import STRICT, csv_read_options
 from ledgerline.streaming.upsert import keep_highest, upsert_batch
 
 
@@ -39,9 +39,9 @@ def _start(df: DataFrame, checkpoint: str, *, fmt: str | None = None, path: str
 
 
 def landing_csv_stream(spark: SparkSession, landing: str, schema: StructType,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, csv_mode: str = STRICT) -> DataFrame:
     """New headered CSV files under ``landing`` (any depth), as string columns."""
-    opts = csv_read_options()
+    opts = csv_read_options(mode=csv_mode)
     opts.pop("inferSchema")
     reader = spark.readStream.schema(schema).options(**opts)
     if max_files_per_trigger:
@@ -55,7 +55,8 @@ EVENT_TIME = "_event_time"
 
 def start_landing_ingest(spark: SparkSession, landing: str, schema: StructType, cleaned: str,
                          quarantine: str, checkpoint: str, *, available_now: bool = True,
-                         dedup_lateness: str | None = None) -> list[StreamingQuery]:
+                         dedup_lateness: str | None = None, max_files_per_trigger: int | None = None,
+                         csv_mode: str = STRICT) -> list[StreamingQuery]:
     """Default-clean new landing files into ``cleaned``; blank-key lines go to ``quarantine``.
 
     Dedup spans all files and batches: the state store (checkpointed) keeps a
@@ -69,8 +70,9 @@ def start_landing_ingest(spark: SparkSession, landing: str, schema: StructType,
     line is then dropped only when an equal line landed (by file modification
     time) within that span, and digests older than the watermark are released.
     Use it when copies are known to land close together.
+    ``max_files_per_trigger`` keeps a first backlog from becoming one batch.
     """
-    stream = landing_csv_stream(spark, landing, schema)
+    stream = landing_csv_stream(spark, landing, schema, max_files_per_trigger, csv_mode)
     kept = filter_required(stream, REQUIRED_KEYS)
     fields = list(kept.columns)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in fields])), 256))

@@ -42,6 +42,22 @@ def test_csv_sink_round_trip_keeps_null_and_empty(spark, scratch):
     assert back == sorted(rows)
 
 
+@pytest.mark.parametrize("row", ["1,a,surplus", "1"])
+def test_rows_that_do_not_match_the_header_fail_the_read(spark, scratch, row):
+    _write(f"{scratch}/raw/a.csv", f"id,v\n0,b\n{row}\n")
+    strict = readers.scan_csv(spark, f"{scratch}/raw")
+    for read in (strict.collect, strict.select("id").collect, strict.count):
+        with pytest.raises(Exception):
+            read()
+    assert readers.scan_csv(spark, f"{scratch}/raw", mode="PERMISSIVE").count() == 2
+
+
+def test_one_column_csv_keeps_its_null_rows(spark, scratch):
+    df = spark.createDataFrame([("a",), (None,), ("",), (None,)], "v string")
+    back = sinks.read_csv_exact(spark, sinks.sink_csv(df, f"{scratch}/out"))
+    assert sorted(str(r["v"]) for r in back.collect()) == ["", "None", "None", "a"]
+
+
 def test_csv_refuses_nested_types(spark, scratch):
     df = spark.createDataFrame([(1, [1])], "id int, xs array<int>")
     with pytest.raises(TypeError):
