@@ -19,6 +19,7 @@ from datetime import datetime
 
 from ledgerline.plans import pipelines
 from ledgerline.plans.spec import JobSpec
+from ledgerline.plans.udfs import ship_package
 from ledgerline.session import build_session
 
 
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> str:
     parser.add_argument("--input_path")
     parser.add_argument("--output_path")
     parser.add_argument("--config_path")
+    parser.add_argument("--package", help="folder or .zip of the user functions that the spec names")
     parser.add_argument("--stage_root")
     parser.add_argument("--run_time")
     parser.add_argument("--resume", action="store_true")
@@ -37,10 +39,16 @@ def main(argv: list[str] | None = None) -> str:
     if args.step == "spec":
         if not args.config_path:
             parser.error("spec needs --config_path")
-    elif not (args.input_path and args.output_path):
-        parser.error(f"{args.step} needs --input_path and --output_path")
+    else:
+        # A spec says where its source and destination are.
+        from_spec = {"extract": "input_path", "load": "output_path"}.get(args.step) if args.config_path else None
+        missing = [f"--{p}" for p in ("input_path", "output_path") if p != from_spec and not getattr(args, p)]
+        if missing:
+            parser.error(f"{args.step} needs {' and '.join(missing)}")
 
     spark = build_session(args.master)
+    if args.package:
+        ship_package(spark, args.package)
     spec = JobSpec.from_path(spark, args.config_path) if args.config_path else None
     if spec is not None:
         pipelines.check_spec_runnable(spark, spec)
@@ -56,7 +64,7 @@ def main(argv: list[str] | None = None) -> str:
         return result.published
     step = {"extract": pipelines.extract_step, "transform": pipelines.transform_step,
             "load": pipelines.load_step}[args.step]
-    return step(spark, args.input_path, args.output_path, spec)
+    return step(spark, args.input_path or spec.source_location, args.output_path or spec.destination_location, spec)
 
 
 if __name__ == "__main__":

@@ -69,3 +69,30 @@ transformSpecs:
         ("s", "2020-01-01"), ("t", "0000-00-00")]
     with pytest.raises(SystemExit):
         cli.main(["load", "--input_path", f"{scratch}/st/transformed"])
+
+
+def test_spec_with_a_shipped_function_and_its_own_locations(spark, scratch):
+    # A made-up user package with one function.
+    _write(f"{scratch}/shouting_udfs/__init__.py", "")
+    _write(f"{scratch}/shouting_udfs/shout.py", "def shout(value):\n    return None if value is None else value.upper()\n")
+    _write(f"{scratch}/raw/a.csv", "id,name\n1,ann\n2,\n")
+    _write(f"{scratch}/spec.yaml", f"""# made-up tenant spec for the test
+dataSource:
+  sourceLocation: "{scratch}/raw"
+  sourceDataType: csv
+  destinationLocation: "{scratch}/out"
+  targetDataType: parquet
+transformSpecs:
+  - udfFile: shouting_udfs
+    udfName: shout
+    returnType: string
+    features: [name]
+""")
+    spec = ["--config_path", f"{scratch}/spec.yaml", "--package", f"{scratch}/shouting_udfs"]
+    cli.main(["extract", "--output_path", f"{scratch}/s1", *spec])
+    cli.main(["transform", "--input_path", f"{scratch}/s1", "--output_path", f"{scratch}/s2", *spec])
+    out = cli.main(["load", "--input_path", f"{scratch}/s2", *spec])
+    assert out == f"{scratch}/out"
+    assert sorted(tuple(r) for r in readers.scan_parquet(spark, out).collect()) == [("1", "ANN"), ("2", None)]
+    with pytest.raises(SystemExit):
+        cli.main(["transform", "--output_path", f"{scratch}/s3", *spec])
