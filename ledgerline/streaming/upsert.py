@@ -14,7 +14,9 @@ read to tell updates from inserts: buckets that only gain new keys get an
 as a new full copy.  A replayed batch starts from the versions below ``n`` and
 overwrites its own version, so restarts never apply an insert twice.  Columns
 new in a batch are added (older rows read as null; schemas merge on read).
-:func:`obsolete_versions` lists versions no current bucket reads any more.
+A compaction of everything up to batch ``n`` is version ``n + 0.5``, so it takes
+no batch's number.  :func:`obsolete_versions` lists versions no current bucket
+reads any more.
 """
 
 from __future__ import annotations
@@ -47,11 +49,15 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/version={version:012d}"
+def _version_path(root: str, version: float) -> str:
+    return f"{root.rstrip('/')}/version={int(version):012d}{'.5' if version % 1 else ''}"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+def _version_number(name: str) -> float:
+    return float(name) if "." in name else int(name)
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[float]:
     """Committed version numbers of a target, ascending."""
     if not exists(spark, root):
         return []
@@ -61,7 +67,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
         name = status.getPath().getName()
         if name.startswith("version=") and fs.exists(
                 jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED)):
-            out.append(int(name.split("=", 1)[1]))
+            out.append(_version_number(name.split("=", 1)[1]))
     return sorted(out)
 
 
@@ -75,8 +81,8 @@ def _buckets_in(spark: SparkSession, path: str) -> list[int]:
 
 def bucket_paths(spark: SparkSession, root: str, before: int | None = None) -> dict[int, list[str]]:
     """For each bucket, the folders holding its current rows (as of before ``before``)."""
-    full: dict[int, int] = {}
-    inserts: dict[int, list[int]] = {}
+    full: dict[int, float] = {}
+    inserts: dict[int, list[float]] = {}
     for version in committed_versions(spark, root):
         if before is not None and version >= before:
             continue
@@ -108,9 +114,9 @@ def read_target(spark: SparkSession, root: str, before: int | None = None) -> Da
     return _read(spark, [p for b in sorted(paths) for p in paths[b]])
 
 
-def obsolete_versions(spark: SparkSession, root: str) -> list[int]:
+def obsolete_versions(spark: SparkSession, root: str) -> list[float]:
     """Committed versions whose files no bucket reads any more."""
-    live = {int(p.split("version=")[1].split("/")[0])
+    live = {_version_number(p.split("version=")[1].split("/")[0])
             for ps in bucket_paths(spark, root).values() for p in ps}
     return [v for v in committed_versions(spark, root) if v not in live]
 
@@ -131,9 +137,16 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str]
     """Merge one micro-batch into the target and commit it as version ``batch_id``.
 
     ``resolve`` reduces rows sharing a key (current and new together) to the one
-    to keep; by default the batch row replaces the current row.
+    to keep; by default the batch row replaces the current row.  A replayed batch
+    that a compaction holds already is left alone; an older batch number then
+    means that the stream lost its checkpoint, and raises ``ValueError``.
     """
     spark = batch.sparkSession
+    compacted = int(max((v for v in committed_versions(spark, root) if v % 1), default=-1))
+    if batch_id == compacted:
+        return _version_path(root, batch_id)
+    if batch_id < compacted:
+        raise ValueError(f"batch {batch_id} comes after a compaction up to batch {compacted}")
     keys = list(keys)
     updates = batch.withColumn(BUCKET, bucket_of(keys, buckets))
     updates = updates.dropDuplicates(keys) if resolve is None else (
@@ -170,31 +183,25 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str]
     return path
 
 
-def compact(spark: SparkSession, root: str, version: int | None = None) -> str | None:
+def compact(spark: SparkSession, root: str) -> str | None:
     """Fold each bucket's insert files into one new full copy, as a new version.
 
     Buckets read from more than one folder are rewritten; the others are left.
-    ``version`` defaults to one past the newest committed version and must not
-    collide with a stream's future batch ids (use a separate range).  Nothing
-    is deleted; :func:`obsolete_versions` lists what no reader needs any more.
+    Run it between batches.  Nothing is deleted; :func:`obsolete_versions` lists
+    what no reader needs any more.
     Returns the version folder written, or None when nothing needed folding.
     """
-    versions = committed_versions(spark, root)
-    if version is None:
-        version = (versions[-1] + 1) if versions else 0
-    if versions and version <= versions[-1]:
-        raise ValueError(f"version {version} is not after the newest committed version")
     paths = bucket_paths(spark, root)
     spread = sorted(b for b, ps in paths.items() if len(ps) > 1)
     if not spread:
         return None
     rows = _read(spark, [p for b in spread for p in paths[b]])
     columns = rows.columns
-    path = _version_path(root, version)
+    path = _version_path(root, int(committed_versions(spark, root)[-1]) + 0.5)
     # The bucket is the folder a row came from; recover it from the file path.
     bucket = F.regexp_extract(F.col("_metadata.file_path"), rf"{BUCKET}=([0-9]+)", 1).cast("int")
     _write_buckets(rows.select(*columns, bucket.alias(BUCKET)), f"{path}/{FULL}")
-    write_text(spark, f"{path}/{COMMITTED}", str(version))
+    write_text(spark, f"{path}/{COMMITTED}", "compacted")
     return path
 
 

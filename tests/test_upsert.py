@@ -1,6 +1,9 @@
 """Keyed upserts: replacement, replay of a batch, new columns, bucket-local rewrites."""
 
 import os
+import shutil
+
+import pytest
 
 from ledgerline.streaming.upsert import (
     BUCKET,
@@ -78,3 +81,19 @@ def test_compact_folds_inserts_without_changing_rows(spark, scratch):
     upsert_batch(spark.createDataFrame([(5, "w")], "k long, v string"), 10, root, ["k"], buckets=4)
     assert read_target(spark, root).where("k = 5").first()["v"] == "w"
     assert read_target(spark, root).count() == 30
+
+
+def test_batches_go_on_after_a_compaction_and_its_clean_up(spark, scratch):
+    from ledgerline.streaming.upsert import compact
+    root = f"{scratch}/t"
+    batch = lambda i: spark.range(i * 10, i * 10 + 10).selectExpr("id AS k", f"'v{i}' AS v")
+    for i in range(3):
+        upsert_batch(batch(i), i, root, ["k"], buckets=4)
+    compact(spark, root)
+    for version in obsolete_versions(spark, root):
+        shutil.rmtree(f"{root}/version={version:012d}")
+    upsert_batch(batch(2), 2, root, ["k"], buckets=4)  # replayed after a restart
+    upsert_batch(batch(3), 3, root, ["k"], buckets=4)
+    assert sorted(r["k"] for r in read_target(spark, root).collect()) == list(range(40))
+    with pytest.raises(ValueError):
+        upsert_batch(batch(0), 0, root, ["k"], buckets=4)
