@@ -74,7 +74,8 @@ def _blocks_of_lines(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.n
 def _describe(rarity: np.ndarray, percent: int, least_words: int):
     """Task: every line of enough words with its set's size, key, sketch and prefix.
 
-    A line that repeats a set within its own text comes without a prefix.
+    A line without a prefix is compared with equal sets only: one that repeats a set within its own
+    text, or one so short that a single differing word takes it below the threshold.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -94,7 +95,7 @@ def _describe(rarity: np.ndarray, percent: int, least_words: int):
                 fresh = np.zeros(len(kept), bool)
                 fresh[first] = True
                 size = sizes[kept]
-                prefix = np.where(fresh, size - (size * percent + 99) // 100 + 1, 0)
+                prefix = np.where(fresh & (100 * size >= percent * (size + 1)), size - (size * percent + 99) // 100 + 1, 0)
                 ends = np.concatenate([[0], np.cumsum(prefix)])
                 at = np.repeat(offsets[:-1][kept] - ends[:-1], prefix) + np.arange(ends[-1])
                 yield pa.RecordBatch.from_arrays(
@@ -250,13 +251,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, percent: int = 80,
-                  least_words: int = 5) -> DataFrame:
+                  least_words: int = 1) -> DataFrame:
     """(id, line) of every line with a similar line before it, lines numbered from 0.
 
     "Before" means in a document of a smaller id, or higher up in the same one.  Lines are similar
     if their sets of words have a Jaccard similarity of ``percent`` or more.  Lines with fewer than
-    ``least_words`` distinct words say too little to be compared; rows with a null id or text have
-    no lines.  Ids should be unique.
+    ``least_words`` distinct words are left out, by default only those without words; rows with a
+    null id or text have no lines.  Ids should be unique.
     """
     prepare_tasks(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")

@@ -8,12 +8,12 @@ import pytest
 from ledgerline.llm import line_dedup
 
 
-def brute_force(rows, percent, least_words):
+def brute_force(rows, percent):
     lines = []
     for i, text in sorted((r for r in rows if r[0] is not None and r[1] is not None), key=lambda r: r[0]):
         for k, line in enumerate(text.split("\n")):
             found = set(re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), line)))
-            if len(found) >= least_words:
+            if found:
                 lines.append(((i, k), found))
     return {at for n, (at, x) in enumerate(lines)
             if any(100 * len(x & y) >= percent * len(x | y) for _, y in lines[:n])}
@@ -24,7 +24,7 @@ def test_later_matches_equal_brute_force(spark, monkeypatch, compare_rows):
     monkeypatch.setattr(line_dedup, "COMPARE_ROWS", compare_rows)
     rng = random.Random(compare_rows)
     vocabulary = [f"w{int(rng.paretovariate(0.7))}" for _ in range(300)]
-    pool = [[rng.choice(vocabulary) for _ in range(rng.choice([3, 6, 12, 40, 90]))] for _ in range(60)]
+    pool = [[rng.choice(vocabulary) for _ in range(rng.choice([1, 2, 3, 4, 5, 6, 12, 40, 90]))] for _ in range(60)]
     rows = []
     for i in range(70):
         text = []
@@ -36,7 +36,7 @@ def test_later_matches_equal_brute_force(spark, monkeypatch, compare_rows):
         rows.append((i * 7 % 71, "\n".join(text)))
     rows += [(100, None), (None, rows[3][1]), (101, ""), (102, "\n\n"), (103, rows[4][1].upper()), (104, "É a b c d e"), (105, "é a b c d e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    want = brute_force(rows, 80, 5)
+    want = brute_force(rows, 80)
     assert {tuple(r) for r in line_dedup.later_matches(docs).collect()} == want and len(want) > 30
 
     texts = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.remove_repeated_lines(docs).collect()}
@@ -53,3 +53,10 @@ def test_other_columns_and_empty_tables(spark):
     assert got.columns == [*docs.columns, "n_removed"]
     assert {tuple(r) for r in got.collect()} == {("b", "", 1, "x", 1), ("a", line, 2, None, 0)}
     assert line_dedup.remove_repeated_lines(docs.where("false")).count() == 0
+
+
+def test_short_lines_are_removed_too(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n\nHome\na b c d"), (2, "Home\n\nall rights reserved.\na b c\na b c d e")],
+                                 "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {1: ("All rights reserved.\n\nHome\na b c d", 0), 2: ("\na b c", 3)}
