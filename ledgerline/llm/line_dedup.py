@@ -7,6 +7,9 @@ these filters leave is verified on the full sets.
 
 The order only has to be the same everywhere, so rarity comes from a table of fixed size that counts
 words by hash over all texts.
+
+Rows that share an id are told apart by a row number, which takes the upper half of their lines'
+numbers, so (id, line) names one line and orders all of them.
 """
 
 from __future__ import annotations
@@ -16,9 +19,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from ledgerline.llm import text as words
 from ledgerline.llm.frames import bound, prepare_tasks, restricted_to, sliced, small
@@ -30,6 +33,36 @@ RARITY_CELLS = 1 << 16
 COMPARE_ROWS = 4000
 # Repeated line sets to broadcast at most.
 BROADCAST_LINES = 1_000_000
+# Bits of a line's number below its row's.
+LINE_BITS = 32
+
+
+def _row_and_number(line: str) -> tuple[Column, Column]:
+    """The row number in a line's number, and the line's place in that row's text."""
+    return F.shiftright(line, LINE_BITS), F.col(line).bitwiseAND(F.lit((1 << LINE_BITS) - 1)).cast("int")
+
+
+def number_rows(docs: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` with ``_row``: 0, or where rows share an id, different numbers.
+
+    Such rows are numbered in the order of a digest of all their columns, so the same rows come
+    first however the table is read.
+    """
+    ids = docs.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
+    shared = stored(ids.where("n > 1").select(id_col), "shared-ids")
+    n = shared.count()
+    if not n:
+        return docs.withColumn("_row", F.lit(0).cast("bigint"))
+    digest = F.sha2(F.to_json(F.struct(*[docs[c] for c in docs.columns])), 256)
+    rows = stored(restricted_to(docs.withColumn("_digest", digest), shared, id_col).sort(id_col, "_digest").drop("_digest")
+                  .withColumn("_row", F.monotonically_increasing_id()), "rows")
+    # These ids leave gaps between partitions (from bit 33 on); close them to fit the numbers in half a bigint.
+    part, place = F.shiftright("_row", 33).cast("int"), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = {r["part"]: r["n"] for r in rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    starts = np.cumsum([0, *(sizes.get(i, 0) for i in range(max(sizes)))]).tolist()
+    rows = rows.withColumn("_row", F.get(F.array(*[F.lit(x).cast("bigint") for x in starts]), part) + place)
+    alone = docs.join(small(shared, n), id_col, "left_anti").withColumn("_row", F.lit(0).cast("bigint"))
+    return alone.unionByName(rows)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,6 +115,7 @@ def _describe(rarity: np.ndarray, percent: int, least_words: int):
             for owner, number, lines in _blocks_of_lines(batch.column(1).to_pylist()):
                 tokens, offsets = line_sets(lines, rarity)
                 sizes = np.diff(offsets)
+                number = number + (batch.column(2).to_numpy()[owner] << LINE_BITS)
                 kept = np.flatnonzero(sizes >= least_words)
                 if not len(kept):
                     continue
@@ -99,7 +133,7 @@ def _describe(rarity: np.ndarray, percent: int, least_words: int):
                 ends = np.concatenate([[0], np.cumsum(prefix)])
                 at = np.repeat(offsets[:-1][kept] - ends[:-1], prefix) + np.arange(ends[-1])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner[kept])), pa.array(number[kept], pa.int32()),
+                    [batch.column(0).take(pa.array(owner[kept])), pa.array(number[kept], pa.int64()),
                      pa.array(size, pa.int32()), words.signed(key_a), words.signed(key_b), words.signed(odd_a),
                      words.signed(odd_b), pa.array(fresh),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.signed(tokens[at]))],
@@ -159,7 +193,7 @@ def _candidates(percent: int, most: int | None, every: bool):
             table = table.combine_chunks()
             if not whole:
                 nothing = {"other": pa.nulls(table.num_rows, table.schema.field("id").type),
-                           "other_line": pa.nulls(table.num_rows, pa.int32())}
+                           "other_line": pa.nulls(table.num_rows, pa.int64())}
                 for name, column in nothing.items():
                     table = table.append_column(name, column)
                 yield from table.to_batches()
@@ -204,7 +238,7 @@ def _matches(rows: DataFrame, percent: int, every: bool) -> DataFrame:
     """Distinct candidate pairs (id, line, other, other_line) among prefix rows, later lines first."""
     kind = rows.schema["id"].dataType
     schema = StructType([*rows.schema.fields, StructField("block", LongType()), StructField("other", kind),
-                         StructField("other_line", IntegerType())])
+                         StructField("other_line", LongType())])
 
     def compared(df: DataFrame, most: int | None) -> DataFrame:
         dealt = df.repartition("token", "block") if most is None else df.repartition("token")
@@ -227,21 +261,23 @@ def _matches(rows: DataFrame, percent: int, every: bool) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Later lines (id, line) of pairs whose full word sets reach the threshold."""
     both = pairs.select("id", "line").union(pairs.select("other", "other_line")).distinct()
-    lines = stored(both.groupBy("id").agg(F.collect_set("line").alias("lines")), "lines")
-    held = texts.join(small(lines, lines.count()), "id").select("id", "text", "lines")
+    row, number = _row_and_number("line")
+    lines = stored(both.groupBy("id", row.alias("row")).agg(F.collect_set(number).alias("lines")), "lines")
+    held = texts.join(small(lines, lines.count()), ["id", "row"]).select("id", "text", "lines", "row")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = np.zeros(RARITY_CELLS, np.int64)
         for batch in batches:
-            for i, (text, wanted) in enumerate(zip(batch.column(1), batch.column(2))):
+            for i, (text, wanted, row) in enumerate(zip(*batch.columns[1:])):
                 wanted = wanted.as_py()
                 split = text.as_py().encode("utf-8", "surrogatepass").split(b"\n")
                 tokens, offsets = line_sets([split[k] for k in wanted], nothing)
+                numbers = [(row.as_py() << LINE_BITS) + k for k in wanted]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array([i] * len(wanted))), pa.array(wanted, pa.int32()),
+                    [batch.column(0).take(pa.array([i] * len(wanted))), pa.array(numbers, pa.int64()),
                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words.signed(tokens))], ["id", "line", "words"])
 
-    tokens = stored(held.mapInArrow(sets, StructType([held.schema["id"], StructField("line", IntegerType()),
+    tokens = stored(held.mapInArrow(sets, StructType([held.schema["id"], StructField("line", LongType()),
                                                       StructField("words", ArrayType(LongType()))])), "words")
     other = tokens.select(F.col("id").alias("other"), F.col("line").alias("other_line"), F.col("words").alias("of_other"))
     shared = F.size(F.array_intersect("words", "of_other"))
@@ -251,24 +287,31 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, percent: int = 80,
-                  least_words: int = 1) -> DataFrame:
+                  least_words: int = 1, row_col: str | None = None) -> DataFrame:
     """(id, line) of every line with a similar line before it, lines numbered from 0.
 
     "Before" means in a document of a smaller id, or higher up in the same one.  Lines are similar
     if their sets of words have a Jaccard similarity of ``percent`` or more.  Lines with fewer than
     ``least_words`` distinct words are left out, by default only those without words; rows with a
-    null id or text have no lines.  Ids should be unique.
+    null id or text have no lines.
+
+    Rows that share an id come in the order of ``row_col``, by default as ``number_rows`` has them,
+    and the lines of row ``n`` are numbered from ``n << LINE_BITS``.
     """
     prepare_tasks(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
+    if row_col is None:
+        docs, row_col = number_rows(docs.select(id_col, text_col), id_col), "_row"
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(row_col).alias("row"))
+                 .where("id is not null and text is not null"))
     rarity = word_rarity(texts.select("text"))
     schema = StructType([texts.schema["id"], *StructType.fromDDL(
-        "line int, size int, key_a long, key_b long, odd_a long, odd_b long, fresh boolean, prefix array<long>").fields])
+        "line long, size int, key_a long, key_b long, odd_a long, odd_b long, fresh boolean, prefix array<long>").fields])
     lines = stored(texts.mapInArrow(_describe(rarity, percent, least_words), schema), "lines")
-    repeated = stored(lines.where("fresh").groupBy("key_a", "key_b").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
-                           .where("n > 1").drop("n"), "repeated")
+    first = F.min(F.struct("id", "line")).alias("first")
+    repeated = stored(lines.where("fresh").groupBy("key_a", "key_b").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1")
+                           .select("key_a", "key_b", F.col("first.id").alias("first"), F.col("first.line").alias("first_line")), "repeated")
     marked = lines.join(small(repeated, repeated.count(), BROADCAST_LINES), ["key_a", "key_b"], "left")
-    is_first = F.col("fresh") & F.coalesce(F.col("id") == F.col("first"), F.lit(True))
+    is_first = F.col("fresh") & F.coalesce((F.col("id") == F.col("first")) & (F.col("line") == F.col("first_line")), F.lit(True))
     copies = marked.where(~is_first).select("id", "line")
     prefixes = marked.where(is_first).select(F.posexplode("prefix").alias("place", "token"), "id", "line", "size", "odd_a", "odd_b")
 
@@ -287,13 +330,20 @@ def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without later matches in their texts, and ``n_removed``, the lines taken out of each."""
-    removed = stored(later_matches(docs, id_col, text_col, **options).groupBy("id").agg(F.collect_list("line").alias("_removed"))
-                     .withColumnRenamed("id", "_id"), "removed")
+    """``docs`` without later matches in their texts, and ``n_removed``, the lines taken out of each.
+
+    Of equal rows with one id, one keeps its lines.
+    """
+    columns = [c for c in docs.columns if c != "n_removed"]
+    docs = number_rows(docs, id_col)
+    row, number = _row_and_number("line")
+    removed = stored(later_matches(docs, id_col, text_col, row_col="_row", **options)
+                     .groupBy(F.col("id").alias("_id"), row.alias("_of_row")).agg(F.collect_list(number).alias("_removed")), "removed")
     lines = F.split(F.col(text_col), "\n")
     kept = lambda found: F.array_except(F.sequence(F.lit(0), F.size(found) - 1), F.col("_removed"))
     text = bound(lines, lambda found: F.array_join(F.transform(kept(found), lambda i: F.get(found, i)), "\n"))
-    return (docs.join(small(removed, removed.count(), BROADCAST_LINES), docs[id_col] == removed["_id"], "left")
+    same = (docs[id_col] == removed["_id"]) & (docs["_row"] == removed["_of_row"])
+    return (docs.join(small(removed, removed.count(), BROADCAST_LINES), same, "left")
                 .select(*[F.when(F.col("_removed").isNull(), docs[text_col]).otherwise(text).alias(c) if c == text_col
-                          else docs[c] for c in docs.columns if c != "n_removed"],
+                          else docs[c] for c in columns],
                         F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed")))

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from ledgerline.llm import line_dedup
 
 
@@ -60,3 +61,18 @@ def test_short_lines_are_removed_too(spark):
                                  "doc_id long, text string")
     got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert got == {1: ("All rights reserved.\n\nHome\na b c d", 0), 2: ("\na b c", 3)}
+
+
+def test_rows_that_share_an_id_keep_one_copy_of_each_line(spark):
+    twice, other = "one two three four five six\nHome", "one two three four five seven eight\nHome\nnothing like it"
+    rows = [(1, twice), (1, twice), (2, twice), (3, other), (3, "Home\nnothing like it"), (4, "alone here"), (None, twice), (None, twice)]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in rows], "doc_id long, text string, n_chars int").repartition(5)
+    for part in (docs, docs.coalesce(1)):
+        got = line_dedup.remove_repeated_lines(part).collect()
+        of = lambda i: sorted((r["text"], r["n_removed"]) for r in got if r["doc_id"] == i)
+        assert of(1) == [("", 2), (twice, 0)] and of(2) == [("", 2)] and of(4) == [("alone here", 0)]
+        assert of(None) == [(twice, 0)] * 2
+        # "Home" is gone from both rows, and one of them keeps the line they share.
+        assert sorted(x for text, _ in of(3) for x in text.split("\n") if x) == ["nothing like it", other.split("\n")[0]]
+    left = corpus_pipeline.remove_repeated_lines(spark, docs.where("doc_id = 1"), "").collect()
+    assert [tuple(r) for r in left] == [(1, twice, len(twice))]
