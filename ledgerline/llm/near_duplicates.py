@@ -65,13 +65,17 @@ def signatures(shingles: np.ndarray, bands: np.ndarray, percent: int, cells: int
 
 
 def _describe(width: int, percent: int, cells: int):
-    """Task: per document its set's size and 128-bit key, with signatures where the key is new here."""
+    """Task: per document its set's size and 128-bit key, with signatures where the key is new here.
+
+    Rows with a null id link with nothing, so they neither get signatures nor make a key known.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         bands = size_bands(percent, 1 << 24)
         for batch in sliced(batches):
             sizes, keys_a, keys_b, found = [], [], [], []
-            for shingles in words.shingle_sets(batch.column(1).to_pylist(), width):
+            has_id = batch.column(0).is_valid().to_pylist()
+            for named, shingles in zip(has_id, words.shingle_sets(batch.column(1).to_pylist(), width)):
                 if len(shingles) > bands[-2]:
                     bands = size_bands(percent, 2 * len(shingles))
                 sizes.append(len(shingles))
@@ -81,8 +85,10 @@ def _describe(width: int, percent: int, cells: int):
                 key = (int(shingles.sum(dtype=np.uint64).view(np.int64)),
                        int(np.bitwise_xor.reduce(words.mix(shingles + _SALT)).view(np.int64)))
                 keys_a.append(key[0]), keys_b.append(key[1])
-                found.append(None if key in seen else signatures(shingles, bands, percent, cells).view(np.int64))
-                seen.add(key)
+                fresh = named and key not in seen
+                found.append(signatures(shingles, bands, percent, cells).view(np.int64) if fresh else None)
+                if named:
+                    seen.add(key)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys_a, pa.int64()),
                  pa.array(keys_b, pa.int64()), pa.array(found, pa.list_(pa.int64()))],

@@ -76,3 +76,10 @@ def test_sketches_never_overrate_a_difference():
         b = np.concatenate([a[n // 10:], rng.integers(-2**63, 2**63, n // 4)])
         x, y = nd._folded([nd.sketch(a), nd.sketch(b)])
         assert np.bitwise_count(x ^ y).sum() <= len(set(a) ^ set(b))
+
+
+def test_copy_without_id_does_not_hide_later_copies(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(None, text), (1, text), (2, text + " more")], "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: r["component_id"] for r in nd.near_duplicate_groups(docs).collect()}
+    assert got[1] == got[2] == 1
