@@ -42,6 +42,18 @@ def restricted_to(df: DataFrame, ids: DataFrame, key: str, most: int = BROADCAST
     return df.join(small(ids, ids.count(), most), key, "left_semi")
 
 
+def join_counted(rows: DataFrame, counts: DataFrame, keys: list[str], n: str = "n") -> DataFrame:
+    """``rows`` joined with ``counts``, a stored table of distinct ``keys`` and how many of the rows have them.
+
+    A key with more than a 100,000th of all rows is one of 100,000 at most.  Those keys are broadcast,
+    so no task receives all rows of a frequent one; the rest is joined by a shuffle.
+    """
+    total = counts.agg(F.sum(n)).first()[0] or 0
+    is_frequent = F.col(n) > max(1000, total // 100_000)
+    frequent, others = F.broadcast(counts.where(is_frequent)), counts.where(~is_frequent)
+    return rows.join(frequent, keys).unionByName(rows.join(frequent, keys, "left_anti").join(others, keys))
+
+
 def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """Batches cut to ``rows`` rows, so what a task makes of them stays small."""
     for batch in batches:

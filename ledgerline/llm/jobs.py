@@ -13,6 +13,7 @@ from ledgerline.llm import (
     line_dedup,
     mixing,
     near_duplicates,
+    passages,
     pseudonyms,
     quality_rules,
     toxicity,
@@ -109,3 +110,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     is_out = held_out(F.col("doc_id"), 3, 1)
     judged = language_id.predict_language(docs.select("doc_id", "text"), language_id.fit_prototypes(docs.where(~is_out)))
     return judged.select("doc_id", is_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its words, those in passages of 35 words that occur elsewhere too, and a digest of the rest."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    n_kept = F.when(F.col("kept") != "", F.length("kept") - F.length(F.replace("kept", F.lit(" "), F.lit(""))) + 1).otherwise(0)
+    return (passages.remove_repeated_passages(docs, width=35).select("doc_id", "n_removed", kept.alias("kept"))
+                    .select("doc_id", (n_kept + F.col("n_removed")).alias("n_words"), "n_removed",
+                            F.sha2("kept", 256).alias("kept_sha256")))

@@ -1,6 +1,6 @@
 """Vectorised word and shingle hashing for tasks that read whole texts in Arrow batches.
 
-A word is a maximal run of bytes other than ASCII white space, with A-Z lower-cased.  Words
+A word is a maximal run of bytes other than ASCII white space, by default with A-Z lower-cased.  Words
 become 64-bit polynomial hashes computed over many texts at once, so the cost is a few
 nanoseconds a character and memory follows the block size, not the batch.
 """
@@ -19,6 +19,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _MULTIPLIERS = np.random.RandomState(7).randint(1, 2**63 - 1, 8, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 _BYTE = np.random.RandomState(11).randint(1, 2**63 - 1, 256, dtype=np.int64).astype(np.uint64) | np.uint64(1)
+_CASED = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _POWERS: dict[str, np.ndarray] = {}
 
@@ -60,14 +61,17 @@ def blocks(texts: list[str | None], block_bytes: int = BLOCK_BYTES) -> Iterator[
         yield first, held
 
 
-def word_hashes(texts: list[bytes], breaks: bytes = b"\n") -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` in order, and where each text's words start (n + 1 offsets)."""
+def word_hashes(texts: list[bytes], breaks: bytes = b"\n", *, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` in order, and where each text's words start (n + 1 offsets).
+
+    ``cased`` keeps A-Z and a-z apart.
+    """
     joined = np.frombuffer(b"\n" + breaks.join(texts) + b"\n", np.uint8)
     space = _SPACE[joined]
     turns = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = turns[0::2], turns[1::2]
     up, down = _powers(len(joined) + 1)
-    sums = np.cumsum(_BYTE[joined] * up[: len(joined)], dtype=np.uint64)
+    sums = np.cumsum((_CASED if cased else _BYTE)[joined] * up[: len(joined)], dtype=np.uint64)
     hashes = mix((sums[ends - 1] - sums[starts - 1]) * down[starts])
     ends_of_texts = np.cumsum([len(t) + len(breaks) for t in texts])
     return hashes, np.concatenate([[0], np.searchsorted(starts, ends_of_texts)])
@@ -105,6 +109,25 @@ def sequence_hashes(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(runs + np.diff(offsets).astype(np.uint64) * _MULTIPLIERS[7])
 
 
+class Runs:
+    """Hashes of any runs of a sequence of word hashes, each from two sums."""
+
+    def __init__(self, words: np.ndarray):
+        up, self._down = _powers(len(words) + 1)
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)], dtype=np.uint64)])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One hash for each ``words[start:end]``, order and length included."""
+        runs = (self._sums[ends] - self._sums[starts]) * self._down[starts]
+        return mix(runs + (ends - starts).astype(np.uint64) * _MULTIPLIERS[7])
+
+
+def word_starts(text: bytes) -> np.ndarray:
+    """Where each word of ``text`` starts."""
+    space = _SPACE[np.frombuffer(b"\n" + text, np.uint8)]
+    return np.flatnonzero(space[:-1] & ~space[1:])
+
+
 def signed(values: np.ndarray) -> pa.Array:
     """Unsigned 64-bit hashes as a bigint column."""
     return pa.array(np.ascontiguousarray(values).view(np.int64))
