@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> str:
     parser.add_argument("--output_path")
     parser.add_argument("--config_path")
     parser.add_argument("--package", help="folder or .zip of the user functions that the spec names")
+    parser.add_argument("--quarantine_path", help="where extract puts CSV records that do not match their header, instead of failing")
     parser.add_argument("--stage_root")
     parser.add_argument("--run_time")
     parser.add_argument("--resume", action="store_true")
@@ -62,9 +63,12 @@ def main(argv: list[str] | None = None) -> str:
                                        stage_root=args.stage_root, run_time=run_time,
                                        resume=args.resume)
         return result.published
-    step = {"extract": pipelines.extract_step, "transform": pipelines.transform_step,
+    if args.step == "extract":
+        return pipelines.extract_step(spark, args.input_path or spec.source_location, args.output_path, spec,
+                                      quarantine_path=args.quarantine_path)
+    step = {"transform": pipelines.transform_step,
             "load": pipelines.load_step}[args.step]
-    return step(spark, args.input_path or spec.source_location, args.output_path or spec.destination_location, spec)
+    return step(spark, args.input_path, args.output_path or spec.destination_location, spec)
 
 
 if __name__ == "__main__":

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import sanitize_date, tenant_of
 from ledgerline.operators import approx, cleaning, graph, mapping, quality, snapshots
 from ledgerline.operators.quality import TXN_FIELDS
-from ledgerline.plans import batch, pipelines, spec_table
+from ledgerline.plans import batch, pipelines, spec_runs, spec_table
 from ledgerline.plans.spec import JobSpec
 from ledgerline.session import work_dir
 from ledgerline.sources import readers, sinks
@@ -338,3 +338,23 @@ def spec_preflight(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 table(spark, tables_dir, "udf_modules"),
                                 txn_lines_with_file(spark, tables_dir),
                                 table(spark, tables_dir, "card_txn"))
+
+
+def _feeds(spark: SparkSession, tables_dir: str) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
+    """Per source format the rows that specs read, and the columns that their steps may name."""
+    return {"csv": (txn_lines_with_file(spark, tables_dir), TXN_FIELDS),
+            "parquet": (table(spark, tables_dir, "card_txn"), spec_table.CARD_COLUMNS)}
+
+
+def spec_run_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid spec tried with its own functions: the first step with bad rows, if any."""
+    return spec_runs.spec_run_errors(table(spark, tables_dir, "job_specs"), table(spark, tables_dir, "udf_modules"),
+                                     table(spark, tables_dir, "udf_sources"), _feeds(spark, tables_dir))
+
+
+def tenant_spec_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tenant's newest valid spec run with the tenant's functions; a profile of each published column."""
+    root = work_dir(spark, "tenant-specs")
+    return spec_runs.run_tenant_specs(table(spark, tables_dir, "job_specs"), table(spark, tables_dir, "udf_modules"),
+                                      table(spark, tables_dir, "udf_sources"), _feeds(spark, tables_dir),
+                                      f"{root}/stages", rebase_uri(f"{root}/out"))

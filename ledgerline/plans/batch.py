@@ -11,9 +11,10 @@ and lines are then joined to their specs by file path, an equi-join.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,31 @@ from ledgerline.operators.paths import match_prefixes
 from ledgerline.operators.quality import TXN_FIELDS
 from ledgerline.plans import spec_table
 from ledgerline.plans.udfs import BUILTIN_FUNCTIONS
-from ledgerline.sources.fs import check_no_overlap
-from ledgerline.sources.sinks import cluster_for_partitioned_write, read_back, write_by_format
+from ledgerline.sources.fs import as_dir
+from ledgerline.sources.sinks import UnwritableColumnError, cluster_for_partitioned_write, write_by_format
 
 PathMap = Callable[[str], str]
 
 # Concurrent publish jobs in a batch run.
 PUBLISH_THREADS = 8
 
+# What a batch run records for every spec.
+STATUS = "tenant string, spec_id bigint, status string, detail string"
+
+log = logging.getLogger(__name__)
+
+
+def attempt(publish: Callable, spec) -> tuple[str, str | None]:
+    """Publish one spec's result.  Whatever goes wrong is its status and detail, so the other specs go on."""
+    try:
+        publish(spec)
+    except UnwritableColumnError as error:
+        return "unwritable", str(error)
+    except Exception as error:
+        log.exception("a spec's publish failed")
+        return "failed", str(error)[:1000]
+    return "published", None
+
 
 def lines_for_locations(lines: DataFrame, locations: DataFrame, location_col: str = "location",
                         file_col: str = "src_file") -> DataFrame:
@@ -39,7 +57,20 @@ def lines_for_locations(lines: DataFrame, locations: DataFrame, location_col: st
     return lines.join(pairs, file_col)
 
 
-def _dynamic_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
+def overlapping(folders: dict) -> set:
+    """Keys of the folders that are equal to, inside or above another one."""
+    found, outer = set(), None
+    # In this order all folders inside one follow it directly.
+    for path, key in sorted((as_dir(path), key) for key, path in folders.items()):
+        if outer and path.startswith(outer[0]):
+            found |= {outer[1], key}
+        else:
+            outer = path, key
+    return found
+
+
+def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
+    """Write ``df`` in partitions, replacing those that it has rows for."""
     df = cluster_for_partitioned_write(df, by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*by).parquet(path))
@@ -75,7 +106,7 @@ def ingest_by_spec(specs: DataFrame, csv_lines: DataFrame, card_rows: DataFrame,
         staged = (lines_for_locations(rows, sources)
                   .drop("location").withColumnRenamed("_spec_tenant", "tenant"))
         path = f"{root}/{name}"
-        _dynamic_partitioned(staged, path, ["tenant", "source"])
+        write_partitioned(staged, path, ["tenant", "source"])
         written = specs.sparkSession.read.schema(staged.schema).parquet(path)
         counts.append(written.groupBy("tenant", "source").agg(F.count(F.lit(1)).alias("_n")))
     stage_path = F.concat_ws("/", F.lit(root), F.col("format"), F.concat(F.lit("tenant="), "tenant"),
@@ -126,11 +157,13 @@ def _field_plans(chosen: DataFrame, fields) -> DataFrame:
 def batch_spec_runs_builtin(spark: SparkSession, specs: DataFrame, modules: DataFrame,
                             lines: DataFrame, stage_root: str, path_map: PathMap,
                             fields=TXN_FIELDS) -> DataFrame:
-    """Run the chosen specs in one plan, publish each to its destination, read all back.
+    """Run the chosen specs in one plan and publish each to its destination.
 
-    Every spec is validated first (invalid ones are never run); destinations of
-    different tenants must not overlap.  The batch is staged once, partitioned
-    by spec_id, and each spec publishes its own partition in its target format.
+    Every spec is validated first (invalid ones are never run).  The batch is staged
+    once, partitioned by spec_id, and each spec publishes its own partition in its
+    target format.  ``<stage_root>/statuses`` has a row for every spec: published, overlap
+    (its destination and another tenant's lie in each other, so neither publishes) or failed.
+    Returns the rows of those published.
     """
     chosen = builtin_csv_specs(specs, modules).checkpoint(eager=True)
     plans = _field_plans(chosen, fields)
@@ -145,33 +178,26 @@ def batch_spec_runs_builtin(spark: SparkSession, specs: DataFrame, modules: Data
         steps[f] = F.aggregate(calls, F.col(f).cast("string"), lambda acc, n: _apply_builtin(n, acc))
     result = with_plan.select("spec_id", "tenant", *[steps[f].alias(f) for f in fields])
     stage = f"{stage_root.rstrip('/')}/batch"
-    _dynamic_partitioned(result, stage, ["spec_id"])
-
-    # One row per chosen spec (at most one per tenant) comes to the driver to
-    # launch the publishes; the rows themselves stay in the staged batch.
-    runs = targets.select("spec_id", "tenant", "target", "destination").collect()
-    destinations = [path_map(r["destination"]) for r in runs]
-    for i, dest in enumerate(destinations):
-        check_no_overlap(destinations[:i] + destinations[i + 1:], dest)
-
-    staged_schema = result.schema
-    fields_schema = result.select(*fields).schema
-
-    def publish(job):
-        run, dest = job
-        part = (spark.read.schema(staged_schema).parquet(stage)
-                     .where(F.col("spec_id") == run["spec_id"]).select(*fields))
-        write_by_format(part, run["target"], dest, sources=[stage])
-        return read_back(spark, run["target"], dest, fields_schema).select(
-            F.lit(run["spec_id"]).cast("bigint").alias("spec_id"),
-            F.lit(run["tenant"]).alias("tenant"), *fields)
+    write_partitioned(result, stage, ["spec_id"])
+
+    # One small row per tenant comes to the driver to launch its publish.
+    runs = {r["spec_id"]: r for r in targets.drop("location").collect()}
+    destinations = {i: path_map(r["destination"]) for i, r in runs.items()}
+    statuses = {i: ("overlap", destinations[i]) for i in overlapping(destinations)}
+    ready = [i for i in runs if i not in statuses]
+
+    def publish(spec_id: int) -> None:
+        part = (spark.read.schema(result.schema).parquet(stage)
+                     .where(F.col("spec_id") == spec_id).select(*fields))
+        write_by_format(part, runs[spec_id]["target"], destinations[spec_id], sources=[stage])
 
     # Tenants' publishes are independent jobs; run them concurrently.
     with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-        published = list(pool.map(publish, zip(runs, destinations)))
-    if not published:
-        return result.limit(0)
-    return reduce(DataFrame.unionByName, published)
+        statuses.update(zip(ready, pool.map(partial(attempt, publish), ready)))
+    recorded = spark.createDataFrame([(runs[i]["tenant"], i, *s) for i, s in statuses.items()], STATUS)
+    recorded.write.mode("overwrite").parquet(f"{stage_root.rstrip('/')}/statuses")
+    published = recorded.where("status = 'published'").select("spec_id")
+    return spark.read.schema(result.schema).parquet(stage).join(published, "spec_id").select(result.columns)
 
 
 def spec_preflight(specs: DataFrame, modules: DataFrame, csv_lines: DataFrame,

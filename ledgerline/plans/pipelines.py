@@ -31,6 +31,7 @@ from ledgerline.plans.spec import JobSpec, SpecError
 from ledgerline.plans.transform import transform_by_spec
 from ledgerline.plans.udfs import bind_step
 from ledgerline.sources.fs import check_no_overlap, read_text, write_text
+from ledgerline.sources.ragged import land_csv_with_quarantine
 from ledgerline.sources.readers import STRICT, normalize_format, read_by_format, scan_csv, scan_stage
 from ledgerline.sources.sinks import (
     cluster_for_partitioned_write,
@@ -53,8 +54,13 @@ def _identity(path: str) -> str:
 # --- single steps -------------------------------------------------------------
 
 def extract_step(spark: SparkSession, input_path: str, output_path: str,
-                 spec: JobSpec | None = None, csv_mode: str = STRICT) -> str:
-    """Land ``input_path`` as a Parquet stage: a CSV tree, or the spec's source format."""
+                 spec: JobSpec | None = None, csv_mode: str = STRICT, quarantine_path: str | None = None) -> str:
+    """Land ``input_path`` as a Parquet stage: a CSV tree, or the spec's source format.
+
+    CSV records that do not match their header fail the step, or go to ``quarantine_path`` if it is given.
+    """
+    if quarantine_path and (spec is None or normalize_format(spec.source_type) == "csv"):
+        return land_csv_with_quarantine(spark, input_path, output_path, quarantine_path)
     if spec is not None:
         df = read_by_format(spark, spec.source_type, input_path, csv_mode)
     else:

@@ -89,7 +89,10 @@ def load_yaml_mapping(text: str) -> dict | None:
 
 
 def parse_spec_text(text: str | None) -> dict:
-    """Parse one spec document into a plain record (see ``SPEC_RECORD_DDL``)."""
+    """Parse one spec document into a plain record (see ``SPEC_RECORD_DDL``).
+
+    Steps come without their ``spark_type``, which Spark resolves.
+    """
     doc = load_yaml_mapping(text) if isinstance(text, str) else None
     if doc is None:
         return {"yaml_ok": False, "source_location": None, "source_type": None,
@@ -105,12 +108,11 @@ def parse_spec_text(text: str | None) -> dict:
     steps = []
     for item in raw_steps:
         item = item if isinstance(item, dict) else {}
-        declared = _declared_type(item)
         steps.append({
             "udf_name": _text_keep_empty(item.get("udfName")),
             "udf_file": _text_keep_empty(item.get("udfFile")),
-            "declared": declared,
-            "spark_type": resolve_return_type(declared) if declared is not None else None,
+            "declared": _declared_type(item),
+            "spark_type": None,
             "features": _text_list(item.get("features")),
         })
     return {
@@ -135,7 +137,7 @@ class Step:
 
 @dataclass
 class JobSpec:
-    """A parsed spec, for running one job from the driver."""
+    """A parsed spec, for running one job from the driver.  Parsing needs an active session."""
 
     source_location: str | None
     source_type: str | None
@@ -149,9 +151,10 @@ class JobSpec:
         record = parse_spec_text(text)
         if not record["yaml_ok"]:
             raise SpecError("invalid_yaml", "the spec is not a valid YAML mapping")
+        steps = [Step(**{**s, "spark_type": resolve_return_type(s["declared"])}) for s in record["steps"]]
         return cls(record["source_location"], record["source_type"],
                    record["destination_location"], record["target_type"],
-                   record["owners"], [Step(**s) for s in record["steps"]])
+                   record["owners"], steps)
 
     @classmethod
     def from_path(cls, spark, path: str) -> "JobSpec":

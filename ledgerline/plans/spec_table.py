@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType
 
 from ledgerline.session import checkpoint_root, ship_library
 from ledgerline.plans.spec import SPEC_RECORD_DDL, parse_spec_text
+from ledgerline.plans.types import resolved_return_types
 from ledgerline.plans.udfs import BUILTIN_FUNCTIONS, RUNNABLE_STATUSES
 from ledgerline.operators.quality import TXN_FIELDS
 
@@ -49,6 +50,10 @@ def parsed_specs(specs: DataFrame, text_col: str = "yaml_text") -> DataFrame:
     checkpoint_root(spark)
     parsed = specs.withColumn("spec", F.from_json(_parse_yaml_batch(F.col(text_col)),
                                                   SPEC_RECORD_DDL))
+    types = resolved_return_types(F.col("spec.steps.declared"))
+    typed = F.transform("spec.steps", lambda step, i: step.withField("spark_type", F.get(F.col("_types"), i)))
+    parsed = (parsed.withColumn("_types", types)
+                    .withColumn("spec", F.col("spec").withField("steps", typed)).drop("_types"))
     return parsed.checkpoint(eager=True)
 
 

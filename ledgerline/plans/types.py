@@ -1,224 +1,66 @@
-"""Resolve a step's declared ``returnType`` to a Spark type string.
+"""Resolve a step's declared ``returnType`` with Spark's own parser of SQL types.
 
-The spec vocabulary is a handful of names (``string``, ``int``, ``decimal``,
-``null`` ...).  Beyond those, any Spark SQL type string is accepted in any case
-and returned in Spark's canonical lower-case form (``Int`` -> ``int``, ``long``
--> ``bigint``, ``array<string>``, ``decimal(12,2)``).  Bare ``array``, ``map`` and
-``struct`` are rejected because they name no element types.
+Any type string that Spark accepts is valid, in any case, and is returned in Spark's canonical form
+(``Int`` -> ``int``, ``long`` -> ``bigint``, ``decimal`` -> ``decimal(10,0)``).  Bare ``array``, ``map``
+and ``struct`` name no element types, so Spark rejects them.  The one name that only specs have is
+``null``, the type of a function that returns nothing.
 
-This runs per spec step inside tasks (specs are data), so it is plain Python
-that needs no JVM; tests check it against Spark SQL's own ``CAST``.
+A declared type is parsed as an array's element: unlike a column, that can hold nothing but a type.
 """
 
 from __future__ import annotations
 
-import re
-
-# Names of the spec vocabulary and the Spark type each one declares.
-SPEC_TYPE_NAMES = {
-    "string": "string",
-    "int": "int",
-    "boolean": "boolean",
-    "float": "float",
-    "double": "double",
-    "date": "date",
-    "timestamp": "timestamp",
-    "binary": "binary",
-    "decimal": "decimal(10,0)",
-    "null": "void",
-}
-
-# Spark SQL primitive type names and their aliases, with the canonical name of each.
-PRIMITIVE_ALIASES = {
-    "boolean": "boolean",
-    "tinyint": "tinyint", "byte": "tinyint",
-    "smallint": "smallint", "short": "smallint",
-    "int": "int", "integer": "int",
-    "bigint": "bigint", "long": "bigint",
-    "float": "float", "real": "float",
-    "double": "double",
-    "date": "date",
-    "timestamp": "timestamp", "timestamp_ltz": "timestamp",
-    "timestamp_ntz": "timestamp_ntz",
-    "string": "string",
-    "binary": "binary",
-    "void": "void",
-    "variant": "variant",
-}
-
-DECIMAL_NAMES = ("decimal", "dec", "numeric")
-MAX_DECIMAL_PRECISION = 38
-YEAR_MONTH_FIELDS = ("year", "month")
-DAY_TIME_FIELDS = ("day", "hour", "minute", "second")
-
-_TOKEN = re.compile(r"\s*(?:(`(?:[^`]|``)*`)|([A-Za-z_][A-Za-z0-9_]*)|(\d+)|('(?:[^'\\]|\\.)*')|(.))")
-
-
-class TypeStringError(ValueError):
-    pass
-
-
-def _tokens(text: str) -> list[str]:
-    out, pos = [], 0
-    text = text.rstrip()
-    while pos < len(text):
-        m = _TOKEN.match(text, pos)
-        if not m or m.end() == pos:
-            raise TypeStringError(text)
-        out.append(m.group(0).strip())
-        pos = m.end()
-    return out
-
-
-class _Parser:
-    def __init__(self, text: str):
-        self.toks = _tokens(text)
-        self.i = 0
-
-    def peek(self) -> str | None:
-        return self.toks[self.i] if self.i < len(self.toks) else None
-
-    def take(self) -> str:
-        tok = self.peek()
-        if tok is None:
-            raise TypeStringError("unexpected end")
-        self.i += 1
-        return tok
-
-    def expect(self, tok: str) -> None:
-        if self.take() != tok:
-            raise TypeStringError(f"expected {tok}")
-
-    def word(self) -> str:
-        tok = self.take()
-        if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", tok):
-            raise TypeStringError(tok)
-        return tok.lower()
-
-    def number(self) -> int:
-        tok = self.take()
-        if not tok.isdigit():
-            raise TypeStringError(tok)
-        return int(tok)
-
-    def data_type(self) -> str:
-        name = self.word()
-        if name in PRIMITIVE_ALIASES:
-            return PRIMITIVE_ALIASES[name]
-        if name in DECIMAL_NAMES:
-            precision, scale = 10, 0
-            if self.peek() == "(":
-                self.take()
-                precision = self.number()
-                if self.peek() == ",":
-                    self.take()
-                    scale = self.number()
-                self.expect(")")
-            if not (1 <= precision <= MAX_DECIMAL_PRECISION) or scale > precision:
-                raise TypeStringError("bad decimal")
-            return f"decimal({precision},{scale})"
-        if name in ("char", "character", "varchar"):
-            self.expect("(")
-            self.number()
-            self.expect(")")
-            # Length-limited strings hold plain strings in a function's result.
-            return "string"
-        if name == "interval":
-            return self.interval()
-        if name == "array":
-            self.expect("<")
-            element = self.data_type()
-            self.expect(">")
-            return f"array<{element}>"
-        if name == "map":
-            self.expect("<")
-            key = self.data_type()
-            self.expect(",")
-            value = self.data_type()
-            self.expect(">")
-            return f"map<{key},{value}>"
-        if name == "struct":
-            return self.struct()
-        raise TypeStringError(name)
-
-    def interval(self) -> str:
-        start = self.word()
-        end = start
-        if self.peek() is not None and self.peek().lower() == "to":
-            self.take()
-            end = self.word()
-        for fields in (YEAR_MONTH_FIELDS, DAY_TIME_FIELDS):
-            if start in fields and end in fields and fields.index(start) <= fields.index(end):
-                return f"interval {start}" if start == end else f"interval {start} to {end}"
-        raise TypeStringError("bad interval")
-
-    def struct(self) -> str:
-        self.expect("<")
-        fields = []
-        if self.peek() == ">":
-            self.take()
-            return "struct<>"
-        while True:
-            tok = self.take()
-            if tok.startswith("`"):
-                name = tok[1:-1].replace("``", "`")
-            elif re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", tok):
-                name = tok
-            else:
-                raise TypeStringError(tok)
-            if self.peek() == ":":
-                self.take()
-            ftype = self.data_type()
-            if self.peek() is not None and self.peek().lower() == "not":
-                self.take()
-                if self.word() != "null":
-                    raise TypeStringError("expected null")
-            if self.peek() is not None and self.peek().lower() == "comment":
-                self.take()
-                if not self.take().startswith("'"):
-                    raise TypeStringError("bad comment")
-            fields.append(f"{name}:{ftype}")
-            tok = self.take()
-            if tok == ">":
-                break
-            if tok != ",":
-                raise TypeStringError(tok)
-        return "struct<" + ",".join(fields) + ">"
-
-
-def canonical_type_string(text: str) -> str | None:
-    """Spark's canonical lower-case form of a SQL type string, or None if invalid."""
-    try:
-        parser = _Parser(text)
-        result = parser.data_type()
-        if parser.peek() is not None:
-            return None
-        return result
-    except TypeStringError:
+import json
+
+import pandas as pd
+from pyspark.errors import PySparkException
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+
+NULL_TYPE = "null"
+
+_PARSER = ("org.apache.spark.sql.api.python.PythonSQLUtils", "ddlToJson")
+
+
+def _schema_text(declared: str) -> str | None:
+    """The type as a schema to parse; None for text with SQL comments, which could hide what follows."""
+    if "--" in declared or "/*" in declared:
         return None
+    return f"value array<{'void' if declared == NULL_TYPE else declared}>"
+
 
+def _only_type(schema: StructType) -> DataType | None:
+    """The one type in a parsed schema, or None if the text went on with more columns."""
+    return schema.fields[0].dataType.elementType if len(schema.fields) == 1 else None
 
-def resolve_return_type(declared) -> str | None:
-    """Spark type string for a declared ``returnType``; None when it is invalid.
 
-    ``declared`` is the value as written in the spec: a string, ``None`` for a
-    YAML null (the null type), or missing altogether (pass ``MISSING``).
-    """
-    if declared is MISSING:
+def resolve_return_type(declared: str | None) -> str | None:
+    """Spark's type string for a declared ``returnType`` (None when absent), or None when it is invalid."""
+    text = _schema_text(declared) if declared is not None else None
+    if text is None:
         return None
-    if declared is None:
-        return SPEC_TYPE_NAMES["null"]
-    text = declared if isinstance(declared, str) else str(declared)
-    if text in SPEC_TYPE_NAMES:
-        return SPEC_TYPE_NAMES[text]
-    if text.strip().lower() in ("array", "map", "struct"):
+    try:
+        kind = _only_type(DataType.fromDDL(text))
+    except PySparkException:
         return None
-    return canonical_type_string(text)
+    return kind.simpleString() if kind else None
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _schema_texts(declared: pd.Series) -> pd.Series:
+    return declared.map(lambda types: None if types is None else [None if t is None else _schema_text(t) for t in types])
 
 
-class _Missing:
-    def __repr__(self) -> str:
-        return "MISSING"
+@F.pandas_udf(ArrayType(StringType()))
+def _type_strings(parsed: pd.Series) -> pd.Series:
+    def type_string(schema: str | None) -> str | None:
+        kind = _only_type(StructType.fromJson(json.loads(schema))) if schema else None
+        return kind.simpleString() if kind else None
+    return parsed.map(lambda schemas: None if schemas is None else [type_string(s) for s in schemas])
 
 
-MISSING = _Missing()
+def resolved_return_types(declared: Column) -> Column:
+    """:func:`resolve_return_type` for every element of an array column."""
+    parse = lambda text: F.try_reflect(*[F.lit(x) for x in _PARSER], text)
+    return _type_strings(F.transform(_schema_texts(declared), parse))

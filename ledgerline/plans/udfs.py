@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import importlib
 import os
+import re
 import shutil
 import tempfile
 from collections.abc import Callable
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ledgerline.functions.columns import sanitize_date
+from ledgerline.plans.guarded import date_rule
 from ledgerline.plans.spec import SpecError, Step
 from ledgerline.sources.fs import qualify
 
@@ -32,12 +34,20 @@ BUILTIN_FUNCTIONS: dict[str, ColumnFn] = {
     "sanitize_date": sanitize_date,
 }
 
-def register_builtin(name: str, fn: ColumnFn) -> None:
+# The same functions as calls on single values, for runs that guard every call.
+BUILTIN_CALLS: dict[str, Callable] = {"sanitize_date": date_rule}
+
+
+def register_builtin(name: str, fn: ColumnFn, call: Callable | None = None) -> None:
     """Make a native ``Column -> Column`` function available to specs by name,
-    without a package.  Checks over the upload table see the same names."""
+    without a package.  Checks over the upload table see the same names.
+    ``call`` does the same to one value; guarded runs need it."""
     if not callable(fn):
         raise TypeError(f"{name} is not callable")
     BUILTIN_FUNCTIONS[name] = fn
+    BUILTIN_CALLS.pop(name, None)
+    if call is not None:
+        BUILTIN_CALLS[name] = call
 
 
 # Binding outcomes; only the first two can run.
@@ -93,27 +103,26 @@ def local_binding_status(step: Step) -> str:
     return "ok" if callable(getattr(module, str(step.udf_name), None)) else "not_callable"
 
 
-def _spark_type(spark: SparkSession, type_string: str) -> DataType:
-    return DataType.fromDDL(type_string)
+def _result_type(type_string: str) -> DataType:
+    """The type of a function's results: text of limited length is held as plain text."""
+    return DataType.fromDDL(re.sub(r"\b(var)?char\(\d+\)", "string", type_string))
 
 
 def bind_step(spark: SparkSession, step: Step, *, use_arrow: bool = False) -> ColumnFn:
-    """The column function a step applies.
+    """The column function a step applies, with results of its declared type.
 
-    Raises ``ModuleNotFoundError`` for a missing package or module, ``TypeError``
-    for a missing or non-callable attribute and ``SpecError`` for an unknown
-    built-in or an invalid return type.  ``use_arrow`` opts a step into
-    Arrow-batched evaluation; the default keeps plain Python UDF conversions.
+    A built-in function's result that cannot be cast to the declared type is null.  Raises
+    ``SpecError`` when the function cannot be bound or its return type is invalid.  ``use_arrow`` opts a
+    step into Arrow-batched evaluation; the default keeps plain Python UDF conversions.
     """
     if step.spark_type is None:
         raise SpecError("return_type", f"invalid returnType {step.declared!r} for {step.udf_name}")
-    if step.udf_file is None:
-        fn = BUILTIN_FUNCTIONS.get(step.udf_name)
-        if fn is None:
-            raise SpecError("step_binding", f"{step.udf_name!r} is not a built-in function")
-        return fn
+    status = local_binding_status(step)
+    if status not in RUNNABLE_STATUSES:
+        raise SpecError("step_binding", f"cannot bind {step.udf_name!r} of package {step.udf_file!r}: {status}")
+    kind = _result_type(step.spark_type)
+    if status == "builtin":
+        fn = BUILTIN_FUNCTIONS[step.udf_name]
+        return lambda column: fn(column).try_cast(kind)
     module = importlib.import_module(f"{step.udf_file}.{step.udf_name}")
-    func = getattr(module, step.udf_name, None)
-    if not callable(func):
-        raise TypeError(f"The function {step.udf_name} is not callable.")
-    return F.udf(func, _spark_type(spark, step.spark_type), useArrow=use_arrow)
+    return F.udf(getattr(module, step.udf_name), kind, useArrow=use_arrow)

@@ -5,10 +5,9 @@ from collections import Counter
 import pandas as pd
 import pytest
 import yaml
-from pyspark.sql.types import DataType
 
 from ledgerline import jobs
-from ledgerline.plans.types import canonical_type_string, resolve_return_type
+from ledgerline.plans.types import resolve_return_type, resolved_return_types
 from tests.support import data_dir, norm, rows_of_spark
 
 SCALES = ["sf0.01", "odd"]
@@ -170,27 +169,22 @@ def test_parse_specs_and_features(spark, scale):
     assert rows_of_spark(jobs.spec_feature_resolution(spark, data_dir(scale))) == feats
 
 
-TYPE_STRINGS = ["Int", "long", "decimal", "array<string>", "decimal(12,2)", "struct<a:int, B:string>",
-                "map<string,int>", "integer", "short", "real", "dec(5)", "numeric(7,3)",
-                "timestamp_ntz", "void", "varchar(10)", "char(3)", "interval day to second",
-                "time", "variant", "INT", "Bigint", "Array<Int>", "struct<`a b`:int>",
-                "array<map<string,array<decimal(5,2)>>>", "struct<a:int not null>",
-                "foo", "int not null", "decimal(40,2)", "decimal(5,6)", "array<>", "map<int>",
-                "interval year to month", "interval month to year", "string(5)", ""]
-
-
-@pytest.mark.parametrize("text", TYPE_STRINGS)
-def test_type_strings_agree_with_spark(spark, text):
-    if "`" in text:
-        want = DataType.fromDDL(text).simpleString()
-    else:
-        want = _cast_type(text)
-    assert canonical_type_string(text) == want
-
-
-def test_spec_vocabulary():
-    assert resolve_return_type("decimal") == "decimal(10,0)"
-    assert resolve_return_type(None) == "void"
-    assert resolve_return_type("null") == "void"
-    for bare in ("array", "map", "struct", "Array"):
-        assert resolve_return_type(bare) is None
+# Declared types and what Spark calls them; None where it knows no such type.
+TYPE_STRINGS = {
+    "Int": "int", "long": "bigint", "decimal": "decimal(10,0)", "array<string>": "array<string>",
+    "decimal(12,2)": "decimal(12,2)", "struct<a:int, B:string>": "struct<a:int,B:string>", "dec(5)": "decimal(5,0)",
+    "timestamp_ntz": "timestamp_ntz", "void": "void", "null": "void", "varchar(10)": "varchar(10)", "interval": "interval",
+    "string collate UTF8_LCASE": "string collate UTF8_LCASE", "interval day to second": "interval day to second",
+    "struct<`a b`:int>": "struct<a b:int>", "array<map<string,array<decimal(5,2)>>>": "array<map<string,array<decimal(5,2)>>>",
+    "array": None, "Map": None, "struct": None, "foo": None, "": None, "int not null": None, "int comment 'x'": None,
+    "int, b int": None, "int>, b array<int": None, "int> --": None, "int /* x */": None, "decimal(40,2)": None,
+    "array<>": None, "map<int>": None, "interval month to year": None}
+
+
+def test_declared_types_resolve_as_in_spark(spark):
+    """The same on the driver and in a table of declared types."""
+    assert {t: resolve_return_type(t) for t in TYPE_STRINGS} == TYPE_STRINGS
+    df = spark.createDataFrame([([*TYPE_STRINGS, None],), ([],), (None,)], "types array<string>")
+    rows = [r[0] for r in df.select(resolved_return_types(df["types"])).collect()]
+    assert rows == [[*TYPE_STRINGS.values(), None], [], None]
+    assert resolve_return_type(None) is None

@@ -76,17 +76,26 @@ def test_binding_errors(spark, scratch):
     ship_package(spark, folder)
     df = spark.createDataFrame([("a",)], "v string")
     cases = [(f"  - udfName: nope\n    udfFile: missing_{uuid.uuid4().hex[:6]}\n    returnType: string\n    features: [v]",
-              ModuleNotFoundError),
-             (f"  - udfName: notfn\n    udfFile: {name}\n    returnType: string\n    features: [v]", TypeError),
-             (f"  - udfName: other\n    udfFile: {name}\n    returnType: string\n    features: [v]", TypeError),
-             (f"  - udfName: other\n    udfFile: {name}\n    returnType: array\n    features: [v]", SpecError),
-             (f"  - udfName: other\n    udfFile: {name}\n    returnType: Strung\n    features: [v]", SpecError),
-             ("  - udfName: unknown_builtin\n    returnType: string\n    features: [v]", SpecError)]
-    for steps, exc in cases:
-        with pytest.raises(exc):
+              "package_missing"),
+             (f"  - udfName: nope\n    udfFile: {name}\n    returnType: string\n    features: [v]", "module_missing"),
+             (f"  - udfName: notfn\n    udfFile: {name}\n    returnType: string\n    features: [v]", "not_callable"),
+             (f"  - udfName: other\n    udfFile: {name}\n    returnType: string\n    features: [v]", "not_callable"),
+             (f"  - udfName: other\n    udfFile: {name}\n    returnType: array\n    features: [v]", "return_type"),
+             (f"  - udfName: other\n    udfFile: {name}\n    returnType: Strung\n    features: [v]", "return_type"),
+             ("  - udfName: unknown_builtin\n    returnType: string\n    features: [v]", "no_package")]
+    for steps, reason in cases:
+        with pytest.raises(SpecError, match=reason):
             transform_by_spec(spark, df, _spec(steps))
 
 
+def test_builtin_steps_have_their_declared_type(spark):
+    df = spark.createDataFrame([("2024-02-29", "2024-02-30")], "p string, q string")
+    spec = _spec("  - {udfName: sanitize_date, returnType: date, features: [p, q]}\n")
+    out = transform_by_spec(spark, df, spec).frame
+    assert dict(out.dtypes) == {"p": "date", "q": "date"}
+    assert [str(v) for v in out.first()] == ["2024-02-29", "None"]
+
+
 def test_steps_sharing_a_name_keep_their_own_types(spark, scratch):
     a, fa = _package(scratch, {"f": "def f(v):\n    return 7\n"})
     b, fb = _package(scratch, {"f": "def f(v):\n    return '7'\n"})
