@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import sanitize_date, tenant_of
-from ledgerline.operators import approx, cleaning, graph, mapping, quality, snapshots
+from ledgerline.operators import approx, cleaning, graph, ledger, mapping, quality, snapshots
 from ledgerline.operators.quality import TXN_FIELDS
 from ledgerline.plans import batch, pipelines, spec_runs, spec_table
 from ledgerline.plans.spec import JobSpec
@@ -358,3 +358,26 @@ def tenant_spec_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spec_runs.run_tenant_specs(table(spark, tables_dir, "job_specs"), table(spark, tables_dir, "udf_modules"),
                                       table(spark, tables_dir, "udf_sources"), _feeds(spark, tables_dir),
                                       f"{root}/stages", rebase_uri(f"{root}/out"))
+
+
+def stale_spec_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landing file with the spec in force at its landing and the newest one."""
+    return spec_runs.stale_spec_files(table(spark, tables_dir, "job_specs"), table(spark, tables_dir, "udf_modules"),
+                                      table(spark, tables_dir, "txn_landing"))
+
+
+def publish_delay_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landing file with the first snapshot published after it and the hours in between."""
+    return snapshots.publish_delay_per_file(table(spark, tables_dir, "txn_landing"), table(spark, tables_dir, "snapshot_dirs"))
+
+
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly statement of every account and currency."""
+    return ledger.account_statements(clean_default(spark, tables_dir))
+
+
+def unified_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both cleaned feeds as one typed ledger, written as one Parquet table."""
+    path = work_dir(spark, "ledger")
+    sinks.sink_parquet(ledger.unified_ledger(clean_default(spark, tables_dir), card_clean_default(spark, tables_dir)), path)
+    return readers.scan_stage(spark, path)

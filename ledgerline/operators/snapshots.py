@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import stamp_time, strict_stamp_name
+from ledgerline.functions.columns import col_ref, stamp_time, strict_stamp_name, tenant_of
+from ledgerline.operators.asof import as_of
 
 
 def stamp_folders(listing: DataFrame, distinct: bool = True) -> DataFrame:
@@ -77,3 +78,36 @@ def snapshot_junk_report(listing: DataFrame) -> DataFrame:
     junk = listing.where(stamp_time("dir_name").isNull())
     return junk.groupBy("root").agg(F.count(F.lit(1)).alias("junk_entries"),
                                     F.sum("n_bytes").cast("bigint").alias("junk_bytes"))
+
+
+def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Distinct rows that do not occur equally often in both snapshots, with ``n_old`` and ``n_new``.
+
+    Snapshots need no key and may repeat rows; nulls equal nulls.  Raises ``ValueError`` when their columns
+    or types differ.  Both are counted in one aggregation, not joined.
+    """
+    columns = [(f.name, f.dataType) for f in old.schema.fields]
+    if columns != [(f.name, f.dataType) for f in new.schema.fields]:
+        raise ValueError(f"the snapshots' columns differ: {old.schema.simpleString()} and {new.schema.simpleString()}")
+    both = (old.select("*", F.lit(1).alias("n_old"), F.lit(0).alias("n_new"))
+               .union(new.select("*", F.lit(0).alias("n_old"), F.lit(1).alias("n_new"))))
+    return (both.groupBy(*[col_ref(name) for name, _ in columns])
+                .agg(F.sum("n_old").alias("n_old"), F.sum("n_new").alias("n_new")).where("n_old <> n_new"))
+
+
+def landing_files(lines: DataFrame) -> DataFrame:
+    """Every landing file with the latest landing time of its lines, and their number."""
+    return lines.groupBy("src_file").agg(F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines"))
+
+
+def publish_delay_per_file(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Every landing file with the first snapshot its tenant published at or after its landing, and the hours between.
+
+    Files without such a snapshot hold data not yet published; their snapshot and delay are null.
+    """
+    files = landing_files(lines).select("src_file", tenant_of("src_file").alias("tenant"), "landed_at")
+    root = F.concat(F.lit("s3a://out-"), F.col("tenant"), F.lit("/published/txn"))
+    found = as_of(files, stamp_folders(listing), key=(root, F.col("root")), time=(F.col("landed_at"), F.col("stamp_time")),
+                  value=F.struct("stamp_time", "dir_name"), name="snapshot", later=True)
+    delay = F.timestamp_diff("MICROSECOND", F.col("landed_at"), F.col("snapshot.stamp_time")) / F.lit(3.6e9)
+    return found.select("src_file", "tenant", "landed_at", "snapshot.dir_name", "snapshot.stamp_time", delay.alias("delay_hours"))

@@ -4,6 +4,7 @@
   publishing anything.
 * :func:`run_tenant_specs` tries each tenant's newest valid spec that way first, publishes those
   without a fault and records a status for every one.
+* :func:`stale_spec_files` finds the landed files that a newer spec should process again.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, LongType, MapType, NullType, StructField, StructType
 
 from ledgerline.functions.columns import col_ref
+from ledgerline.operators.asof import as_of
+from ledgerline.operators.paths import match_prefixes
+from ledgerline.operators.snapshots import landing_files
 from ledgerline.plans import spec_table
 from ledgerline.plans.batch import PUBLISH_THREADS, STATUS, PathMap, attempt, lines_for_locations, overlapping, write_partitioned
 from ledgerline.plans.guarded import GuardedSpec, GuardedStep, Values, run_steps, to_arrow
@@ -262,3 +266,26 @@ def run_tenant_specs(specs: DataFrame, modules: DataFrame, sources: DataFrame, f
     # The empty profile makes the folder readable when nothing was published.
     spark.createDataFrame([], PROFILE).write.parquet(f"{root}/profiles/none")
     return spark.read.schema(PROFILE).option("recursiveFileLookup", "true").parquet(f"{root}/profiles")
+
+
+def stale_spec_files(specs: DataFrame, modules: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every landing file with the spec in force when it landed, the newest one, and whether they differ.
+
+    The spec in force is the one with the highest version among the valid CSV specs uploaded by then whose
+    location the file's path starts with; of equal versions, that with the highest id.
+    """
+    validated = spec_table.validated_specs(specs, modules).where("valid").where(F.lower("spec.source_type") == "csv")
+    version = F.struct("version", "spec_id")
+    uploads = validated.select(F.col("spec.source_location").alias("location"), "uploaded_at", version.alias("version"))
+    # What is in force at a location after each upload: its highest version so far.
+    so_far = Window.partitionBy("location").orderBy("uploaded_at").rangeBetween(Window.unboundedPreceding, 0)
+    in_force = stored(uploads.withColumn("best", F.max("version").over(so_far)), "in-force")
+    newest = in_force.groupBy("location").agg(F.max("version").alias("newest"))
+    files = stored(landing_files(lines), "files")
+    covered = match_prefixes(files.select("src_file", "landed_at"), "src_file", newest, "location")
+    then = as_of(covered, in_force, key=(F.col("location"), F.col("location")), time=(F.col("landed_at"), F.col("uploaded_at")),
+                 value=F.col("best"), name="then")
+    per_file = then.groupBy("src_file").agg(F.max("then").alias("then"), F.max("newest").alias("newest"))
+    return (files.join(per_file, "src_file", "left")
+                 .select("src_file", "landed_at", "lines", F.col("then.spec_id").alias("spec_then"), F.col("newest.spec_id").alias("spec_now"))
+                 .withColumn("stale", ~F.col("spec_then").eqNullSafe(F.col("spec_now"))))
