@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import bound, restricted_to, small
+from ledgerline.llm.frames import bound, number_rows, packed, restricted_to, small, unpacked
 from ledgerline.session import stored
 
 # What separates words: ASCII other than digits and letters.
@@ -51,10 +51,11 @@ def _suspects(texts: DataFrame, items: DataFrame, shortest: int) -> DataFrame:
     """Ids of documents with an aligned block of words that occurs in an item, stored.
 
     ``shortest`` is the least window length.  Both sides are lower-cased in full, which can only
-    add suspects.
+    add suspects once the two small sigmas, between which the following letter decides, are one.
     """
     block = (shortest + 1) // 2
-    words = lambda text: F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
+    lowered = lambda text: F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("ς"), F.lit("σ"))
+    words = lambda text: F.array_remove(F.split(lowered(text), SEPARATORS), "")
     blocks = lambda w, step: F.transform(F.sequence(F.lit(1), F.greatest(F.size(w), F.lit(1)), F.lit(step)),
                                          lambda i: F.array_join(F.slice(w, i, block), " "))
     known = stored(items.select(words(F.col("text")).alias("w")).select(F.explode(blocks(F.col("w"), 1)).alias("block"))
@@ -114,20 +115,25 @@ def count_words(text: Column) -> Column:
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")).cast("bigint")
 
 
-def remove_passages(docs: DataFrame, hits: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the hit words of :func:`benchmark_hits`, and what follows each up to the next, cut out.
-
-    Documents of which no word is left go; others keep every other column.
-    """
-    spans = stored(hits.select(F.col(id_col).alias("_id"), F.col("spans").alias("_spans")), "spans")
+def _without_spans(text: Column, spans: Column) -> Column:
+    """``text`` without the words in ``spans`` and what follows each up to the next; null if no word is left."""
     word, gap = SEPARATORS.replace("[", "[^", 1), SEPARATORS.replace("]+", "]*")
-    words = F.regexp_extract_all(F.col(text_col), F.lit(f"{word}{gap}"), F.lit(0))
-    hit = F.flatten(F.transform("_spans", lambda s: F.sequence(s["first"], s["last"])))
+    hit = F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["last"])))
     left = lambda found: F.array_except(F.sequence(F.lit(1), F.size(found)), hit)
-    start = F.regexp_extract(F.col(text_col), f"^{gap}", 0)
-    rest = bound(words, lambda w: F.when(F.size(left(w)) > 0, F.concat(
-        start, F.array_join(F.transform(left(w), lambda i: F.get(w, i - 1)), ""))))
-    joined = docs.join(small(spans, spans.count()), docs[id_col] == spans["_id"], "left")
-    cut = joined.select(*[F.when(F.col("_spans").isNull(), docs[c]).otherwise(rest).alias(c) if c == text_col else docs[c]
-                          for c in docs.columns], F.col("_spans").isNotNull().alias("_cut"))
-    return cut.where(~F.col("_cut") | F.col(text_col).isNotNull()).drop("_cut")
+    start = F.regexp_extract(text, f"^{gap}", 0)
+    return bound(F.regexp_extract_all(text, F.lit(f"{word}{gap}"), F.lit(0)), lambda w: F.when(
+        F.size(left(w)) > 0, F.concat(start, F.array_join(F.transform(left(w), lambda i: F.get(w, i - 1)), ""))))
+
+
+def remove_benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                              **options) -> DataFrame:
+    """``docs`` with all passages of test items cut out, as :func:`benchmark_hits` finds them.
+
+    Documents of which no word is left go; others keep every other column.  Rows that share an id, or
+    have none, are separate documents.
+    """
+    numbered = number_rows(packed(docs, id_col, text_col), "id").select(F.struct("id", "_row").alias("key"), "text", "doc")
+    spans = stored(benchmark_hits(numbered, items, "key", "text", **options).select("key", "spans"), "spans")
+    cut = numbered.join(small(spans, spans.count()), "key", "left").withColumn(
+        "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(_without_spans(F.col("text"), F.col("spans"))))
+    return unpacked(cut.where("spans is null or text is not null"), text_col=text_col)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import ship_library
+from ledgerline.session import ship_library, stored
 
 # Ids that a semi-join may broadcast; a table with more is shuffled instead.
 BROADCAST_IDS = 2_000_000
@@ -54,11 +54,17 @@ def join_counted(rows: DataFrame, counts: DataFrame, keys: list[str], n: str = "
     return rows.join(frequent, keys).unionByName(rows.join(frequent, keys, "left_anti").join(others, keys))
 
 
+def release_memory() -> None:
+    """Give memory that a task no longer needs back to the system; its process stays for later tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """Batches cut to ``rows`` rows, so what a task makes of them stays small."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    release_memory()
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -107,6 +113,48 @@ def text_runs(column: pa.Array, most: int = 1 << 18) -> Iterator[tuple[int, list
         yield first, held
 
 
+def packed(docs: DataFrame, id_col: str, text_col: str, without: tuple[str, ...] = ()) -> DataFrame:
+    """``docs`` as (id, text, doc), so that no column of theirs can clash with an operator's own.
+
+    ``doc`` holds all columns but those in ``without``, which the operator replaces.
+    """
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in without]).alias("doc"))
+
+
+def unpacked(df: DataFrame, *more: Column | str, text_col: str | None = None, text: Column | str = "text") -> DataFrame:
+    """The columns in ``doc``, with ``text`` as the new ``text_col`` if that is given, and ``more``."""
+    kept = [F.col("doc").getField(c) for c in df.schema["doc"].dataType.names]
+    new = F.col(text) if isinstance(text, str) else text
+    names = df.schema["doc"].dataType.names
+    return df.select(*[(new if c == text_col else value).alias(c) for c, value in zip(names, kept)], *more)
+
+
+def number_rows(docs: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` with ``_row``: 0, or where rows share an id or have none, different numbers.
+
+    Such rows are numbered in the order of a digest of all their columns, so the same rows come
+    first however the table is read.
+    """
+    # As a field of a struct, a null equals a null.
+    key = F.struct(F.col(id_col).alias("id")).alias("_key")
+    shared = stored(docs.groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key), "shared-ids")
+    n = shared.count()
+    if not n:
+        return docs.withColumn("_row", F.lit(0).cast("bigint"))
+    keyed = docs.select("*", key)
+    digest = F.sha2(F.to_json(F.struct(*[docs[c] for c in docs.columns])), 256)
+    rows = stored(restricted_to(keyed.withColumn("_digest", digest), shared, "_key").sort("_key", "_digest").drop("_digest", "_key")
+                  .withColumn("_row", F.monotonically_increasing_id()), "rows")
+    # These ids leave gaps between partitions (from bit 33 on); close them to fit the numbers in half a bigint.
+    part, place = F.shiftright("_row", 33).cast("int"), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = {r["part"]: r["n"] for r in rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    starts = np.cumsum([0, *(sizes.get(i, 0) for i in range(max(sizes)))]).tolist()
+    rows = rows.withColumn("_row", F.get(F.array(*[F.lit(x).cast("bigint") for x in starts]), part) + place)
+    alone = keyed.join(small(shared, n), "_key", "left_anti").drop("_key").withColumn("_row", F.lit(0).cast("bigint"))
+    return alone.unionByName(rows)
+
+
 def held_out(id_col: Column, folds: int, fold: int) -> Column:
     """True for the rows of one fold, dealt by the CRC-32 of the id as text."""
     return F.crc32(id_col.cast("string").cast("binary")) % folds == fold

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
-from ledgerline.llm.frames import prepare_tasks, text_runs
+from ledgerline.llm.frames import prepare_tasks, release_memory, text_runs, unpacked
 
-DIMENSIONS = 512
+DIMENSIONS = 1024
 UNKNOWN = "und"
 
 # Largest table of possible trigrams that is kept dense; larger alphabets are sorted instead.
@@ -82,6 +82,7 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()),
                                       pa.array([x.tolist() for x in sums.values()], pa.list_(pa.float64()))],
                                      ["lang", "vector"])
+    release_memory()
 
 
 def fit_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
@@ -126,7 +127,9 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text_co
                 scores += np.where(letters > 0, np.clip(cosines.max(axis=1), 0, 1), 0).tolist()
             yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                                              ["lang_pred", "lang_score"])
+        release_memory()
 
     judged = F.arrow_udf(judge, "lang_pred string, lang_score double", F.ArrowUDFType.SCALAR_ITER)
-    return docs.withColumn("_judged", judged(F.col(text_col))).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score")], "_judged.*")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score")]).alias("doc"),
+                       judged(F.col(text_col)).alias("judged"))
+    return unpacked(rows, "judged.*")

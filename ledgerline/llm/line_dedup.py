@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from ledgerline.llm import text as words
-from ledgerline.llm.frames import bound, prepare_tasks, restricted_to, sliced, small
+from ledgerline.llm.frames import bound, number_rows, packed, prepare_tasks, restricted_to, sliced, small, unpacked
 from ledgerline.session import stored
 
 # Cells of the table of word counts.
@@ -42,29 +42,6 @@ def _row_and_number(line: str) -> tuple[Column, Column]:
     return F.shiftright(line, LINE_BITS), F.col(line).bitwiseAND(F.lit((1 << LINE_BITS) - 1)).cast("int")
 
 
-def number_rows(docs: DataFrame, id_col: str) -> DataFrame:
-    """``docs`` with ``_row``: 0, or where rows share an id, different numbers.
-
-    Such rows are numbered in the order of a digest of all their columns, so the same rows come
-    first however the table is read.
-    """
-    ids = docs.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
-    shared = stored(ids.where("n > 1").select(id_col), "shared-ids")
-    n = shared.count()
-    if not n:
-        return docs.withColumn("_row", F.lit(0).cast("bigint"))
-    digest = F.sha2(F.to_json(F.struct(*[docs[c] for c in docs.columns])), 256)
-    rows = stored(restricted_to(docs.withColumn("_digest", digest), shared, id_col).sort(id_col, "_digest").drop("_digest")
-                  .withColumn("_row", F.monotonically_increasing_id()), "rows")
-    # These ids leave gaps between partitions (from bit 33 on); close them to fit the numbers in half a bigint.
-    part, place = F.shiftright("_row", 33).cast("int"), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
-    sizes = {r["part"]: r["n"] for r in rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    starts = np.cumsum([0, *(sizes.get(i, 0) for i in range(max(sizes)))]).tolist()
-    rows = rows.withColumn("_row", F.get(F.array(*[F.lit(x).cast("bigint") for x in starts]), part) + place)
-    alone = docs.join(small(shared, n), id_col, "left_anti").withColumn("_row", F.lit(0).cast("bigint"))
-    return alone.unionByName(rows)
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(RARITY_CELLS, np.int64)
     for batch in sliced(batches):
@@ -334,16 +311,13 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Of equal rows with one id, one keeps its lines.
     """
-    columns = [c for c in docs.columns if c != "n_removed"]
-    docs = number_rows(docs, id_col)
+    numbered = number_rows(packed(docs, id_col, text_col, without=("n_removed",)), "id")
     row, number = _row_and_number("line")
-    removed = stored(later_matches(docs, id_col, text_col, row_col="_row", **options)
-                     .groupBy(F.col("id").alias("_id"), row.alias("_of_row")).agg(F.collect_list(number).alias("_removed")), "removed")
-    lines = F.split(F.col(text_col), "\n")
-    kept = lambda found: F.array_except(F.sequence(F.lit(0), F.size(found) - 1), F.col("_removed"))
+    removed = stored(later_matches(numbered, "id", "text", row_col="_row", **options)
+                     .groupBy("id", row.alias("_row")).agg(F.collect_list(number).alias("removed")), "removed")
+    lines = F.split("text", "\n")
+    kept = lambda found: F.array_except(F.sequence(F.lit(0), F.size(found) - 1), F.col("removed"))
     text = bound(lines, lambda found: F.array_join(F.transform(kept(found), lambda i: F.get(found, i)), "\n"))
-    same = (docs[id_col] == removed["_id"]) & (docs["_row"] == removed["_of_row"])
-    return (docs.join(small(removed, removed.count(), BROADCAST_LINES), same, "left")
-                .select(*[F.when(F.col("_removed").isNull(), docs[text_col]).otherwise(text).alias(c) if c == text_col
-                          else docs[c] for c in columns],
-                        F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed")))
+    joined = numbered.join(small(removed, removed.count(), BROADCAST_LINES), ["id", "_row"], "left")
+    return unpacked(joined, F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), text_col=text_col,
+                    text=F.when(F.col("removed").isNull(), F.col("text")).otherwise(text))

@@ -69,7 +69,7 @@ def mixture_weights(tokens: dict[str, int], *, most_passes: float | None = None,
 
 def _place(number: Column, seed: int) -> Column:
     """The row's place in 0 to 1 in the order of one pass."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), number, "_id", "_text"), 11) / F.lit(float(1 << 53))
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), number, "_mark"), 11) / F.lit(float(1 << 53))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *,
@@ -81,14 +81,17 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     proportions; ``mix_block`` numbers stretches of about ``block_tokens``.  Tokens are words between
     ASCII white space.  Without a ``budget`` every document appears at least once.  A null source
     counts as a source of its own; documents without words follow their source, and sources without
-    any word are read once.
+    any word are read once.  More than ``MOST_SOURCES`` sources raise ``ValueError``.
     """
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c not in ("mix_pass", "mix_place", "mix_block")]
     rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row"), F.col(text_col).alias("_text"),
+        F.xxhash64(id_col, text_col).alias("_mark"),
         F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("_source"))
-    sized = rows.withColumn("n", F.size(F.array_remove(F.split(F.coalesce("_text", F.lit("")), r"[\x20\x09-\x0D]+"), "")).cast("bigint"))
+    # Each row's source, mark and size: all that planning needs, so texts are read once for it and once for the result.
+    n = F.coalesce(F.regexp_count("_text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    sized = stored(rows.select("_source", "_mark", n.alias("n")), "sizes")
     counted = stored(sized.groupBy("_source").agg(F.sum("n").alias("n")), "sources")
     if counted.count() > MOST_SOURCES:
         raise ValueError(f"more than {MOST_SOURCES} sources; group them first")
@@ -117,7 +120,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     numbers = F.filter(F.sequence(F.lit(0), F.col("whole")),
                        lambda k: (k < F.col("whole")) | (_place(k, seed) < F.col("cut")))
-    read = (planned(rows).select("_row", "_id", "_text", "times", F.explode(numbers).alias("mix_pass"))
+    read = (planned(rows).select("_row", "_mark", "times", F.explode(numbers).alias("mix_pass"))
             .withColumn("mix_place", (F.col("mix_pass") + _place(F.col("mix_pass"), seed)) / F.col("times")))
     blocks = max(1, math.ceil(total / block_tokens))
     return read.select("_row.*", "mix_pass", F.least("mix_place", F.lit(1.0)).alias("mix_place"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from ledgerline.llm import text as words
-from ledgerline.llm.frames import prepare_tasks, restricted_to, sliced, small, whole_groups
+from ledgerline.llm.frames import number_rows, packed, prepare_tasks, restricted_to, sliced, small, unpacked, whole_groups
 from ledgerline.operators.components import connected_components
 from ledgerline.session import stored
 
@@ -160,7 +160,7 @@ def _plausible(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, starts in whole_groups(batches, ["signature", "block"]):
             sizes = group.column("size").to_numpy()
-            parts = group.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+            parts = group.column("component").to_numpy()
             sketches = group.column("sketch").to_pylist()
             lefts, rights = [], []
             for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
@@ -262,7 +262,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pairs_of = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                            lambda j: (F.least(j, own) * F.col("blocks") + F.greatest(j, own)).cast("bigint"))
     groups = (placed.join(split, "signature").join(sketches, "id")
-                    .select("signature", F.explode(pairs_of).alias("block"), "id", "component", "size", "sketch")
+                    .select("signature", F.explode(pairs_of).alias("block"), "id", F.xxhash64("component").alias("component"), "size", "sketch")
                     .repartition("signature", "block").sortWithinPartitions("signature", "block"))
     rest = stored(groups.mapInArrow(_plausible(percent), pair).distinct(), "rest")
     more = stored(_verified(rest, texts, width, percent), "links")
@@ -274,7 +274,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without those that have a near duplicate of a smaller id in their group."""
-    groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    removed = stored(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "removed")
-    return docs.join(small(removed, removed.count()), id_col, "left_anti")
+    """``docs`` without those that have a near duplicate of a smaller id in their group.
+
+    Rows that share an id are separate documents, so of equal rows one stays.  Rows with a null id stay.
+    """
+    numbered = number_rows(packed(docs, id_col, text_col), "id")
+    shared = not numbered.where("_row > 0").isEmpty()
+    key = F.when(F.col("id").isNotNull(), F.struct("id", "_row")) if shared else F.col("id")
+    keyed = numbered.select(key.alias("key"), "text", "doc")
+    groups = near_duplicate_groups(keyed, "key", "text", **options)
+    removed = stored(groups.where("key <> component_id").select("key"), "removed")
+    return unpacked(keyed.join(small(removed, removed.count()), "key", "left_anti"))

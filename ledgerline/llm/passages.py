@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ledgerline.llm import text as words
-from ledgerline.llm.frames import join_counted, prepare_tasks, sliced, small
-from ledgerline.llm.line_dedup import number_rows
+from ledgerline.llm.frames import join_counted, number_rows, packed, prepare_tasks, sliced, small, unpacked
 from ledgerline.session import stored
 
 # A window's anchor: the high half of a gram's hash decides, and the leftmost of equal ones.
@@ -158,9 +157,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     spark = docs.sparkSession
     prepare_tasks(spark)
-    kept = [c for c in docs.columns if c != "n_removed"]
-    packed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*kept).alias("doc"))
-    numbered = number_rows(packed, "id").withColumnRenamed("_row", "row")
+    numbered = number_rows(packed(docs, id_col, text_col, without=("n_removed",)), "id").withColumnRenamed("_row", "row")
     texts = numbered.where("id is not null and text is not null").select("id", "row", "text")
     spans = _repeated_spans(texts, width)
     n_spans = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
@@ -169,5 +166,4 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     # Only texts with spans go through Python.
     whole = F.col("spans").isNull()
     text = F.when(whole, F.col("text")).otherwise(_cut(F.when(~whole, F.col("text")), "spans"))
-    return joined.select(*[text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in kept],
-                         F.coalesce(removed, F.lit(0)).cast("bigint").alias("n_removed"))
+    return unpacked(joined, F.coalesce(removed, F.lit(0)).cast("bigint").alias("n_removed"), text_col=text_col, text=text)

@@ -11,6 +11,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from datetime import date
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +27,17 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ")
 _ALPHABET_OF = {c: a for a in ALPHABETS for c in a}
+# Letters outside these alphabets are permuted within their stretch of so many code points.
+STRETCH = 256
+
+
+@cache
+def _alphabet_of(character: str) -> str | None:
+    """The characters that may replace this one; None if it stays."""
+    if character in _ALPHABET_OF or not character.isalnum():
+        return _ALPHABET_OF.get(character)
+    first = ord(character) // STRETCH * STRETCH
+    return "".join(c for c in map(chr, range(first, first + STRETCH)) if c.isalnum() and c not in _ALPHABET_OF)
 
 # Stretches that may hold a number, found quickly; the kinds are then told apart within them.
 _STRETCH = re.compile(r"[+(]?\d[\d ().+/-]{5,}\d")
@@ -39,7 +51,7 @@ _KINDS = re.compile(r"""
   | (?P<phone>(?<!\w)\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)
       |(?<![\w.])(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]))
 """, re.VERBOSE)
-_EMAIL = re.compile(r"(?<![^\s@<>()\[\]\",;:|=])[^\s@<>()\[\]\",;:|=]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_EMAIL = re.compile(r"(?<![^\s@<>()\[\]\",;:|=])[^\s@<>()\[\]\",;:|=]++@(?:[^\W_]|-)+(?:\.(?:[^\W_]|-)+)+")
 
 
 def permute(value: int, size: int, key: bytes, tweak: str, back: bool = False) -> int:
@@ -66,7 +78,7 @@ def permute(value: int, size: int, key: bytes, tweak: str, back: bool = False) -
 
 def _permuted_characters(text: str, key: bytes, tweak: str, back: bool) -> str:
     """Every letter and digit replaced within its alphabet, all of them as one number."""
-    places = [(i, _ALPHABET_OF[c]) for i, c in enumerate(text) if c in _ALPHABET_OF]
+    places = [(i, alphabet) for i, c in enumerate(text) if (alphabet := _alphabet_of(c))]
     number, size = 0, 1
     for i, alphabet in places:
         number, size = number * len(alphabet) + alphabet.index(text[i]), size * len(alphabet)

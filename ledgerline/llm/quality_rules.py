@@ -73,14 +73,14 @@ def repeated_window_words(words: Column) -> Column:
 
 
 def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct ``measures``; a null text has no words and all its counts are 0.
+    """``docs`` with a struct ``measures`` (and without ``failed``); a null text has no words and all its counts are 0.
 
     Words are runs of characters other than ASCII white space.  ``n_dup_lines`` counts lines with a
     word that equal an earlier line.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     has_word = r"[^\x20\x09-\x0D]"
-    parts = docs.select("*", F.struct(
+    parts = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("measures", "failed")], F.struct(
         F.array_remove(F.split(text, SPACES), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(has_word)).alias("lines"),
         F.regexp_count(text, F.lit(SYMBOLS)).alias("n_symbols"),
@@ -114,5 +114,8 @@ def failed_rules(measures: Column, rules: tuple[Rule, ...] = RULES) -> Column:
 
 
 def judge_quality(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with ``measures`` and ``failed``, the names of the rules that each text breaks."""
+    """``docs`` with ``measures`` and ``failed``, the names of the rules that each text breaks.
+
+    Columns of these names in the input are replaced.
+    """
     return text_measures(docs, text_col).withColumn("failed", failed_rules(F.col("measures"), rules))

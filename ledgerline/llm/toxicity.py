@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from ledgerline.llm.frames import prepare_tasks
+from ledgerline.llm.frames import prepare_tasks, unpacked
 from ledgerline.session import stored
 
-# Labelled rows used for fitting at most; of more, a share of about this size is taken by hash.
+# Labelled rows that the trees and their calibration use at most; of more, a share of about this size is taken by hash.
 TRAINING_ROWS = 20_000
-# Words and stems in the lexicon at most, the strongest first.
+# Words and stems in the lexicon at most, the strongest first; every task holds them.
 LEXICON_TERMS = 5_000
 # Least log-likelihood ratio of a term: about one chance in a hundred thousand for an unrelated one.
 LEAST_EVIDENCE = 12.0
@@ -100,20 +100,20 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text",
                    rows: int = TRAINING_ROWS) -> DataFrame:
     """``docs`` with ``toxicity``, a calibrated probability from 0 to 1.
 
-    ``labelled`` has columns ``text`` and ``label`` (1 toxic, 0 not; null labels are ignored).  A
-    fifth of it calibrates what the rest has fitted.  With labels of one kind only, every text gets
+    ``labelled`` has columns ``text`` and ``label`` (1 toxic, 0 not; null labels are ignored).  All of it
+    counts for the lexicon.  The trees learn from about ``rows`` of it at most, chosen by a hash of the text; a
+    fifth of these calibrates what the rest has fitted.  With labels of one kind only, every text gets
     their mean; without labels, 0.
     """
     prepare_tasks(docs.sparkSession)
     labelled = labelled.where("label is not null").select("text", F.col("label").cast("int").alias("label"))
-    total = labelled.count()
-    if total > rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < 1_000_003 * rows / total)
-    sample = stored(labelled, "labelled")
-    toxic, seen = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
+    toxic, seen = labelled.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
     if toxic in (0, seen):
         return docs.withColumn("toxicity", F.lit(float(bool(toxic))))
-    lexicon = learn_lexicon(sample, toxic, seen - toxic)
+    lexicon = learn_lexicon(labelled, toxic, seen - toxic)
+    if seen > rows:
+        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < 1_000_003 * rows / seen)
+    sample = stored(labelled, "labelled")
     fitted = stored(with_features(sample, lexicon)
                     .select("_features", "label", (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0).alias("calibrates")),
                     "features").coalesce(8)
@@ -124,6 +124,6 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text",
     if held.isEmpty():
         held = model.transform(fitted)
     curve = IsotonicRegression(featuresCol="_p", featureIndex=1, labelCol="label", predictionCol="toxicity").fit(held)
-    scored = curve.transform(model.transform(with_features(docs, lexicon, text_col)))
-    return scored.select(*[F.col(f"`{c}`") for c in docs.columns if c != "toxicity"],
-                         F.least(F.greatest("toxicity", F.lit(0.0)), F.lit(1.0)).alias("toxicity"))
+    rows = docs.select(F.col(text_col).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "toxicity"]).alias("doc"))
+    scored = curve.transform(model.transform(with_features(rows, lexicon)))
+    return unpacked(scored, F.least(F.greatest("toxicity", F.lit(0.0)), F.lit(1.0)).alias("toxicity"))

@@ -26,7 +26,7 @@ def test_benchmark_spans_and_cuts(spark, monkeypatch):
     hits = decontamination.benchmark_hits(docs, items)
     assert {r["doc_id"]: (r["items"], [tuple(s) for s in r["spans"]]) for r in hits.collect()} == {
         1: (["a"], [(3, 16)]), 5: (["b"], [(2, 3)]), 6: (["a"], [(1, 14)]), 7: (["a"], [(31, 58)])}
-    left = {r["doc_id"]: r["text"] for r in decontamination.remove_passages(docs, hits).collect()}
+    left = {r["doc_id"]: r["text"] for r in decontamination.remove_benchmark_passages(docs, items).collect()}
     assert left == {1: "x y, z", 2: rows[1][1], 3: None, 4: "", 5: "a É", 7: "pad " * 30}
     assert decontamination.benchmark_hits(docs, items.where("false")).count() == 0
 
