@@ -14,11 +14,21 @@ from ledgerline.llm.frames import table
 from ledgerline.session import stored
 
 
+# A language's cosine from which a text's own language counts more than its label.
+SURE_OF_LANGUAGE = 0.15
+# Texts of so many characters whose best cosine stays below the second number are in no learned language.
+LONG_ENOUGH, NO_LANGUAGE = 200, 0.06
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts in no language (null, or without letters) and fill in missing languages."""
+    """Correct and fill in languages; drop texts in no language.
+
+    Those are null, without letters, or long and unlike all learned languages, as encoded data is.
+    """
     judged = language_id.predict_language(docs, language_id.fit_prototypes(docs))
-    lang = F.coalesce("lang", "lang_pred")
-    return judged.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", lang).select(docs.columns)
+    in_none = (F.length("text") >= LONG_ENOUGH) & (F.col("lang_score") < NO_LANGUAGE)
+    lang = F.when((F.col("lang_score") >= SURE_OF_LANGUAGE) | F.col("lang").isNull(), F.col("lang_pred")).otherwise(F.col("lang"))
+    return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & ~in_none).withColumn("lang", lang).select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,8 +45,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the documents."""
-    hits = decontamination.benchmark_hits(docs, table(spark, tables_dir, "benchmark"))
-    return (decontamination.remove_passages(docs, hits)
+    return (decontamination.remove_benchmark_passages(docs, table(spark, tables_dir, "benchmark"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 

@@ -56,10 +56,14 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Bytes of a row group in stored tables.  Writers hold a whole one in memory, and rows can be long texts.
+ROW_GROUP_BYTES = 16 << 20
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared root and read it back: cuts the lineage."""
     path = work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", str(ROW_GROUP_BYTES)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
