@@ -27,8 +27,9 @@ from ledgerline.llm import text as words
 from ledgerline.llm.frames import bound, number_rows, packed, prepare_tasks, restricted_to, sliced, small, unpacked
 from ledgerline.session import stored
 
-# Cells of the table of word counts.
-RARITY_CELLS = 1 << 16
+# Cells of the table of word counts, and how many of them come to the driver in a row at most.
+RARITY_CELLS = 1 << 22
+ROW_CELLS = 1 << 16
 # Lines sharing a prefix word that one task compares; larger groups are split into pairs of blocks.
 COMPARE_ROWS = 4000
 # Repeated line sets to broadcast at most.
@@ -47,17 +48,26 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         for _, held in words.blocks(batch.column(0).to_pylist()):
             hashes, _ = words.word_hashes(held)
-            counts += np.bincount((hashes % np.uint64(RARITY_CELLS)).astype(np.int64), minlength=RARITY_CELLS)
+            cells, n = np.unique((hashes % np.uint64(RARITY_CELLS)).astype(np.int64), return_counts=True)
+            counts[cells] += n
     cells = np.flatnonzero(counts)
     yield pa.RecordBatch.from_pydict({"cell": cells, "n": counts[cells]})
 
 
 def word_rarity(texts: DataFrame) -> np.ndarray:
-    """How often words of each hash cell occur in all texts (one column)."""
+    """How common the words of each hash cell are in all texts (one column), in steps from 0 to 255.
+
+    A step is a factor of about 1.2, which orders words as well as full counts do for this purpose; so the
+    table that every task gets takes one byte a cell.
+    """
     counted = texts.mapInArrow(_count_words, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    table = np.zeros(RARITY_CELLS, np.int64)
-    for row in counted.collect():  # RARITY_CELLS rows at most
-        table[row["cell"]] = row["n"]
+    step = F.least(F.lit(255), F.ceil(4 * F.log2(F.col("n") + 1)))
+    in_steps = counted.groupBy(step.cast("int").alias("step"), F.floor(F.col("cell") / ROW_CELLS).alias("part")).agg(
+        F.collect_list((F.col("cell") % ROW_CELLS).cast("int")).alias("cells"))
+    table = np.zeros(RARITY_CELLS, np.uint8)
+    for batch in in_steps.toArrow().to_batches():  # RARITY_CELLS numbers at most
+        for step, part, cells in zip(*batch.columns):
+            table[part.as_py() * ROW_CELLS + cells.values.to_numpy()] = step.as_py()
     return table
 
 
@@ -243,7 +253,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     held = texts.join(small(lines, lines.count()), ["id", "row"]).select("id", "text", "lines", "row")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = np.zeros(RARITY_CELLS, np.int64)
+        nothing = np.zeros(RARITY_CELLS, np.uint8)
         for batch in batches:
             for i, (text, wanted, row) in enumerate(zip(*batch.columns[1:])):
                 wanted = wanted.as_py()
