@@ -32,6 +32,8 @@ RARITY_CELLS = 1 << 22
 ROW_CELLS = 1 << 16
 # Lines sharing a prefix word that one task compares; larger groups are split into pairs of blocks.
 COMPARE_ROWS = 4000
+# Earlier lines that the first pass verifies for each line and prefix word: those with the nearest sketches.
+PARTNERS = 4
 # Repeated line sets to broadcast at most.
 BROADCAST_LINES = 1_000_000
 # Bits of a line's number below its row's.
@@ -171,8 +173,8 @@ def _groups(batches: Iterator[pa.RecordBatch], most: int | None) -> Iterator[tup
 def _candidates(percent: int, most: int | None, every: bool):
     """Task: (later line, earlier line) pairs with a common prefix word that may reach the threshold.
 
-    Each later line comes with the earlier one whose sketch is nearest, or if ``every``, each later
-    line that is ``open`` with all of them.  Members of groups with over ``most`` lines come back as
+    Each later line comes with the ``PARTNERS`` earlier ones whose sketches are nearest, and is ``open`` if there
+    were more; or if ``every``, each later line that is ``open`` comes with all of them.  Members of groups with over ``most`` lines come back as
     they are, without a partner.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +193,8 @@ def _candidates(percent: int, most: int | None, every: bool):
             odd_a, odd_b = odd_a.view(np.uint64), odd_b.view(np.uint64)
             rank = np.empty(table.num_rows, np.int64)
             rank[pc.sort_indices(table, [("id", "ascending"), ("line", "ascending")]).to_numpy()] = np.arange(table.num_rows)
-            nearest, partner = np.full(table.num_rows, 129, np.int64), np.full(table.num_rows, -1)
+            nearest, partner = np.full((PARTNERS, table.num_rows), 129, np.int64), np.full((PARTNERS, table.num_rows), -1)
+            more = np.zeros(table.num_rows, bool)
             found, a, step = [], np.arange(table.num_rows), 0
             while len(a):
                 step += 1
@@ -209,10 +212,15 @@ def _candidates(percent: int, most: int | None, every: bool):
                     if every:
                         found.append((x[is_open[x]], y[is_open[x]]))
                     else:
-                        better = near < nearest[x]
-                        nearest[x[better]], partner[x[better]] = near[better], y[better]
+                        for best, held in zip(nearest, partner):  # What a nearer one replaces moves on to the next place.
+                            better = near < best[x]
+                            near, best[x] = np.where(better, best[x], near), np.where(better, near, best[x])
+                            y, held[x] = np.where(better, held[x], y), np.where(better, y, held[x])
+                        more[x[y >= 0]] = True
             if not every:
-                found = [(np.flatnonzero(partner >= 0), partner[partner >= 0])]
+                found = [(np.flatnonzero(held >= 0), held[held >= 0]) for held in partner]
+                at = table.schema.get_field_index("open")
+                table = table.set_column(at, table.schema.field(at), pa.array(more))
             if not found or not sum(len(x) for x, _ in found):
                 continue
             later, earlier = (table.take(pa.array(np.concatenate(x))) for x in zip(*found))
@@ -222,7 +230,7 @@ def _candidates(percent: int, most: int | None, every: bool):
 
 
 def _matches(rows: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Distinct candidate pairs (id, line, other, other_line) among prefix rows, later lines first."""
+    """Distinct candidate pairs (id, line, other, other_line) among prefix rows, later lines first, with ``open``."""
     kind = rows.schema["id"].dataType
     schema = StructType([*rows.schema.fields, StructField("block", LongType()), StructField("other", kind),
                          StructField("other_line", LongType())])
@@ -232,7 +240,7 @@ def _matches(rows: DataFrame, percent: int, every: bool) -> DataFrame:
         return dealt.sortWithinPartitions("token", "block", "size").mapInArrow(_candidates(percent, most, every), schema)
 
     first = stored(compared(rows.withColumn("block", F.lit(0).cast("bigint")), COMPARE_ROWS), "pairs")
-    pair = ["id", "line", "other", "other_line"]
+    pair = ["id", "line", "other", "other_line", "open"]
     pairs = first.where("other_line is not null").select(pair)
     large = first.where("other_line is null").drop("other", "other_line", "block")
     blocks = stored(large.groupBy("token").agg(F.ceil(2 * F.count(F.lit(1)) / COMPARE_ROWS).cast("int").alias("blocks")), "large")
@@ -268,7 +276,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                                                       StructField("words", ArrayType(LongType()))])), "words")
     other = tokens.select(F.col("id").alias("other"), F.col("line").alias("other_line"), F.col("words").alias("of_other"))
     shared = F.size(F.array_intersect("words", "of_other"))
-    return (pairs.join(tokens, ["id", "line"]).join(other, ["other", "other_line"])
+    return (pairs.select("id", "line", "other", "other_line").distinct().join(tokens, ["id", "line"]).join(other, ["other", "other_line"])
                  .where((100 + percent) * shared >= percent * (F.size("words") + F.size("of_other")))
                  .select("id", "line").distinct())
 
@@ -304,8 +312,8 @@ def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     pairs = _matches(prefixes.withColumn("open", F.lit(True)), percent, every=False)
     near = stored(_verified(pairs, texts, percent), "near")
-    # Lines whose nearest partner fell short may still match another one.
-    undecided = stored(pairs.select("id", "line").distinct().join(near, ["id", "line"], "left_anti")
+    # Lines whose nearest partners all fell short may still match another one, if they had more.
+    undecided = stored(pairs.where("open").select("id", "line").distinct().join(near, ["id", "line"], "left_anti")
                             .withColumn("open", F.lit(True)), "undecided")
     n = undecided.count()
     if n:
