@@ -82,10 +82,9 @@ def ingest_by_spec(specs: DataFrame, csv_lines: DataFrame, card_rows: DataFrame,
 
     status is invalid_yaml, bad_format (format other than csv or parquet after
     lower-casing) or landed; unsupported formats are rejected before any write.
-    Uploads of one tenant that read the same location share one stage,
-    ``<stage_root>/<format>/tenant=<t>/source=<key>/``, so repeated versions do
-    not copy the source again; ``<stage_root>/spec_stages`` maps every landed
-    spec to its stage.  rows_landed counts the rows in the spec's stage.
+    Every landed spec has its own stage, ``<stage_root>/<format>/tenant=<t>/spec_id=<id>/``, so it can
+    be run again or dropped alone; a spec without source rows has no folder.  rows_landed counts
+    the rows in the spec's stage.
     """
     parsed = spec_table.parsed_specs(specs)
     fmt = F.lower(F.col("spec.source_type"))
@@ -95,26 +94,15 @@ def ingest_by_spec(specs: DataFrame, csv_lines: DataFrame, card_rows: DataFrame,
     summary = parsed.select("spec_id", "tenant", status.alias("status"),
                             F.when(status == "landed", fmt).alias("format"),
                             F.col("spec.source_location").alias("location"))
-    landed = summary.where(F.col("status") == "landed").withColumn(
-        "source", F.substring(F.sha2(F.concat_ws("\u0000", "format", "location"), 256), 1, 16))
     root = stage_root.rstrip("/")
     counts = []
     for name, rows in (("csv", csv_lines), ("parquet", card_rows)):
-        sources = (landed.where(F.col("format") == name)
-                         .select(F.col("tenant").alias("_spec_tenant"), "location", "source")
-                         .distinct())
-        staged = (lines_for_locations(rows, sources)
-                  .drop("location").withColumnRenamed("_spec_tenant", "tenant"))
-        path = f"{root}/{name}"
-        write_partitioned(staged, path, ["tenant", "source"])
-        written = specs.sparkSession.read.schema(staged.schema).parquet(path)
-        counts.append(written.groupBy("tenant", "source").agg(F.count(F.lit(1)).alias("_n")))
-    stage_path = F.concat_ws("/", F.lit(root), F.col("format"), F.concat(F.lit("tenant="), "tenant"),
-                             F.concat(F.lit("source="), "source"))
-    (landed.select("spec_id", "tenant", "format", "location", stage_path.alias("stage"))
-           .write.mode("overwrite").parquet(f"{root}/spec_stages"))
-    landed_counts = reduce(DataFrame.unionByName, counts)
-    rows_landed = landed.join(landed_counts, ["tenant", "source"], "left").select("spec_id", "_n")
+        wanted = summary.where(F.col("format") == name).select("spec_id", "tenant", "location")
+        staged = lines_for_locations(rows, wanted).drop("location")
+        write_partitioned(staged, f"{root}/{name}", ["tenant", "spec_id"])
+        written = specs.sparkSession.read.schema(staged.schema).parquet(f"{root}/{name}")
+        counts.append(written.groupBy("spec_id").agg(F.count(F.lit(1)).alias("_n")))
+    rows_landed = reduce(DataFrame.unionByName, counts)
     return (summary.join(rows_landed, "spec_id", "left")
                    .select("spec_id", "status", "format",
                            F.when(F.col("status") == "landed", F.coalesce(F.col("_n"), F.lit(0)))

@@ -249,7 +249,10 @@ def _tenant_stage(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _tenant_filter(df: DataFrame, tenants) -> DataFrame:
-    return df if tenants is None else df.where(F.col(TENANT_COL).isin(*tenants))
+    if tenants is None:
+        return df
+    named = F.col(TENANT_COL).isin([t for t in tenants if t is not None])
+    return df.where(named | F.col(TENANT_COL).isNull() if None in tenants else named)
 
 
 def transform_tenants_dates(spark: SparkSession, stage_root: str, tenants=None,
@@ -273,9 +276,14 @@ def publish_tenants(spark: SparkSession, stage_root: str, publish_root: str, ten
 
 def run_tenants_staged(spark: SparkSession, lines: DataFrame, stage_root: str,
                        publish_root: str, tenants=None) -> str:
-    """Extract, date-clean and publish every tenant (or the listed ones) in three jobs."""
+    """Extract, date-clean and publish every tenant in ``lines`` (or the listed ones) in three jobs.
+
+    Tenants of earlier runs that have no lines now keep what they published.
+    """
     if tenants is not None:
         lines = lines.where(tenant_of("src_file").isin(*tenants))
+    # One name per tenant.
+    tenants = [r[0] for r in lines.select(tenant_of("src_file")).distinct().collect()]
     extract_tenants(lines, stage_root)
     transform_tenants_dates(spark, stage_root, tenants)
     return publish_tenants(spark, stage_root, publish_root, tenants)

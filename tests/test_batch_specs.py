@@ -97,17 +97,15 @@ def test_spec_preflight(spark, scale):
     assert rows_of_spark(jobs.spec_preflight(spark, data_dir(scale))) == want
 
 
-def test_ingest_writes_one_stage_per_source_and_an_index(spark, scratch):
+def test_ingest_writes_one_stage_per_spec(spark, scratch):
     from ledgerline.plans import batch
     specs = spark.read.parquet(f"{data_dir('sf0.01')}/job_specs.parquet")
     txn = spark.read.parquet(f"{data_dir('sf0.01')}/txn_landing.parquet").select(*FIELDS, "src_file")
     card = spark.read.parquet(f"{data_dir('sf0.01')}/card_txn.parquet")
-    out = batch.ingest_by_spec(specs, txn, card, f"{scratch}/stages")
-    landed = {r["spec_id"]: r["rows_landed"] for r in out.where("status = 'landed'").collect()}
-    index = spark.read.parquet(f"{scratch}/stages/spec_stages").collect()
-    assert {r["spec_id"] for r in index} == set(landed)
-    stages = {r["stage"] for r in index}
-    assert len(stages) < len(index)
-    for r in index[:20]:
-        if landed[r["spec_id"]]:
-            assert spark.read.parquet(r["stage"]).count() == landed[r["spec_id"]]
+    out = batch.ingest_by_spec(specs, txn, card, f"{scratch}/stages").join(specs.select("spec_id", "tenant"), "spec_id")
+    landed = [r for r in out.where("status = 'landed'").collect() if r["rows_landed"]]
+    assert len({r["tenant"] for r in landed}) < len(landed)
+    for r in landed[:12]:
+        stage = spark.read.parquet(f"{scratch}/stages/{r['format']}/tenant={r['tenant']}/spec_id={r['spec_id']}")
+        assert stage.count() == r["rows_landed"]
+        assert set(stage.columns) == set(txn.columns if r["format"] == "csv" else card.columns)

@@ -138,6 +138,9 @@ def test_tenant_runs_touch_only_their_partitions(spark, scratch):
     b_files = sorted(os.listdir(f"{pub}/tenant=b"))
     pipelines.run_tenants_staged(spark, lines, stages, pub, tenants=["a"])
     assert sorted(os.listdir(f"{pub}/tenant=b")) == b_files
+    # A tenant without lines in a later run is not published again.
+    pipelines.run_tenants_staged(spark, lines.where("trans_id = '1'"), stages, pub)
+    assert sorted(os.listdir(f"{pub}/tenant=b")) == b_files
     got = {r["trans_id"]: (r["trans_date"], r["tenant"]) for r in readers.scan_stage(spark, pub).collect()}
     assert got == {"1": ("2024-01-01", "a"), "2": ("0000-00-00", "b")}
 
