@@ -129,7 +129,9 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text_co
                                              ["lang_pred", "lang_score"])
         release_memory()
 
-    judged = F.arrow_udf(judge, "lang_pred string, lang_score double", F.ArrowUDFType.SCALAR_ITER)
+    # Spark would copy a deterministic function into every filter on its result and run it again there,
+    # in a second Python process.
+    judged = F.arrow_udf(judge, "lang_pred string, lang_score double", F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score")]).alias("doc"),
                        judged(F.col(text_col)).alias("judged"))
     return unpacked(rows, "judged.*")

@@ -114,6 +114,13 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.predict_language(docs, {}).select("lang_pred").distinct().collect()[0][0] == "und"
 
 
+def test_filters_on_languages_do_not_repeat_the_prediction(spark, capsys):
+    docs = spark.createDataFrame([(1, "lorem ipsum", "xx")], "doc_id int, text string, lang string")
+    judged = language_id.predict_language(docs, language_id.fit_prototypes(docs))
+    judged.where("lang_pred <> 'und' and lang_score > 0.1").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(2)
     # "glorp" and "snarfen" stand in for insults.
