@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -57,6 +58,9 @@ def join_counted(rows: DataFrame, counts: DataFrame, keys: list[str], n: str = "
 def release_memory() -> None:
     """Give memory that a task no longer needs back to the system; its process stays for later tasks."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
 
 
 def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -97,6 +101,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
     if held:
         done = pa.concat_tables(held)
         yield done, np.append(starts_of(done), done.num_rows)
+    release_memory()
 
 
 def text_runs(column: pa.Array, most: int = 1 << 18) -> Iterator[tuple[int, list[str | None]]]:
