@@ -31,6 +31,10 @@ PathMap = Callable[[str], str]
 # Concurrent publish jobs in a batch run.
 PUBLISH_THREADS = 8
 
+# Specs with the same source that share one copy of a line in the shuffle.  The task that writes their stages
+# makes the copies, and sorts them by spec, so this bounds its memory.
+SPECS_PER_COPY = 4
+
 # What a batch run records for every spec.
 STATUS = "tenant string, spec_id bigint, status string, detail string"
 
@@ -69,13 +73,29 @@ def overlapping(folders: dict) -> set:
     return found
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Write ``df`` in partitions, replacing those that it has rows for."""
-    df = cluster_for_partitioned_write(df, by)
+def write_partitioned(df: DataFrame, path: str, by: list[str], clustered: bool = False) -> None:
+    """Write ``df`` in partitions, replacing those that it has rows for; ``clustered`` rows are not shuffled again."""
+    if not clustered:
+        df = cluster_for_partitioned_write(df, by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*by).parquet(path))
 
 
+def lines_per_spec(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each line once per spec in ``wanted`` (spec_id, tenant, location) that reads its file, clustered by spec.
+
+    Uploads of a tenant mostly read the same files.  A line is shuffled once per ``SPECS_PER_COPY`` of
+    its specs and copied for each of them afterwards.  Only the specs of each file are broadcast.
+    """
+    found = match_prefixes(lines.select("src_file").distinct(), "src_file", wanted, "location")
+    readers = found.groupBy("src_file").agg(F.sort_array(F.collect_list(F.struct("spec_id", "tenant"))).alias("_all"))
+    firsts = F.sequence(F.lit(1), F.size("_all"), F.lit(SPECS_PER_COPY))
+    shared = readers.select("src_file", F.explode(
+        F.transform(firsts, lambda i: F.slice("_all", i, SPECS_PER_COPY))).alias("_specs"))
+    clustered = cluster_for_partitioned_write(lines.join(F.broadcast(shared), "src_file"), ["_specs"])
+    return clustered.select("*", F.inline("_specs")).drop("_specs")
+
+
 def ingest_by_spec(specs: DataFrame, csv_lines: DataFrame, card_rows: DataFrame,
                    stage_root: str) -> DataFrame:
     """Land each upload's source as a Parquet stage under its tenant's prefix.
@@ -98,8 +118,8 @@ def ingest_by_spec(specs: DataFrame, csv_lines: DataFrame, card_rows: DataFrame,
     counts = []
     for name, rows in (("csv", csv_lines), ("parquet", card_rows)):
         wanted = summary.where(F.col("format") == name).select("spec_id", "tenant", "location")
-        staged = lines_for_locations(rows, wanted).drop("location")
-        write_partitioned(staged, f"{root}/{name}", ["tenant", "spec_id"])
+        staged = lines_per_spec(rows, wanted)
+        write_partitioned(staged, f"{root}/{name}", ["tenant", "spec_id"], clustered=True)
         written = specs.sparkSession.read.schema(staged.schema).parquet(f"{root}/{name}")
         counts.append(written.groupBy("spec_id").agg(F.count(F.lit(1)).alias("_n")))
     rows_landed = reduce(DataFrame.unionByName, counts)

@@ -109,3 +109,15 @@ def test_ingest_writes_one_stage_per_spec(spark, scratch):
         stage = spark.read.parquet(f"{scratch}/stages/{r['format']}/tenant={r['tenant']}/spec_id={r['spec_id']}")
         assert stage.count() == r["rows_landed"]
         assert set(stage.columns) == set(txn.columns if r["format"] == "csv" else card.columns)
+
+
+def test_uploads_with_one_source_share_its_lines_in_the_shuffle(spark):
+    from ledgerline.plans.batch import lines_per_spec
+    lines = spark.range(100).selectExpr("id", "concat('s3a://raw-t/landing/', id % 5, '.csv') AS src_file")
+    uploads = [(i, "t", "s3a://raw-t/landing/") for i in range(9)] + [(9, "t", "s3a://raw-t/landing/3"), (10, "u", None)]
+    found = lines_per_spec(lines, spark.createDataFrame(uploads, "spec_id long, tenant string, location string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Exchange rangepartitioning")
+    assert plan.count("Exchange rangepartitioning") == 1 and "SortMergeJoin [src_file" not in plan
+    got = Counter((r["id"], r["spec_id"], r["tenant"]) for r in found.collect())
+    assert got == Counter((i, s, "t") for i in range(100) for s in range(10) if s < 9 or i % 5 == 3)
