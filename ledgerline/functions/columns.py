@@ -6,6 +6,8 @@ can fold them into one projection and keep them in generated code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,16 @@ def _as_col(c: Column | str) -> Column:
     return col_ref(c) if isinstance(c, str) else c
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 digest (32 bytes) of a row's columns as strings; null differs from empty.
+
+    Each value is preceded by its length, so no two different rows read the same.
+    """
+    values = [col_ref(c).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-"))
+                                     for v in values]), 256))
+
+
 def trimmed_spaces(c: Column | str) -> Column:
     """The value with leading and trailing U+0020 spaces removed (tabs kept)."""
     return F.trim(_as_col(c).cast("string"))

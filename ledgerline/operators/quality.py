@@ -20,6 +20,7 @@ from ledgerline.functions.columns import (
     is_blank,
     is_calendar_date,
     not_blank,
+    row_digest,
     sanitize_date,
     tenant_of,
     trimmed_spaces,
@@ -39,22 +40,25 @@ def reject_counts_per_file(df: DataFrame, file_col: str = "src_file",
                            fields: Sequence[str] = TXN_FIELDS) -> DataFrame:
     """Per landing file: lines, blank-key lines, duplicate lines and date sentinels.
 
-    Two aggregation levels: first by (file, all fields) -- which both finds the
-    distinct lines of a file and collapses repeats map-side -- then by file.
+    Two aggregation levels: first by file and line -- which both finds the distinct
+    lines of a file and collapses repeats map-side -- then by file.  A line is known
+    by its SHA-256 digest, so a task's hash table holds no texts but file names.
     Every per-line measure depends only on the fields, so it is counted once per
     distinct line and weighted by its number of copies.
     """
-    keyed = (df.groupBy(file_col, *fields).agg(F.count(F.lit(1)).alias("_copies")))
-    blank_key = is_blank("ssn") | is_blank("acct_num")
-    bad_trans = sanitize_date("trans_date") == F.lit(DATE_SENTINEL)
-    bad_dob = sanitize_date("dob") == F.lit(DATE_SENTINEL)
+    flags = {"_blank_key": is_blank("ssn") | is_blank("acct_num"),
+             "_bad_trans": sanitize_date("trans_date") == F.lit(DATE_SENTINEL),
+             "_bad_dob": sanitize_date("dob") == F.lit(DATE_SENTINEL)}
+    lines = df.select(file_col, row_digest(fields).alias("_line"), *[c.alias(name) for name, c in flags.items()])
+    keyed = lines.groupBy(file_col, "_line").agg(F.count(F.lit(1)).alias("_copies"),
+                                                 *[F.bool_or(name).alias(name) for name in flags])
     copies = F.col("_copies")
     return keyed.groupBy(file_col).agg(
         F.sum(copies).cast("bigint").alias("lines"),
-        F.sum(F.when(blank_key, copies).otherwise(0)).cast("bigint").alias("blank_key_lines"),
+        F.sum(F.when(F.col("_blank_key"), copies).otherwise(0)).cast("bigint").alias("blank_key_lines"),
         (F.sum(copies) - F.count(F.lit(1))).cast("bigint").alias("dup_lines"),
-        F.sum(F.when(bad_trans, copies).otherwise(0)).cast("bigint").alias("bad_trans_date"),
-        F.sum(F.when(bad_dob, copies).otherwise(0)).cast("bigint").alias("bad_dob"),
+        F.sum(F.when(F.col("_bad_trans"), copies).otherwise(0)).cast("bigint").alias("bad_trans_date"),
+        F.sum(F.when(F.col("_bad_dob"), copies).otherwise(0)).cast("bigint").alias("bad_dob"),
     )
 
 

@@ -168,3 +168,17 @@ def test_tenant_prefix_reaches_the_scan(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(src_file,s3a://raw-a/landing/txn/)" in plan, plan
     assert [r[0] for r in df.collect()] == ["TX1"]
+
+
+def test_reject_counts_group_lines_by_digest(spark):
+    from ledgerline.operators.quality import TXN_FIELDS, reject_counts_per_file
+    fixed = {f: "x" for f in TXN_FIELDS}
+    # Lines that differ only in null and empty, or in where one field ends, and one repeated line.
+    rows = [{**fixed, "memo": None}, {**fixed, "memo": ""}, {**fixed, "channel": "x1:x", "memo": ""},
+            {**fixed, "channel": "", "memo": "x1:x"}, fixed, fixed, {**fixed, "ssn": " ", "dob": "2024-01-31"}]
+    df = spark.createDataFrame([(*[r[f] for f in TXN_FIELDS], "a.csv") for r in rows],
+                               ", ".join(f"{f} string" for f in (*TXN_FIELDS, "src_file")))
+    out = reject_counts_per_file(df)
+    assert [tuple(r) for r in out.collect()] == [("a.csv", 7, 1, 1, 7, 6)]
+    shuffles = [x for x in out._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in x]
+    assert shuffles and not any("memo" in x for x in shuffles)
