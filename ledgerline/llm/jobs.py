@@ -20,7 +20,7 @@ from ledgerline.llm import (
     url_filter,
     warc,
 )
-from ledgerline.llm.frames import held_out, table
+from ledgerline.llm.frames import held_out, small, table
 from ledgerline.llm.url_filter import Rule
 from ledgerline.session import work_dir
 
@@ -67,7 +67,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     is_out = held_out(F.col("doc_id"), 5, 0)
     labels = table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    scored = toxicity.score_toxicity(docs, docs.where(~is_out).join(labels, "doc_id").select("text", "label"))
+    # Labels are a few bytes each; unless there are millions, they go to the texts and no text is shuffled.
+    labelled = docs.where(~is_out).join(small(labels, labels.count()), "doc_id")
+    scored = toxicity.score_toxicity(docs, labelled.select("text", "label"))
     return scored.select("doc_id", is_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 

@@ -144,3 +144,22 @@ def test_url_rules_and_learned_verdicts(spark):
     for i, (host, path, rule, verdict) in enumerate(want):
         assert (got[i]["host"], got[i]["path"], got[i]["rule"]) == (host, path, rule)
         assert got[i]["verdict"] == verdict if verdict else got[i]["verdict"] in ("allow", "block")
+
+
+def test_labels_go_to_the_texts_and_no_text_is_shuffled(spark, tmp_path, monkeypatch):
+    from ledgerline.llm import jobs, toxicity
+    spark.range(50).selectExpr("id AS doc_id", "concat('text ', id) AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(50).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    plans = []
+
+    def score(docs, labelled):
+        plans.append(labelled._jdf.queryExecution().executedPlan().toString())
+        return docs.selectExpr("*", "0.0D AS toxicity")
+
+    monkeypatch.setattr(toxicity, "score_toxicity", score)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.toxicity_scores(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
