@@ -195,18 +195,24 @@ def _candidates(percent: int, most: int | None, every: bool):
             rank[pc.sort_indices(table, [("id", "ascending"), ("line", "ascending")]).to_numpy()] = np.arange(table.num_rows)
             nearest, partner = np.full((PARTNERS, table.num_rows), 129, np.int64), np.full((PARTNERS, table.num_rows), -1)
             more = np.zeros(table.num_rows, bool)
-            found, a, step = [], np.arange(table.num_rows), 0
+            # Sizes rise within a group, so the lines that are not too long for one follow it directly: this many.
+            group = np.cumsum(np.concatenate([[False], (token[1:] != token[:-1]) | (block[1:] != block[:-1])])) << 32
+            longest = np.minimum(100 * size // percent, (1 << 32) - 1)
+            reach = np.searchsorted(group + size, group + longest, "right") - 1 - np.arange(table.num_rows)
+            found, a, step = [], np.flatnonzero(reach), 0
             while len(a):
                 step += 1
-                a = a[a + step < table.num_rows]
-                # Sizes rise within a group: once a later line is too long, all that follow are.
-                a = a[(token[a] == token[a + step]) & (block[a] == block[a + step]) & (percent * size[a + step] <= 100 * size[a])]
-                b = a + step
-                total = size[a] + size[b]
-                apart = (np.bitwise_count(odd_a[a] ^ odd_a[b]).astype(np.int64) + np.bitwise_count(odd_b[a] ^ odd_b[b]))
-                shared = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
-                fits = ((100 + percent) * shared >= percent * total) & ((100 + percent) * apart <= (100 - percent) * total)
-                for x, y in ((a[fits], b[fits]), (b[fits], a[fits])):
+                a = a[reach[a] >= step]
+                total = size[a] + size[a + step]
+                apart = (np.bitwise_count(odd_a[a] ^ odd_a[a + step]) + np.bitwise_count(odd_b[a] ^ odd_b[a + step])).astype(np.int64)
+                # The sketches rule out nearly all pairs; only the others' places are looked at.
+                close = np.flatnonzero((100 + percent) * apart <= (100 - percent) * total)
+                if not len(close):
+                    continue
+                x, y, apart = a[close], a[close] + step, apart[close]
+                shared = np.minimum(place[x], place[y]) + np.minimum(size[x] - place[x], size[y] - place[y])
+                fits = (100 + percent) * shared >= percent * total[close]
+                for x, y in ((x[fits], y[fits]), (y[fits], x[fits])):
                     near = apart[fits][rank[x] > rank[y]]
                     x, y = x[rank[x] > rank[y]], y[rank[x] > rank[y]]
                     if every:
