@@ -77,7 +77,7 @@ def line_sets(lines: list[bytes], rarity: np.ndarray) -> tuple[np.ndarray, np.nd
     """The distinct words of each line, rarest first, and where each line's words start."""
     hashes, offsets = words.word_hashes(lines)
     line = np.repeat(np.arange(len(lines)), np.diff(offsets))
-    order = np.lexsort((hashes, rarity[(hashes % np.uint64(RARITY_CELLS)).astype(np.int64)], line))
+    order = np.lexsort((hashes, (line << 8) | rarity[(hashes % np.uint64(RARITY_CELLS)).astype(np.int64)]))
     hashes, line = hashes[order], line[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
@@ -114,9 +114,10 @@ def _describe(rarity: np.ndarray, percent: int, least_words: int):
                 key_a, key_b = reduced(np.add, tokens), reduced(np.add, spread)
                 bit, upper = np.uint64(1) << (spread >> np.uint64(58)), spread & np.uint64(1) == 1
                 odd_a, odd_b = (reduced(np.bitwise_xor, np.where(half, bit, np.uint64(0))) for half in (~upper, upper))
-                _, first = np.unique(np.stack([owner[kept].astype(np.uint64), key_a, key_b]), axis=1, return_index=True)
+                order = np.lexsort((key_b, key_a, owner[kept]))
+                keys = np.stack([owner[kept].astype(np.uint64), key_a, key_b])[:, order]
                 fresh = np.zeros(len(kept), bool)
-                fresh[first] = True
+                fresh[order[np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)])]] = True
                 size = sizes[kept]
                 prefix = np.where(fresh & (100 * size >= percent * (size + 1)), size - (size * percent + 99) // 100 + 1, 0)
                 ends = np.concatenate([[0], np.cumsum(prefix)])
@@ -187,6 +188,8 @@ def _candidates(percent: int, most: int | None, every: bool):
                     table = table.append_column(name, column)
                 yield from table.to_batches()
                 continue
+            order = np.lexsort([table.column(c).to_numpy() for c in ("size", "block", "token")])
+            table = table.take(pa.array(order)).combine_chunks()
             token, block, size, place, odd_a, odd_b, is_open = (
                 table.column(c).to_numpy() for c in ("token", "block", "size", "place", "odd_a", "odd_b", "open"))
             size, place = size.astype(np.int64), place.astype(np.int64)
@@ -243,7 +246,8 @@ def _matches(rows: DataFrame, percent: int, every: bool) -> DataFrame:
 
     def compared(df: DataFrame, most: int | None) -> DataFrame:
         dealt = df.repartition("token", "block") if most is None else df.repartition("token")
-        return dealt.sortWithinPartitions("token", "block", "size").mapInArrow(_candidates(percent, most, every), schema)
+        # Tasks order each group by size themselves, as Spark sorts by one number faster than by several columns.
+        return dealt.sortWithinPartitions("token", *(["block"] if most is None else [])).mapInArrow(_candidates(percent, most, every), schema)
 
     first = stored(compared(rows.withColumn("block", F.lit(0).cast("bigint")), COMPARE_ROWS), "pairs")
     pair = ["id", "line", "other", "other_line", "open"]
