@@ -8,6 +8,8 @@ the checkpoint, so after a stop no file is read twice or skipped.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +40,28 @@ def _start(df: DataFrame, checkpoint: str, *, fmt: str | None = None, path: str
     return writer.format(fmt).start(path)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started in here keep their state in RocksDB on the executors' disks.
+
+    Spark's default store holds all state in the executors' heaps, which a digest or id of
+    every line outgrows.  A store that the session names is kept, and a restarted stream
+    goes on with the one that its checkpoint names.
+    """
+    if spark.conf.get(STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def landing_csv_stream(spark: SparkSession, landing: str, schema: StructType,
                        max_files_per_trigger: int | None = None, csv_mode: str = STRICT) -> DataFrame:
     """New headered CSV files under ``landing`` (any depth), as string columns."""
@@ -63,8 +87,8 @@ def start_landing_ingest(spark: SparkSession, landing: str, schema: StructType,
     SHA-256 digest of every distinct line seen, so a line equal to an earlier
     one is never appended again.  The digest (32 bytes) is of the line's JSON
     encoding, which names every non-null field and so tells null from empty
-    and is unambiguous for string fields; state holds it instead of the line.  Both sinks are
-    exactly-once Parquet.
+    and is unambiguous for string fields; state holds it instead of the line, on disk
+    (see :func:`state_on_disk`).  Both sinks are exactly-once Parquet.
 
     ``dedup_lateness`` (for example ``"7 days"``) bounds that state instead: a
     line is then dropped only when an equal line landed (by file modification
@@ -85,8 +109,9 @@ def start_landing_ingest(spark: SparkSession, landing: str, schema: StructType,
                         .dropDuplicatesWithinWatermark([ROW_DIGEST]))
     clean = encode_flag(deduped.select(*fields))
     root = checkpoint.rstrip("/")
-    q1 = _start(clean, f"{root}/cleaned", fmt="parquet", path=cleaned,
-                available_now=available_now)
+    with state_on_disk(spark):
+        q1 = _start(clean, f"{root}/cleaned", fmt="parquet", path=cleaned,
+                    available_now=available_now)
     q2 = _start(quarantine_blank_keys(stream), f"{root}/quarantine", fmt="parquet",
                 path=quarantine, available_now=available_now)
     return [q1, q2]
@@ -128,7 +153,8 @@ def start_dedup_by_id(stream: DataFrame, id_col: str, event_time: str, lateness:
     """
     deduped = (with_event_time(stream, event_time).withWatermark(EVENT_TIME, lateness)
                      .dropDuplicatesWithinWatermark([id_col]).drop(EVENT_TIME))
-    return _start(deduped, checkpoint, fmt="parquet", path=output, available_now=available_now)
+    with state_on_disk(stream.sparkSession):
+        return _start(deduped, checkpoint, fmt="parquet", path=output, available_now=available_now)
 
 
 def daily_counts(stream: DataFrame, event_time: str = "landed_at", lateness: str = "1 day",

@@ -55,6 +55,25 @@ def test_landing_ingest_dedups_across_files_and_restarts(spark, scratch):
         assert quarantined == [(None, "2", "M", "ssn")], mode
 
 
+def test_seen_lines_and_ids_are_kept_on_disk(spark, scratch):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from ledgerline.streaming.jobs import STATE_STORE, start_dedup_by_id, start_landing_ingest
+
+    schema = StructType([StructField(c, StringType()) for c in ("ssn", "acct_num", "gender")])
+    _write(f"{scratch}/landing/1.csv", "ssn,acct_num,gender\ns,1,F\n")
+    spark.sql("SELECT 'a' AS id, timestamp'2024-01-01' AS at").write.parquet(f"{scratch}/in")
+    ids = spark.readStream.schema("id string, at timestamp").parquet(f"{scratch}/in")
+    ingest, quarantine = start_landing_ingest(spark, f"{scratch}/landing", schema, f"{scratch}/clean",
+                                              f"{scratch}/quarantine", f"{scratch}/ck")
+    quarantine.awaitTermination()
+    for q in (ingest, start_dedup_by_id(ids, "id", "at", "1 day", f"{scratch}/out", f"{scratch}/ck-ids")):
+        q.awaitTermination()
+        metrics = q.recentProgress[0].stateOperators[0].customMetrics
+        assert any(name.startswith("rocksdb") for name in metrics)
+    assert spark.conf.get(STATE_STORE, None) is None
+
+
 def test_spec_uploads_keep_newest_valid_and_record_rejects(spark, scratch):
     import datetime as dt
 
